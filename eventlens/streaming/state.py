@@ -1,0 +1,116 @@
+"""State functions for ``applyInPandasWithState``.
+
+Each function receives one key's new rows of a micro-batch (as pandas
+chunks) and its ``GroupState``, and returns output rows. State per key is
+small and bounded: at most ``size - 1`` pending rows for count windows; the
+previous value, one deadline and the rows not yet passed by the watermark
+for the rising alert.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import types as T
+
+COUNT_WINDOW_STATE = T.StructType([
+    T.StructField("next_index", T.LongType()),
+    T.StructField("pending", T.StringType()),
+])
+
+ALERT_STATE = T.StructType([
+    T.StructField("prev", T.DoubleType()),
+    T.StructField("deadline", T.LongType()),
+    T.StructField("last_ts", T.LongType()),
+    T.StructField("last_seq", T.LongType()),
+    T.StructField("buffer", T.StringType()),
+])
+
+
+def count_window_state_fn(size: int, order: str, value: str, sink_value: int = 1000):
+    """A state function cutting each key's rows into windows of ``size``.
+
+    Rows are taken batch by batch, and by ``order`` within a batch; the
+    incomplete remainder waits in state for the next batch.
+    """
+
+    def fn(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        frames = [c[[order, value]] for c in chunks]
+        new = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=[order, value])
+        new = new.sort_values(order, kind="stable")
+        if state.exists:
+            next_index, pending_json = state.get
+            pending = json.loads(pending_json)
+        else:
+            next_index, pending = 0, []
+        values = pending + [None if pd.isna(v) else float(v) for v in new[value].tolist()]
+        full = len(values) // size
+        out = pd.DataFrame({
+            "key": [key[0]] * full,
+            "window_index": list(range(next_index, next_index + full)),
+            "values": [values[i * size:(i + 1) * size] for i in range(full)],
+            "sink_value": [sink_value] * full,
+        })
+        state.update((next_index + full, json.dumps(values[full * size:])))
+        yield out
+
+    return fn
+
+
+def rising_alert_state_fn(hold_ms: int, message: str):
+    """A state function for the rising-value alert on a watermarked stream.
+
+    New rows are buffered; rows at or behind the watermark are final and are
+    replayed in ``(ts, seq)`` order through the alert rule. A pending deadline
+    fires before the first replayed row at or after it, or once the watermark
+    reaches it. The group's event-time timeout is set to the earlier of the
+    pending deadline and the oldest buffered row, so the function runs again
+    when the watermark passes either. Rows behind the last replayed position
+    arrive too late to be ordered and are dropped.
+    """
+
+    def fn(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            prev, deadline, last_ts, last_seq, buf_json = state.get
+            buffer = json.loads(buf_json)
+        else:
+            prev, deadline, last_ts, last_seq, buffer = None, None, None, None, []
+        if not state.hasTimedOut:
+            for c in chunks:
+                c = c.dropna(subset=["ts_ms", "ingest_seq", "temperature"])
+                buffer.extend(zip(c["ts_ms"].astype("int64").tolist(),
+                                  c["ingest_seq"].astype("int64").tolist(),
+                                  c["temperature"].astype(float).tolist()))
+        if last_ts is not None:
+            buffer = [r for r in buffer if (r[0], r[1]) > (last_ts, last_seq)]
+        wm = state.getCurrentWatermarkMs()
+        buffer.sort()
+        ready = [r for r in buffer if r[0] <= wm]
+        buffer = [r for r in buffer if r[0] > wm]
+        fired = []
+        for ts, seq, v in ready:
+            if deadline is not None and ts >= deadline:
+                fired.append(deadline)
+                deadline = None
+            if prev is not None:
+                if v > prev and deadline is None:
+                    deadline = ts + hold_ms
+                elif v < prev:
+                    deadline = None
+            prev, last_ts, last_seq = v, ts, seq
+        if deadline is not None and deadline <= wm:
+            fired.append(deadline)
+            deadline = None
+        state.update((prev, deadline, last_ts, last_seq, json.dumps(buffer)))
+        wake = [t for t in ([deadline] if deadline is not None else []) + [r[0] for r in buffer[:1]]]
+        if wake:
+            state.setTimeoutTimestamp(max(min(wake), wm + 1))
+        yield pd.DataFrame({
+            "sensor_id": [key[0]] * len(fired),
+            "alert_ms": fired,
+            "message": [message % key[0]] * len(fired),
+        })
+
+    return fn
