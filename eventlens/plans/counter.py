@@ -109,3 +109,27 @@ def deliver_windows(windows: DataFrame, folder: str) -> DataFrame:
     delivered records read back."""
     deliver_batch(windows, JsonLinesWriter(folder, windows.columns))
     return windows.sparkSession.read.schema(windows.schema).json(folder)
+
+
+def counter_interval_join_job(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """The interval join job: pairs written to a result table and read back."""
+    from eventlens.session import new_work_dir
+    from eventlens.sinks.tables import write_and_read
+    return write_and_read(counter_interval_join(spark, root),
+                          work_dir or new_work_dir(spark, "interval-join"))
+
+
+def counter_record_count_lines(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Run the counting job and return the text lines it wrote. The metric and
+    the side file's lines are printed, as the job reports them."""
+    from eventlens.session import new_work_dir
+    lines, n, side = record_count_job(spark, root, work_dir or new_work_dir(spark, "counter-out"))
+    print(f"{RECORD_COUNT_METRIC} = {n}; side file lines: {len(side)}")
+    return lines
+
+
+def count_window_global_job(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Constant-key count windows of three ticks delivered to a lifecycle sink."""
+    from eventlens.session import new_work_dir
+    return deliver_windows(global_count_windows(spark, root),
+                           work_dir or new_work_dir(spark, "count-window-global"))

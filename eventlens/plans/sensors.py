@@ -179,3 +179,20 @@ def approx_window_median_temperature(spark: SparkSession, root: str) -> DataFram
                                  "ts_ms", HOUR_MS, "hour_start_ms")
     return m.select("sensor_id", "hour_start_ms", "n", "median_approx")
 
+
+
+def sensor_rising_alert_job(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """The rising-temperature alert job: alerts written to a result table in
+    the session's work folder and read back."""
+    from eventlens.session import new_work_dir
+    from eventlens.sinks.tables import write_and_read
+    path = work_dir or new_work_dir(spark, "rising-alerts")
+    return write_and_read(sensor_alerts(spark, root), path)
+
+
+def count_window_sink_job(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Count windows of three readings per sensor delivered to a lifecycle
+    sink; returns what the sink received."""
+    from eventlens.session import new_work_dir
+    folder = work_dir or new_work_dir(spark, "count-window-sink")
+    return deliver_count_windows(sensor_count_windows(spark, root), folder)

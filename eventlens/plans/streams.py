@@ -101,7 +101,8 @@ def count_window_stream(spark: SparkSession, root: str, work_dir: str | None = N
     """Count windows of three readings per sensor over the readings stream,
     delivered to a lifecycle sink."""
     result, ck = _dirs(spark, "count-window-stream", work_dir)
-    return jobs.run_count_windows(read_table_stream(spark, root, "readings"), result, ck)
+    delivered = jobs.run_count_windows(read_table_stream(spark, root, "readings"), result, ck)
+    return delivered.select("sensor_id", "window_index", "sink_value")
 
 
 def running_total_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
