@@ -39,29 +39,27 @@ def rising_alerts(df: DataFrame, key: str = "sensor_id", ts: str = "ts_ms",
                   tie: str = "ingest_seq", value: str = "temperature", hold_ms: int = 1000,
                   bucket_ms: int = 60_000, message: str = DEFAULT_MESSAGE) -> DataFrame:
     """One row per firing: ``key, alert_ms, message``."""
-    r = (df.where(F.col(ts).isNotNull() & F.col(value).isNotNull())
-           .select(key, ts, tie, value))
     order = [ts, tie]
-    bucket = bucket_of(ts, bucket_ms)
-    with_prev = ordered_scan(r, [key], order, bucket,
+    r = (df.where(F.col(ts).isNotNull() & F.col(value).isNotNull())
+           .select(key, ts, tie, value)
+           .withColumn("_bucket", bucket_of(ts, bucket_ms)))
+    with_prev = ordered_scan(r, [key], order, "_bucket",
                              [Scan("_prev", "last", F.col(value))], exclusive=True)
     moves = with_prev.withColumns({
         "_rise": F.col(value) > F.col("_prev"),
         "_fall": F.col(value) < F.col("_prev"),
     })
     position = F.struct(F.col(ts).alias("t"), F.col(tie).alias("s"))
-    segmented = ordered_scan(moves, [key], order, bucket,
+    segmented = ordered_scan(moves, [key], order, "_bucket",
                              [Scan("_seg", "max", F.when(F.col("_fall"), position))],
                              exclusive=True)
-    segmented = segmented.select(key, ts, "_rise", "_fall", "_seg")
-
-    rises = (segmented.where(F.col("_rise"))
-                      .groupBy(key, "_seg")
-                      .agg(F.sort_array(F.collect_list(F.col(ts))).alias("_rts")))
-    ends = segmented.where(F.col("_fall")).select(
-        F.col(key).alias("_ek"), F.col("_seg").alias("_eseg"), F.col(ts).alias("_end"))
-    chains = rises.join(ends, rises[key].eqNullSafe(ends["_ek"])
-                        & rises["_seg"].eqNullSafe(ends["_eseg"]), "left")
+    # A segment's rises and the fall that closes it share its start (_seg).
+    chains = (segmented.where(F.col("_rise") | F.col("_fall"))
+                       .groupBy(key, "_seg")
+                       .agg(F.sort_array(F.collect_list(F.when(F.col("_rise"), F.col(ts))))
+                             .alias("_rts"),
+                            F.min(F.when(F.col("_fall"), F.col(ts))).alias("_end"))
+                       .where(F.size("_rts") > 0))
 
     hold = F.lit(int(hold_ms))
     init = F.struct(F.lit(None).cast("long").alias("d"),

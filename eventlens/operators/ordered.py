@@ -56,22 +56,29 @@ def pick_bucket_width(df: DataFrame, order_col: str, target_buckets: int | None
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                 bucket: Column, scans: Sequence[Scan], exclusive: bool = False,
+                 bucket: Column | str, scans: Sequence[Scan], exclusive: bool = False,
                  frame: str = "rows") -> DataFrame:
     """Add one column per ``Scan``: the aggregate over the key's rows up to
     and including the current one (``exclusive=False``) or strictly before it.
 
-    ``bucket`` must not decrease along ``order`` within a key. With
-    ``frame="range"`` (one integer order column) rows that tie on the order
-    value are excluded together from an exclusive frame.
+    ``bucket`` (an expression, or the name of an existing column) must not
+    decrease along ``order`` within a key. An existing bucket column is kept
+    in the output, so a second scan over the same column reuses this scan's
+    partitioning and sort. With ``frame="range"`` (one integer order column)
+    rows that tie on the order value are excluded together from an exclusive
+    frame.
     """
     keys, order = list(keys), list(order)
-    part = [*keys, _BUCKET]
     for s in scans:
         if s.kind not in ("sum", "count", "max", "last"):
             raise ValueError(f"unknown scan kind {s.kind!r}")
         if s.kind == "last" and not exclusive:
             raise ValueError("'last' needs an exclusive frame")
+    if isinstance(bucket, str):
+        b_name, d = bucket, df
+    else:
+        b_name, d = _BUCKET, df.withColumn(_BUCKET, bucket)
+    part = [*keys, b_name]
     upper = -1 if exclusive else 0
     w = Window.partitionBy(*part).orderBy(*order)
     if frame == "range":
@@ -80,30 +87,24 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         fw = w.rangeBetween(Window.unboundedPreceding, upper)
     else:
         fw = w.rowsBetween(Window.unboundedPreceding, upper)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    local_fns = {"sum": F.sum, "count": F.count, "max": F.max, "last": F.last}
-    d = df.withColumn(_BUCKET, bucket)
-    local_cols = {f"_l_{s.name}": local_fns[s.kind](s.expr).over(fw) for s in scans}
+    fns = {"sum": F.sum, "count": F.count, "max": F.max, "last": F.last}
+    local_cols = {}
+    for s in scans:
+        local_cols[f"_l_{s.name}"] = fns[s.kind](s.expr).over(fw)
+        local_cols[f"_t_{s.name}"] = fns[s.kind](s.expr).over(whole)
     local_cols["_l_rows"] = F.count(F.lit(1)).over(fw)
+    local_cols["_l_last"] = F.lead(F.lit(1)).over(w).isNull()
     local = d.withColumns(local_cols)
 
-    summary_aggs = []
-    for s in scans:
-        if s.kind == "sum":
-            summary_aggs.append(F.sum(s.expr).alias(f"_s_{s.name}"))
-        elif s.kind == "count":
-            summary_aggs.append(F.count(s.expr).alias(f"_s_{s.name}"))
-        elif s.kind == "max":
-            summary_aggs.append(F.max(s.expr).alias(f"_s_{s.name}"))
-        else:
-            summary_aggs.append(F.max_by(s.expr, F.struct(*order)).alias(f"_s_{s.name}"))
-    summary = local.groupBy(*part).agg(*summary_aggs)
-
-    wc = Window.partitionBy(*keys).orderBy(_BUCKET)
+    # One row per (key, bucket): its last row carries the bucket's totals.
+    summary = local.where(F.col("_l_last")).select(*part, *[f"_t_{s.name}" for s in scans])
+    wc = Window.partitionBy(*keys).orderBy(b_name)
     wcf = wc.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for s in scans:
-        src = F.col(f"_s_{s.name}")
+        src = F.col(f"_t_{s.name}")
         if s.kind in ("sum", "count"):
             carry_cols.append(F.sum(src).over(wcf).alias(f"_c_{s.name}"))
         elif s.kind == "max":
@@ -132,7 +133,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             finals[s.name] = F.greatest(cc, lc)
         else:
             finals[s.name] = F.when(F.col("_l_rows") > 0, lc).otherwise(cc)
-    drop = [_BUCKET, "_l_rows", *[f"_l_{s.name}" for s in scans], *[f"_c_{s.name}" for s in scans]]
+    drop = ["_l_rows", "_l_last", *[f"_{p}_{s.name}" for s in scans for p in "ltc"]]
+    if b_name == _BUCKET:
+        drop.append(_BUCKET)
     return result.withColumns(finals).drop(*drop)
 
 

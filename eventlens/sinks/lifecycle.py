@@ -11,12 +11,18 @@ The same object serves ``writeStream.foreach`` and, through
 from __future__ import annotations
 
 import json
+import sys
 import uuid
 
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
 
+# The writer travels to Python workers by value, so executors need no copy of
+# this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 class JsonLinesWriter:
     """Writes rows as JSON lines under ``folder`` (any filesystem pyarrow
     understands: local, HDFS, S3, ...)."""

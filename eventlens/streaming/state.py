@@ -74,7 +74,7 @@ def rising_alert_state_fn(hold_ms: int, message: str):
     def fn(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         if state.exists:
             prev, deadline, last_ts, last_seq, buf_json = state.get
-            buffer = json.loads(buf_json)
+            buffer = [tuple(r) for r in json.loads(buf_json)]
         else:
             prev, deadline, last_ts, last_seq, buffer = None, None, None, None, []
         if not state.hasTimedOut:
