@@ -27,7 +27,8 @@ def assign_event_time(df: DataFrame, ms_col: str = "ts_ms", name: str = "event_t
 
 
 def watermark_in_force(df: DataFrame, arrival_order: str, ts_col: str, delay_ms: int,
-                       name: str = "watermark_ms", bucket_width: int | None = None) -> DataFrame:
+                       name: str = "watermark_ms", bucket_width: int | None = None,
+                       distinct: bool = False) -> DataFrame:
     """Add the watermark in force when each row arrived.
 
     ``watermark = max(0, M) - delay_ms`` where ``M`` is the largest non-null
@@ -37,15 +38,19 @@ def watermark_in_force(df: DataFrame, arrival_order: str, ts_col: str, delay_ms:
 
     The arrival order is cut into equal slices; each slice computes its own
     running maximum in parallel and the maxima of earlier slices are carried
-    in from a one-row-per-slice summary.
+    in from a one-row-per-slice summary. With ``distinct=True`` only one row
+    per ``arrival_order`` value is kept (redelivered copies collapse); the
+    copies share a slice, so this needs no further shuffle.
     """
     width = bucket_width or pick_bucket_width(df, arrival_order)
-    bucket = F.floor(F.col(arrival_order) / F.lit(width))
-    scanned = ordered_scan(df, [], [arrival_order], bucket,
+    d = df.withColumn("_wm_slice", F.floor(F.col(arrival_order) / F.lit(width)))
+    scanned = ordered_scan(d, [], [arrival_order], "_wm_slice",
                            [Scan("_max_before", "max", F.col(ts_col))],
                            exclusive=True, frame="range")
+    if distinct:
+        scanned = scanned.dropDuplicates(["_wm_slice", arrival_order])
     wm = F.greatest(F.coalesce(F.col("_max_before"), F.lit(0)), F.lit(0)) - F.lit(delay_ms)
-    return scanned.withColumn(name, wm.cast("long")).drop("_max_before")
+    return scanned.withColumn(name, wm.cast("long")).drop("_max_before", "_wm_slice")
 
 
 def mark_late(df: DataFrame, ts_col: str, window_ms: int, watermark_col: str = "watermark_ms",

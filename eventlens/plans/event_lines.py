@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import format_utc
 from eventlens.operators.event_time import mark_late, watermark_in_force
+from eventlens.operators.ordered import pick_bucket_width
 from eventlens.operators.transforms import good_events, parse_event_lines, quarantine
 from eventlens.operators.windows import window_aggregate
 from eventlens.sources.tables import read_table
@@ -71,8 +72,10 @@ def event_line_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _traced(spark: SparkSession, root: str, delay_ms: int) -> DataFrame:
-    events = good_events(parsed_lines(spark, root)).select("line_no", "key", "ts_ms")
-    return watermark_in_force(events, "line_no", "ts_ms", delay_ms)
+    lines = read_table(spark, root, "event_lines").select("line_no", "line")
+    width = pick_bucket_width(lines, "line_no")
+    events = good_events(parse_event_lines(lines)).select("line_no", "key", "ts_ms")
+    return watermark_in_force(events, "line_no", "ts_ms", delay_ms, bucket_width=width)
 
 
 def event_line_watermark_trace(spark: SparkSession, root: str,

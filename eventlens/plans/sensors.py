@@ -123,8 +123,8 @@ def watermark_trace(spark: SparkSession, root: str, delay_ms: int = TRACE_DELAY_
     """The watermark in force when each reading landed: ``delay_ms`` behind the
     highest event time among earlier arrivals. One row per ``ingest_seq``."""
     r = _distinct_arrivals(spark, root)
-    w = watermark_in_force(r, "ingest_seq", "ts_ms", delay_ms)
-    return w.select("ingest_seq", "watermark_ms").dropDuplicates(["ingest_seq"])
+    w = watermark_in_force(r, "ingest_seq", "ts_ms", delay_ms, distinct=True)
+    return w.select("ingest_seq", "watermark_ms")
 
 
 def late_readings(spark: SparkSession, root: str, delay_ms: int = DISORDER_MS,
@@ -132,10 +132,9 @@ def late_readings(spark: SparkSession, root: str, delay_ms: int = DISORDER_MS,
     """For each distinct reading with a time: its window end, the watermark on
     arrival and whether that watermark had already closed its window."""
     r = _distinct_arrivals(spark, root)
-    w = watermark_in_force(r, "ingest_seq", "ts_ms", delay_ms)
+    w = watermark_in_force(r, "ingest_seq", "ts_ms", delay_ms, distinct=True)
     marked = mark_late(w.where(F.col("ts_ms").isNotNull()), "ts_ms", window_ms)
-    return (marked.select("ingest_seq", "sensor_id", "ts_ms", "window_end_ms", "watermark_ms", "dropped")
-                  .dropDuplicates(["ingest_seq"]))
+    return marked.select("ingest_seq", "sensor_id", "ts_ms", "window_end_ms", "watermark_ms", "dropped")
 
 
 def late_readings_per_sensor_day(spark: SparkSession, root: str) -> DataFrame:

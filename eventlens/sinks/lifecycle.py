@@ -34,6 +34,7 @@ class JsonLinesWriter:
         self._out = None
         self._tmp = None
         self._final = None
+        self._pending = []
         self.opened = 0
         self.records = 0
 
@@ -51,12 +52,22 @@ class JsonLinesWriter:
         record = row.asDict(recursive=True)
         if self.columns:
             record = {c: record[c] for c in self.columns}
-        self._out.write((json.dumps(record, ensure_ascii=False, default=str) + "\n").encode("utf-8"))
+        self._pending.append(json.dumps(record, ensure_ascii=False, default=str))
         self.records += 1
+        if len(self._pending) >= 4096:
+            self._flush()
+
+    def _flush(self) -> None:
+        if self._pending:
+            self._out.write(("\n".join(self._pending) + "\n").encode("utf-8"))
+            self._pending = []
 
     def close(self, error) -> None:
         if self._out is None:
             return
+        if error is None:
+            self._flush()
+        self._pending = []
         self._out.close()
         if error is None:
             self._fs.move(self._tmp, self._final)

@@ -1,9 +1,9 @@
 """Side inputs: a small file's lines made available next to every record.
 
-The file's lines are gathered into one array (in line order) and broadcast to
-every task, after checking that the file really is small: a side file larger
-than the limit is refused rather than broadcast, since every task would hold
-it.
+The file's lines are gathered into one array (in line order) by a scalar
+subquery: Spark evaluates it once and ships the value with the plan to every
+task, with no join. The file is checked to be small first: a side file larger
+than the limit is refused, since every task would hold it.
 """
 
 from __future__ import annotations
@@ -27,14 +27,12 @@ def side_lines_row(side: DataFrame, order: str = "line_no", line: str = "line",
 def with_side_lines(records: DataFrame, side: DataFrame, order: str = "line_no",
                     line: str = "line", name: str = "side_lines",
                     max_chars: int = MAX_SIDE_CHARS) -> DataFrame:
-    """Attach the side file's lines as an array column to every record.
-
-    Works on streams too: the side is a static broadcast table.
-    """
+    """Attach the side file's lines as an array column to every record
+    (batch or stream; the side file is static)."""
     size = side.agg(F.coalesce(F.sum(F.length(line)), F.lit(0)).alias("n"),
                     F.count(F.lit(1)).alias("rows")).first()
     if size["n"] + size["rows"] > max_chars:
         raise ValueError(f"side file has {size['n']} characters; the limit for a "
                          f"broadcast side input is {max_chars}")
-    one_row = side_lines_row(side, order, line, name)
-    return records.join(F.broadcast(one_row), F.lit(True), "left")
+    lines = side_lines_row(side, order, line, name).scalar()
+    return records.withColumn(name, lines)
