@@ -61,6 +61,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """Add one column per ``Scan``: the aggregate over the key's rows up to
     and including the current one (``exclusive=False``) or strictly before it.
 
+    Key and bucket values must not be null (filter or fill them first).
     ``bucket`` (an expression, or the name of an existing column) must not
     decrease along ``order`` within a key. An existing bucket column is kept
     in the output, so a second scan over the same column reuses this scan's
@@ -113,9 +114,11 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             carry_cols.append(F.lag(src).over(wc).alias(f"_c_{s.name}"))
     carry = summary.select(*[F.col(c).alias(f"_ck_{c}") for c in part], *carry_cols)
 
+    # Plain equality on the scan's own partition columns: the join then needs
+    # no new exchange of the data side.
     cond = None
     for c in part:
-        eq = local[c].eqNullSafe(carry[f"_ck_{c}"])
+        eq = local[c] == carry[f"_ck_{c}"]
         cond = eq if cond is None else cond & eq
     joined = local.join(carry, cond, "left")
     result = joined.select(*[local[c] for c in local.columns],
