@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import format_utc
+from eventlens.functions.time import HOUR_MS, floor_to, format_utc
 from eventlens.operators.event_time import mark_late, watermark_in_force
 from eventlens.operators.ordered import pick_bucket_width
 from eventlens.operators.transforms import good_events, parse_event_lines, quarantine
@@ -96,3 +96,12 @@ def event_line_max_on_time(spark: SparkSession, root: str, delay_ms: int = WATER
         F.count_if(F.col("dropped")).alias("dropped"),
     ])
     return agg.select("key", "window_start_ms", "window_end_ms", "max_ts_ms", "kept", "dropped")
+
+
+def late_event_lines_per_key_hour(spark: SparkSession, root: str, delay_ms: int = WATERMARK_DELAY_MS,
+                                  window_ms: int = WINDOW_MS) -> DataFrame:
+    """Parsed lines and the lines the 10 s watermark drops from their 3 s
+    window, per key and UTC hour of the line's time."""
+    marked = mark_late(_traced(spark, root, delay_ms), "ts_ms", window_ms)
+    return (marked.groupBy("key", floor_to("ts_ms", HOUR_MS).alias("hour_start_ms"))
+                  .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("dropped")).alias("dropped")))

@@ -195,3 +195,14 @@ def count_window_sink_job(spark: SparkSession, root: str, work_dir: str | None =
     from eventlens.session import new_work_dir
     folder = work_dir or new_work_dir(spark, "count-window-sink")
     return deliver_count_windows(sensor_count_windows(spark, root), folder)
+
+
+def count_window_average(spark: SparkSession, root: str, size: int = 3) -> DataFrame:
+    """Mean temperature of every complete count window of ``size`` readings per
+    sensor in landing order (copies count as rows; null temperatures are left
+    out of the mean, which is null when all three are null)."""
+    windows = sensor_count_windows(spark, root, size)
+    present = F.filter("temperatures", lambda t: t.isNotNull())
+    mean = F.aggregate(present, F.lit(0.0), lambda acc, t: acc + t) / F.size(present)
+    return windows.select("sensor_id", "window_index",
+                          F.when(F.size(present) > 0, mean).alias("mean_temperature"))

@@ -35,6 +35,8 @@ CASES = [
     (text.word_count_total, "word_count_total"),
     (text.text_word_count, "word_count_per_arrival_window"),
     (drift.running_levels, "running_levels"),
+    (sensors.count_window_average, "count_window_average"),
+    (event_lines.late_event_lines_per_key_hour, "late_event_lines_per_key_hour"),
 ]
 
 STREAM_CASES = [
