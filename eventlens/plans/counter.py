@@ -17,7 +17,7 @@ from eventlens.sinks.lifecycle import JsonLinesWriter, deliver_batch
 from eventlens.sinks.text import write_text_lines
 from eventlens.sources.collection import ordered_collection
 from eventlens.sources.sequence import counter_sequence
-from eventlens.sources.side_input import with_side_lines
+from eventlens.sources.side_input import side_lines_row, with_side_lines
 from eventlens.sources.tables import read_table
 
 JOIN_LOWER_MS = -60_000
@@ -78,20 +78,20 @@ def ticks_with_side_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def record_count_job(spark: SparkSession, root: str, out_dir: str) -> tuple[DataFrame, int, list[str]]:
     """The counting job: pass the counter values through, count them into the
-    metric ``ele-counts``, give every task the side file's lines and write one
-    text line per value to ``out_dir``, replacing earlier output.
+    metric ``ele-counts``, read the side file, and write one text line per
+    value to ``out_dir``, replacing earlier output.
 
-    Returns the written lines read back, the metric value and the side lines.
+    The write is the only action over the counted rows, so the metric is the
+    full record count. Returns the written lines read back, the metric value
+    and the side file's lines (in line order).
     """
     side = read_table(spark, root, "side_file_lines")
-    values = ticks(spark, root).select("value")
-    counted, obs = count_records(values)
-    with_side = with_side_lines(counted, side)
-    side_lines = with_side.select("side_lines").first()
+    counted, obs = count_records(ticks(spark, root).select("value"))
     write_text_lines(counted, out_dir, "value")
     n = obs.get[RECORD_COUNT_METRIC]
+    side_lines = side_lines_row(side).first()[0]
     lines = spark.read.text(out_dir).select(F.col("value").alias("line"))
-    return lines, int(n), list(side_lines[0]) if side_lines else []
+    return lines, int(n), list(side_lines)
 
 
 def global_count_windows(spark: SparkSession, root: str, size: int = 3) -> DataFrame:

@@ -49,7 +49,7 @@ class JsonLinesWriter:
         return True
 
     def process(self, row) -> None:
-        record = row.asDict(recursive=True)
+        record = row if isinstance(row, dict) else row.asDict(recursive=True)
         if self.columns:
             record = {c: record[c] for c in self.columns}
         self._pending.append(json.dumps(record, ensure_ascii=False, default=str))
@@ -77,19 +77,23 @@ class JsonLinesWriter:
 
 
 def deliver_batch(df: DataFrame, writer, epoch_id: int = 0) -> None:
-    """Run ``writer`` over a batch DataFrame, one open/close per partition."""
+    """Run ``writer`` over a batch DataFrame: one ``open`` / ``close`` per
+    partition and one ``process`` call per record. Records reach Python as
+    Arrow batches, which avoids per-row object serialization."""
 
-    def run(rows):
+    def run(batches):
         ctx = TaskContext.get()
         w = writer
         if not w.open(ctx.partitionId(), epoch_id):
             return
         try:
-            for row in rows:
-                w.process(row)
+            for batch in batches:
+                for record in batch.to_pylist():
+                    w.process(record)
         except Exception as exc:
             w.close(exc)
             raise
         w.close(None)
+        yield from ()
 
-    df.foreachPartition(run)
+    df.mapInArrow(run, "delivered int").write.format("noop").mode("overwrite").save()

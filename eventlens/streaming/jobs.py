@@ -30,7 +30,7 @@ from eventlens.operators.transforms import (good_events, parse_event_lines, quar
 from eventlens.operators.windows import window_aggregate
 from eventlens.functions.keys import is_even
 from eventlens.streaming.result_tables import BatchTable
-from eventlens.streaming.runner import run_foreach, run_foreach_batch, run_to_files
+from eventlens.streaming.runner import run_foreach_batch, run_to_files
 from eventlens.streaming.state import (ALERT_STATE, COUNT_WINDOW_STATE, count_window_state_fn,
                                        rising_alert_state_fn)
 
@@ -211,7 +211,7 @@ def run_count_windows(readings: DataFrame, sink_folder: str, checkpoint: str, si
     sensor's incomplete window waits in state. Complete windows go to a
     lifecycle sink (``open`` / ``process`` / ``close`` per partition and
     epoch, idempotent per epoch); returns the delivered windows."""
-    from eventlens.sinks.lifecycle import JsonLinesWriter
+    from eventlens.sinks.lifecycle import JsonLinesWriter, deliver_batch
     out_schema = _schema(("key", _S), ("window_index", _L), ("values", T.ArrayType(_D)),
                          ("sink_value", T.IntegerType()))
     windows = (readings.select("sensor_id", "ingest_seq", "temperature")
@@ -220,7 +220,8 @@ def run_count_windows(readings: DataFrame, sink_folder: str, checkpoint: str, si
                                                out_schema, COUNT_WINDOW_STATE, "append", "NoTimeout"))
     delivered = windows.select(F.col("key").alias("sensor_id"), "window_index",
                                F.col("values").alias("temperatures"), "sink_value")
-    run_foreach(delivered, writer or JsonLinesWriter(sink_folder), checkpoint)
+    sink = writer or JsonLinesWriter(sink_folder)
+    run_foreach_batch(delivered, lambda batch, batch_id: deliver_batch(batch, sink, batch_id), checkpoint)
     schema = _schema(("sensor_id", _S), ("window_index", _L), ("temperatures", T.ArrayType(_D)),
                      ("sink_value", T.IntegerType()))
     return readings.sparkSession.read.schema(schema).json(sink_folder)
@@ -241,15 +242,16 @@ def run_running_totals(steps: DataFrame, result: str, checkpoint: str, start: fl
 
 
 def run_rising_alerts(readings: DataFrame, result: str, checkpoint: str, hold_ms: int = 1_000,
-                      delay: str = "5 seconds") -> DataFrame:
+                      delay_ms: int = 5_000) -> DataFrame:
     """Rising-temperature alerts on a watermarked stream, with per-sensor
     state replayed in event-time order as the watermark passes."""
-    src = assign_event_time(readings.where(F.col("ts_ms").isNotNull()), "ts_ms", "event_time", delay)
+    src = assign_event_time(readings.where(F.col("ts_ms").isNotNull()), "ts_ms", "event_time",
+                            f"{delay_ms} milliseconds")
     out_schema = _schema(("sensor_id", _S), ("alert_ms", _L), ("message", _S))
     alerts = (src.select("sensor_id", "ts_ms", "ingest_seq", "temperature", "event_time")
                  .groupBy("sensor_id")
-                 .applyInPandasWithState(rising_alert_state_fn(hold_ms, DEFAULT_MESSAGE), out_schema,
-                                         ALERT_STATE, "append", "EventTimeTimeout"))
+                 .applyInPandasWithState(rising_alert_state_fn(hold_ms, DEFAULT_MESSAGE, delay_ms),
+                                         out_schema, ALERT_STATE, "append", "EventTimeTimeout"))
     run_to_files(alerts, result, checkpoint)
     return readings.sparkSession.read.schema(out_schema).parquet(result)
 

@@ -59,11 +59,14 @@ def count_window_state_fn(size: int, order: str, value: str, sink_value: int = 1
     return fn
 
 
-def rising_alert_state_fn(hold_ms: int, message: str):
+def rising_alert_state_fn(hold_ms: int, message: str, delay_ms: int):
     """A state function for the rising-value alert on a watermarked stream.
 
-    New rows are buffered; rows at or behind the watermark are final and are
-    replayed in ``(ts, seq)`` order through the alert rule. A pending deadline
+    New rows are buffered; rows at or behind the key's horizon are final and
+    are replayed in ``(ts, seq)`` order through the alert rule. The horizon is
+    the later of the watermark and the key's highest time minus the tolerated
+    delay: the watermark will pass that point after this batch, so any row
+    still to come behind it is late. A pending deadline
     fires before the first replayed row at or after it, or once the watermark
     reaches it. The group's event-time timeout is set to the earlier of the
     pending deadline and the oldest buffered row, so the function runs again
@@ -86,6 +89,8 @@ def rising_alert_state_fn(hold_ms: int, message: str):
         if last_ts is not None:
             buffer = [r for r in buffer if (r[0], r[1]) > (last_ts, last_seq)]
         wm = state.getCurrentWatermarkMs()
+        if buffer:
+            wm = max(wm, max(r[0] for r in buffer) - delay_ms)
         buffer.sort()
         ready = [r for r in buffer if r[0] <= wm]
         buffer = [r for r in buffer if r[0] > wm]

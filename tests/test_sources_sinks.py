@@ -77,3 +77,15 @@ def test_preview_order(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 1)] + [("z", 9)] * 30, "k string, t bigint")
     head = preview(df, ["t", "k"], n=3, show=False).collect()
     assert [(r.k, r.t) for r in head] == [("c", 1), ("a", 2), ("b", 2)]
+
+
+def test_record_count_job_reports_full_count(spark, data_root, scratch):
+    from eventlens.plans.counter import record_count_job
+    from eventlens.sources.tables import read_table
+    root = f"{data_root}/odd"
+    lines, n, side = record_count_job(spark, root, os.path.join(scratch, "out"))
+    ticks = read_table(spark, root, "counter_ticks")
+    assert n == ticks.count() == lines.count()
+    assert len(side) == read_table(spark, root, "side_file_lines").count()
+    lines2, n2, _ = record_count_job(spark, root, os.path.join(scratch, "out"))
+    assert n2 == n and lines2.count() == n
