@@ -137,3 +137,19 @@ def test_alert_stream_matches_batch_on_ordered_input(spark, scratch):
     got = jobs.run_rising_alerts(read_folder_stream(spark, landing, SCHEMAS["readings"], 1),
                                  os.path.join(scratch, "res"), os.path.join(scratch, "ck"))
     assert rows_of(got, ["sensor_id", "alert_ms"]) == rows_of(rising_alerts(df), ["sensor_id", "alert_ms"])
+
+
+def test_rate_sequence_stream(spark, scratch):
+    from eventlens.sources.sequence import counter_sequence_stream
+    q = (counter_sequence_stream(spark).writeStream.format("memory").queryName("sequence_probe")
+         .option("checkpointLocation", os.path.join(scratch, "ck")).start())
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.sql("select count(*) from sequence_probe").first()[0] < 4:
+            time.sleep(0.5)
+    finally:
+        q.stop()
+    rows = spark.sql("select value, ts_ms from sequence_probe order by value").collect()
+    assert len(rows) >= 4
+    assert [r.value for r in rows] == list(range(1, len(rows) + 1))
+    assert all(b.ts_ms - a.ts_ms == 500 for a, b in zip(rows, rows[1:]))
