@@ -19,8 +19,8 @@ def test_sensor_average_fixture(spark):
         "sensor_id string, ts_ms bigint, temperature double")
     agg = window_aggregate(df, ["sensor_id"], "ts_ms", 5000,
                            [F.avg(job_conversion("temperature")).alias("avg")])
-    assert rows_of(agg, ["sensor_id", "window_end_ms", "avg"]) == [
-        ("sensor_1", 5000, 9.0), ("sensor_1", 10000, 324.0), ("sensor_2", 5000, 59.4)]
+    assert rows_of(agg, ["sensor_id", "window_end_ms", "avg"]) == sorted(
+        [("sensor_1", 5000, 9.0), ("sensor_1", 10000, 324.0), ("sensor_2", 5000, 59.4)], key=repr)
 
 
 def test_event_line_windows_fixture(spark):
