@@ -105,3 +105,11 @@ def late_event_lines_per_key_hour(spark: SparkSession, root: str, delay_ms: int
     marked = mark_late(_traced(spark, root, delay_ms), "ts_ms", window_ms)
     return (marked.groupBy("key", floor_to("ts_ms", HOUR_MS).alias("hour_start_ms"))
                   .agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("dropped")).alias("dropped")))
+
+
+def quarantine_bad_event_lines(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Write the lines that cannot be parsed, with their reason, to a
+    quarantine table apart from any results, and return a reader of it."""
+    from eventlens.session import new_work_dir
+    from eventlens.sinks.tables import write_and_read
+    return write_and_read(bad_event_lines(spark, root), work_dir or new_work_dir(spark, "quarantine"))

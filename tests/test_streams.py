@@ -153,3 +153,21 @@ def test_rate_sequence_stream(spark, scratch):
     assert len(rows) >= 4
     assert [r.value for r in rows] == list(range(1, len(rows) + 1))
     assert all(b.ts_ms - a.ts_ms == 500 for a, b in zip(rows, rows[1:]))
+
+
+def test_alert_stream_restart_keeps_state(spark, scratch):
+    seq = 0
+    rows = []
+    for k, vals in {"a": [10, 11, 11, 12, 9, 10, 13, 13, 7, 8, 9], "b": [1, 2, 3, 4, 5, 4, 6, 6, 6, 6, 7]}.items():
+        for i, v in enumerate(vals):
+            seq += 1
+            rows.append((k, 2000 + i * 600, float(v), 0, seq))
+    schema = "sensor_id string, ts_ms bigint, temperature double, arrival_ms bigint, ingest_seq bigint"
+    df = spark.createDataFrame(rows, schema)
+    closing = spark.createDataFrame([("z", 10 ** 6, 0.0, 0, seq + 1)], schema)
+    landing, res, ck = (os.path.join(scratch, p) for p in ("landing", "res", "ck"))
+    land(df.where("ts_ms < 5000"), landing, 2, "ingest_seq")
+    jobs.run_rising_alerts(read_folder_stream(spark, landing, SCHEMAS["readings"], 1), res, ck)
+    land(df.where("ts_ms >= 5000").unionByName(closing), landing, 2, "ingest_seq")
+    got = jobs.run_rising_alerts(read_folder_stream(spark, landing, SCHEMAS["readings"], 1), res, ck)
+    assert rows_of(got, ["sensor_id", "alert_ms"]) == rows_of(rising_alerts(df), ["sensor_id", "alert_ms"])
