@@ -100,8 +100,9 @@ def count_records_stream(spark: SparkSession, root: str, work_dir: str | None =
 def count_window_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Count windows of three readings per sensor over the readings stream,
     delivered to a lifecycle sink."""
-    result, ck = _dirs(spark, "count-window-stream", work_dir)
-    delivered = jobs.run_count_windows(read_table_stream(spark, root, "readings"), result, ck)
+    base = work_dir or new_work_dir(spark, "count-window-stream")
+    delivered = jobs.run_count_windows(read_table_stream(spark, root, "readings"), f"{base}/sink",
+                                       f"{base}/state", f"{base}/checkpoint")
     return delivered.select("sensor_id", "window_index", "sink_value")
 
 

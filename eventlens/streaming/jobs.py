@@ -31,8 +31,7 @@ from eventlens.operators.windows import window_aggregate
 from eventlens.functions.keys import is_even
 from eventlens.streaming.result_tables import BatchTable
 from eventlens.streaming.runner import run_foreach_batch, run_to_files
-from eventlens.streaming.state import (ALERT_STATE, COUNT_WINDOW_STATE, count_window_state_fn,
-                                       rising_alert_state_fn)
+from eventlens.streaming.state import ALERT_STATE, rising_alert_state_fn
 
 _L, _S, _D = T.LongType(), T.StringType(), T.DoubleType()
 
@@ -205,26 +204,72 @@ def run_record_count(stream: DataFrame, metrics_path: str, checkpoint: str,
 
 # ---------------------------------------------------------------- stateful operators
 
-def run_count_windows(readings: DataFrame, sink_folder: str, checkpoint: str, size: int = 3,
-                      writer=None) -> DataFrame:
-    """Count windows of ``size`` readings per sensor over a stream; each
-    sensor's incomplete window waits in state. Complete windows go to a
-    lifecycle sink (``open`` / ``process`` / ``close`` per partition and
-    epoch, idempotent per epoch); returns the delivered windows."""
+def run_count_windows(readings: DataFrame, sink_folder: str, state_path: str, checkpoint: str,
+                      size: int = 3, writer=None) -> DataFrame:
+    """Count windows of ``size`` readings per sensor over a stream.
+
+    Rows are taken batch by batch, and by ``ingest_seq`` within a batch. Each
+    sensor's state (rows seen so far and the rows of its incomplete window,
+    never more than ``size - 1``) lives in a state table versioned by batch
+    id. A micro-batch reads the newest state per sensor from earlier batches,
+    numbers its rows with ``ordered_scan`` (the carried count enters as a
+    weighted first row, so a sensor with most of the rows is still spread over
+    many tasks), delivers the complete windows to a lifecycle sink (one
+    ``open`` / ``close`` per partition and epoch, idempotent per epoch) and
+    writes the new state of the sensors it touched. Replaying a batch reads the
+    same earlier state and overwrites its own output, so restarts neither lose
+    nor repeat a window. Returns the delivered windows.
+    """
+    from eventlens.operators.ordered import Scan, ordered_scan, pick_bucket_width
     from eventlens.sinks.lifecycle import JsonLinesWriter, deliver_batch
-    out_schema = _schema(("key", _S), ("window_index", _L), ("values", T.ArrayType(_D)),
-                         ("sink_value", T.IntegerType()))
-    windows = (readings.select("sensor_id", "ingest_seq", "temperature")
-                       .groupBy("sensor_id")
-                       .applyInPandasWithState(count_window_state_fn(size, "ingest_seq", "temperature"),
-                                               out_schema, COUNT_WINDOW_STATE, "append", "NoTimeout"))
-    delivered = windows.select(F.col("key").alias("sensor_id"), "window_index",
-                               F.col("values").alias("temperatures"), "sink_value")
+    spark = readings.sparkSession
+    pending_t = T.ArrayType(T.StructType([T.StructField("seq", _L), T.StructField("v", _D)]))
+    state = BatchTable(state_path, _schema(("sensor_id", _S), ("rows_seen", _L), ("pending", pending_t)))
     sink = writer or JsonLinesWriter(sink_folder)
-    run_foreach_batch(delivered, lambda batch, batch_id: deliver_batch(batch, sink, batch_id), checkpoint)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("sensor_id", "ingest_seq", "temperature")
+        width = pick_bucket_width(rows, "ingest_seq")
+        prev = (state.read(spark).where(F.col("batch_id") < batch_id)
+                     .groupBy("sensor_id")
+                     .agg(F.max_by(F.struct("rows_seen", "pending"), "batch_id").alias("s"))
+                     .join(rows.select("sensor_id").distinct(), "sensor_id", "left_semi"))
+        carry = prev.select("sensor_id", F.lit(0).alias("phase"), F.lit(None).cast("long").alias("seq"),
+                            F.lit(None).cast("double").alias("v"),
+                            (F.col("s.rows_seen") - F.size("s.pending")).alias("w"),
+                            F.lit(False).alias("real"), F.lit(-1).cast("long").alias("bucket"))
+        pending = prev.select("sensor_id", F.inline("s.pending")).select(
+            "sensor_id", F.lit(1).alias("phase"), "seq", "v", F.lit(1).cast("long").alias("w"),
+            F.lit(True).alias("real"), F.lit(-1).cast("long").alias("bucket"))
+        new = rows.select("sensor_id", F.lit(2).alias("phase"), F.col("ingest_seq").alias("seq"),
+                          F.col("temperature").alias("v"), F.lit(1).cast("long").alias("w"),
+                          F.lit(True).alias("real"),
+                          F.floor(F.col("ingest_seq") / F.lit(width)).alias("bucket"))
+        numbered = ordered_scan(carry.unionByName(pending).unionByName(new), ["sensor_id"],
+                                ["phase", "seq"], "bucket", [Scan("pos", "sum", F.col("w"))])
+        real = (numbered.where("real")
+                        .withColumn("window_index", F.floor((F.col("pos") - 1) / F.lit(size)).cast("long")))
+        groups = (real.groupBy("sensor_id", "window_index")
+                      .agg(F.count(F.lit(1)).alias("n"), F.max("pos").alias("last_pos"),
+                           F.sort_array(F.collect_list(F.struct("pos", "seq", "v"))).alias("items"))
+                      .persist())
+        complete = groups.where(F.col("n") == F.lit(size)).select(
+            "sensor_id", "window_index", F.transform("items", lambda x: x["v"]).alias("temperatures"),
+            F.lit(1000).cast("int").alias("sink_value"))
+        deliver_batch(complete, sink, batch_id)
+        new_state = groups.groupBy("sensor_id").agg(
+            F.max("last_pos").alias("rows_seen"),
+            F.max_by(F.when(F.col("n") < F.lit(size),
+                            F.transform("items", lambda x: F.struct(x["seq"].alias("seq"), x["v"].alias("v")))),
+                     "window_index").alias("pending"))
+        state.write(new_state.withColumn("pending", F.coalesce("pending", F.array().cast(pending_t))),
+                    batch_id)
+        groups.unpersist()
+
+    run_foreach_batch(readings, per_batch, checkpoint)
     schema = _schema(("sensor_id", _S), ("window_index", _L), ("temperatures", T.ArrayType(_D)),
                      ("sink_value", T.IntegerType()))
-    return readings.sparkSession.read.schema(schema).json(sink_folder)
+    return spark.read.schema(schema).json(sink_folder)
 
 
 def run_running_totals(steps: DataFrame, result: str, checkpoint: str, start: float = 65.0) -> DataFrame:

@@ -1,10 +1,9 @@
 """State functions for ``applyInPandasWithState``.
 
-Each function receives one key's new rows of a micro-batch (as pandas
-chunks) and its ``GroupState``, and returns output rows. State per key is
-small and bounded: at most ``size - 1`` pending rows for count windows; the
-previous value, one deadline and the rows not yet passed by the watermark
-for the rising alert.
+A state function receives one key's new rows of a micro-batch (as pandas
+chunks) and its ``GroupState``, and returns output rows. The rising alert
+keeps per sensor the previous value, one pending deadline and the rows not
+yet passed by its event-time horizon (at most the tolerated delay's worth).
 """
 
 from __future__ import annotations
@@ -15,11 +14,6 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import types as T
 
-COUNT_WINDOW_STATE = T.StructType([
-    T.StructField("next_index", T.LongType()),
-    T.StructField("pending", T.StringType()),
-])
-
 ALERT_STATE = T.StructType([
     T.StructField("prev", T.DoubleType()),
     T.StructField("deadline", T.LongType()),
@@ -29,36 +23,6 @@ ALERT_STATE = T.StructType([
 ])
 
 
-def count_window_state_fn(size: int, order: str, value: str, sink_value: int = 1000):
-    """A state function cutting each key's rows into windows of ``size``.
-
-    Rows are taken batch by batch, and by ``order`` within a batch; the
-    incomplete remainder waits in state for the next batch.
-    """
-
-    def fn(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frames = [c[[order, value]] for c in chunks]
-        new = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=[order, value])
-        new = new.sort_values(order, kind="stable")
-        if state.exists:
-            next_index, pending_json = state.get
-            pending = json.loads(pending_json)
-        else:
-            next_index, pending = 0, []
-        values = pending + [None if pd.isna(v) else float(v) for v in new[value].tolist()]
-        full = len(values) // size
-        out = pd.DataFrame({
-            "key": [key[0]] * full,
-            "window_index": list(range(next_index, next_index + full)),
-            "values": [values[i * size:(i + 1) * size] for i in range(full)],
-            "sink_value": [sink_value] * full,
-        })
-        state.update((next_index + full, json.dumps(values[full * size:])))
-        yield out
-
-    return fn
-
-
 def rising_alert_state_fn(hold_ms: int, message: str, delay_ms: int):
     """A state function for the rising-value alert on a watermarked stream.
 

@@ -4,6 +4,7 @@ import time
 from pyspark.sql import functions as F
 
 from eventlens.operators.alerts import rising_alerts
+from eventlens.operators.sequential import count_windows
 from eventlens.plans import counter, event_lines, sensors, text
 from eventlens.sources.tables import SCHEMAS, read_folder_stream, read_table
 from eventlens.sources.text import read_text_stream
@@ -26,16 +27,15 @@ def test_count_windows_stream_restart(spark, data_root, scratch):
     first, rest = r.where("ingest_seq <= 4000"), r.where("ingest_seq > 4000")
     landing = os.path.join(scratch, "landing")
     land(first, landing, 2, "ingest_seq")
-    sink, ck = os.path.join(scratch, "sink"), os.path.join(scratch, "ck")
-    jobs.run_count_windows(read_folder_stream(spark, landing, SCHEMAS["readings"], 1), sink, ck)
+    sink, st, ck = (os.path.join(scratch, p) for p in ("sink", "state", "ck"))
+    jobs.run_count_windows(read_folder_stream(spark, landing, SCHEMAS["readings"], 1), sink, st, ck)
     land(rest, landing, 2, "ingest_seq")
-    got = jobs.run_count_windows(read_folder_stream(spark, landing, SCHEMAS["readings"], 1), sink, ck)
-    expected = {(x.sensor_id, i) for x in r.groupBy("sensor_id").count().collect()
-                for i in range(x["count"] // 3)}
-    got_keys = [(x.sensor_id, x.window_index) for x in got.collect()]
-    assert len(got_keys) == len(set(got_keys))
-    assert set(got_keys) == expected
-    assert all(len(x.temperatures) == 3 for x in got.collect())
+    got = jobs.run_count_windows(read_folder_stream(spark, landing, SCHEMAS["readings"], 1), sink, st, ck)
+    expected = count_windows(r, ["sensor_id"], ["ingest_seq"], 3, F.floor(F.col("ingest_seq") / 500),
+                             "temperature", "temperatures")
+    cols = ["sensor_id", "window_index", "temperatures"]
+    assert rows_of(got, cols) == rows_of(expected, cols)
+    assert {x.sink_value for x in got.collect()} == {1000}
 
 
 def test_running_totals_stream_restart(spark, data_root, scratch):
