@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with DuckDB's answer to reference SQL
+"""Multiset comparison of a Spark result with DuckDB's answer to the expected-result SQL
 run over views named after the tables."""
 
 from __future__ import annotations

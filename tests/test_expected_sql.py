@@ -1,10 +1,10 @@
-"""Each job against its reference SQL, run by DuckDB on the same tables."""
+"""Each job against its expected-result SQL, run by DuckDB on the same tables."""
 
 import pytest
 
 from eventlens.plans import counter, drift, event_lines, sensors, streams, text
-from eventlens.plans.reference import reference_names, reference_sql
-from tests.reference import compare, duck_answer
+from eventlens.plans.expected import expected_names, expected_sql
+from tests.sql_check import compare, duck_answer
 
 CASES = [
     (sensors.sensor_average, "sensor_average"),
@@ -52,28 +52,28 @@ STREAM_CASES = [
 ]
 
 
-def test_every_reference_sql_is_used():
+def test_every_expected_sql_is_used():
     used = {name for _, name in CASES + STREAM_CASES} | {"tick_lines"}
-    assert set(reference_names()) <= used
+    assert set(expected_names()) <= used
 
 
 @pytest.mark.parametrize("sub", ["sf0.001", "odd"])
 @pytest.mark.parametrize("fn,name", CASES, ids=[n for _, n in CASES])
-def test_batch_job_matches_reference(spark, data_root, sub, fn, name):
+def test_batch_job_matches_expected_sql(spark, data_root, sub, fn, name):
     root = f"{data_root}/{sub}"
-    err = compare(fn(spark, root), duck_answer(reference_sql(name), root))
+    err = compare(fn(spark, root), duck_answer(expected_sql(name), root))
     assert err is None, err
 
 
 @pytest.mark.parametrize("fn,name", STREAM_CASES, ids=[n for _, n in STREAM_CASES])
-def test_stream_job_matches_reference(spark, data_root, fn, name):
+def test_stream_job_matches_expected_sql(spark, data_root, fn, name):
     root = f"{data_root}/odd"
-    err = compare(fn(spark, root), duck_answer(reference_sql(name), root))
+    err = compare(fn(spark, root), duck_answer(expected_sql(name), root))
     assert err is None, err
 
 
 def test_record_count_job_lines(spark, data_root):
     root = f"{data_root}/odd"
     err = compare(counter.counter_record_count_lines(spark, root),
-                  duck_answer(reference_sql("tick_lines"), root))
+                  duck_answer(expected_sql("tick_lines"), root))
     assert err is None, err
