@@ -56,8 +56,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+#: Default micro-batch size per core of the cluster, in bytes of input files.
+BYTES_PER_CORE_PER_TRIGGER = 128 * 1024 * 1024
+
+
+def rate_limit(spark: SparkSession, reader, max_files_per_trigger: int | None,
+                max_bytes_per_trigger: int | None):
+    """Bound each micro-batch: by file count when asked, else by bytes (by
+    default about 128 MiB of input per core), so a first run over a large
+    table proceeds in batches the cluster can hold instead of one batch."""
+    if max_files_per_trigger:
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = max_bytes_per_trigger or BYTES_PER_CORE_PER_TRIGGER * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", limit)
+
+
 def read_table_stream(spark: SparkSession, root: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table with its declared schema.
 
     A folder table is streamed as is, picking up part files as they land. A
@@ -65,9 +81,8 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     filter, because the file source needs a folder.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = rate_limit(spark, spark.readStream.schema(SCHEMAS[name]), max_files_per_trigger,
+                         max_bytes_per_trigger)
     local = path.removeprefix("file:")
     if "://" not in path and os.path.isfile(local):
         return (reader.option("pathGlobFilter", os.path.basename(local))
@@ -76,9 +91,9 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
 
 
 def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream a landing folder of parquet files with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = rate_limit(spark, spark.readStream.schema(schema), max_files_per_trigger,
+                         max_bytes_per_trigger)
     return reader.parquet(folder)

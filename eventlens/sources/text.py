@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlens.sources.tables import rate_limit
+
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of text files, one ``value`` row per line.
@@ -16,15 +18,16 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_stream(spark: SparkSession, folder: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None,
+                     max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream a landing folder of newline-delimited text files.
 
     New files are picked up as they land; the stream's checkpoint records
     which files were consumed, so a restart neither re-reads nor skips one.
+    Micro-batches are bounded as for table streams.
     """
-    reader = spark.readStream.format("text")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = rate_limit(spark, spark.readStream.format("text"), max_files_per_trigger,
+                         max_bytes_per_trigger)
     return reader.load(folder)
 
 
