@@ -16,8 +16,10 @@ Step 1's exchange is reused by step 2, and the join keeps step 1's
 partitioning, so the data is shuffled once. The global case (no key) runs the
 same way; only the small summary window is unpartitioned.
 
-Supported kinds: ``sum`` and ``count`` (running totals), ``max`` (running
-maximum) and ``last`` (the previous row's value, exclusive frames only).
+Supported kinds: ``sum`` and ``count`` (running totals), ``max`` and ``min``
+(running extremes) and ``last`` (the previous row's value, exclusive frames
+only). Order columns may be descending (``F.col(c).desc()``) for every kind
+but ``last``.
 """
 
 from __future__ import annotations
@@ -71,7 +73,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     keys, order = list(keys), list(order)
     for s in scans:
-        if s.kind not in ("sum", "count", "max", "last"):
+        if s.kind not in ("sum", "count", "max", "min", "last"):
             raise ValueError(f"unknown scan kind {s.kind!r}")
         if s.kind == "last" and not exclusive:
             raise ValueError("'last' needs an exclusive frame")
@@ -90,7 +92,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         fw = w.rowsBetween(Window.unboundedPreceding, upper)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    fns = {"sum": F.sum, "count": F.count, "max": F.max, "last": F.last}
+    fns = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min, "last": F.last}
     local_cols = {}
     for s in scans:
         local_cols[f"_l_{s.name}"] = fns[s.kind](s.expr).over(fw)
@@ -110,6 +112,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             carry_cols.append(F.sum(src).over(wcf).alias(f"_c_{s.name}"))
         elif s.kind == "max":
             carry_cols.append(F.max(src).over(wcf).alias(f"_c_{s.name}"))
+        elif s.kind == "min":
+            carry_cols.append(F.min(src).over(wcf).alias(f"_c_{s.name}"))
         else:
             carry_cols.append(F.lag(src).over(wc).alias(f"_c_{s.name}"))
     carry = summary.select(*[F.col(c).alias(f"_ck_{c}") for c in part], *carry_cols)
@@ -134,6 +138,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             finals[s.name] = F.coalesce(cc, F.lit(0)) + F.coalesce(lc, F.lit(0))
         elif s.kind == "max":
             finals[s.name] = F.greatest(cc, lc)
+        elif s.kind == "min":
+            finals[s.name] = F.least(cc, lc)
         else:
             finals[s.name] = F.when(F.col("_l_rows") > 0, lc).otherwise(cc)
     drop = ["_l_rows", "_l_last", *[f"_{p}_{s.name}" for s in scans for p in "ltc"]]

@@ -68,3 +68,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd")
     return spark.sparkContext.getCheckpointDir()
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as a parquet table under the work root and return a
+    reader of it: the result's lineage starts at the written files, and the
+    plan that produced them runs exactly once."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
