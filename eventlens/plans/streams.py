@@ -8,7 +8,6 @@ resume a stopped run from its checkpoints instead of starting fresh.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlens.functions.time import format_utc
 from eventlens.session import new_work_dir

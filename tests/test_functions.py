@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from eventlens.functions.keys import is_even
 from eventlens.functions.lines import parse_line

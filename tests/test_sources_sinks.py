@@ -2,7 +2,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from eventlens.operators.metrics import count_records
 from eventlens.sinks.console import preview
