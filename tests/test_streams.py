@@ -171,3 +171,22 @@ def test_alert_stream_restart_keeps_state(spark, scratch):
     land(df.where("ts_ms >= 5000").unionByName(closing), landing, 2, "ingest_seq")
     got = jobs.run_rising_alerts(read_folder_stream(spark, landing, SCHEMAS["readings"], 1), res, ck)
     assert rows_of(got, ["sensor_id", "alert_ms"]) == rows_of(rising_alerts(df), ["sensor_id", "alert_ms"])
+
+
+def test_text_and_console_stream_sinks(spark, scratch):
+    from eventlens.sinks.console import console_stream
+    from eventlens.sinks.text import write_text_stream
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for i, batch in enumerate([["x 1", "y 2"], ["z 3"]]):
+        with open(os.path.join(landing, f"part-{i}.txt"), "w") as fh:
+            fh.write("".join(line + "\n" for line in batch))
+    out = os.path.join(scratch, "out")
+    q = write_text_stream(read_text_stream(spark, landing, 1), out, os.path.join(scratch, "ck1"))
+    q.processAllAvailable()
+    q.stop()
+    assert sorted(r.value for r in spark.read.text(out).collect()) == ["x 1", "y 2", "z 3"]
+    q = console_stream(read_text_stream(spark, landing, 1), os.path.join(scratch, "ck2"))
+    q.processAllAvailable()
+    q.stop()
+    assert q.exception() is None
