@@ -190,3 +190,19 @@ def test_text_and_console_stream_sinks(spark, scratch):
     q.processAllAvailable()
     q.stop()
     assert q.exception() is None
+
+
+def test_interval_join_stream_restart(spark, data_root, scratch):
+    root = f"{data_root}/sf0.01"
+    ticks = read_table(spark, root, "counter_ticks")
+    t_land, p_land = os.path.join(scratch, "t"), os.path.join(scratch, "p")
+    res, ck = os.path.join(scratch, "res"), os.path.join(scratch, "ck")
+    land(read_table(spark, root, "probe_values"), p_land, 1, "probe_id")
+    land(ticks.where("tick_id <= 3000"), t_land, 2, "tick_id")
+    jobs.run_interval_join(read_folder_stream(spark, t_land, SCHEMAS["counter_ticks"], 1),
+                           read_folder_stream(spark, p_land, SCHEMAS["probe_values"], 1), res, ck)
+    land(ticks.where("tick_id > 3000"), t_land, 2, "tick_id")
+    got = jobs.run_interval_join(read_folder_stream(spark, t_land, SCHEMAS["counter_ticks"], 1),
+                                 read_folder_stream(spark, p_land, SCHEMAS["probe_values"], 1), res, ck)
+    cols = ["tick_id", "probe_id", "value_sum"]
+    assert rows_of(got, cols) == rows_of(counter.counter_interval_join(spark, root), cols)
