@@ -38,8 +38,9 @@ def sensor_average_stream(spark: SparkSession, root: str, work_dir: str | None =
 
 def sensor_rising_alert_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Rising-temperature alerts on the readings stream with a 5 s watermark."""
-    result, ck = _dirs(spark, "rising-alert-stream", work_dir)
-    return jobs.run_rising_alerts(read_table_stream(spark, root, "readings"), result, ck)
+    base = work_dir or new_work_dir(spark, "rising-alert-stream")
+    return jobs.run_rising_alerts(read_table_stream(spark, root, "readings"), f"{base}/result",
+                                  f"{base}/state", f"{base}/checkpoint")
 
 
 def _event_line_windows(spark: SparkSession, root: str, work_dir: str | None):

@@ -1,2 +1,2 @@
-"""Structured Streaming: runners, result tables fed per micro-batch, and the
-state functions of the stateful stream operators."""
+"""Structured Streaming: runners, result and state tables versioned by
+micro-batch, and the streaming forms of the jobs."""

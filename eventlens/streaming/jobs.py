@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.temperature import job_conversion
-from eventlens.operators.alerts import DEFAULT_MESSAGE
 from eventlens.operators.event_time import assign_event_time
 from eventlens.operators.joins import stream_interval_join
 from eventlens.operators.metrics import RECORD_COUNT_METRIC
@@ -31,7 +30,6 @@ from eventlens.operators.windows import window_aggregate
 from eventlens.functions.keys import is_even
 from eventlens.streaming.result_tables import BatchTable
 from eventlens.streaming.runner import run_foreach_batch, run_to_files
-from eventlens.streaming.state import ALERT_STATE, rising_alert_state_fn
 
 _L, _S, _D = T.LongType(), T.StringType(), T.DoubleType()
 
@@ -286,19 +284,91 @@ def run_running_totals(steps: DataFrame, result: str, checkpoint: str, start: fl
                          (F.lit(float(start)) + F.coalesce(F.col("step_sum"), F.lit(0.0))).alias("final_level"))
 
 
-def run_rising_alerts(readings: DataFrame, result: str, checkpoint: str, hold_ms: int = 1_000,
-                      delay_ms: int = 5_000) -> DataFrame:
-    """Rising-temperature alerts on a watermarked stream, with per-sensor
-    state replayed in event-time order as the watermark passes."""
-    src = assign_event_time(readings.where(F.col("ts_ms").isNotNull()), "ts_ms", "event_time",
-                            f"{delay_ms} milliseconds")
-    out_schema = _schema(("sensor_id", _S), ("alert_ms", _L), ("message", _S))
-    alerts = (src.select("sensor_id", "ts_ms", "ingest_seq", "temperature", "event_time")
-                 .groupBy("sensor_id")
-                 .applyInPandasWithState(rising_alert_state_fn(hold_ms, DEFAULT_MESSAGE, delay_ms),
-                                         out_schema, ALERT_STATE, "append", "EventTimeTimeout"))
-    run_to_files(alerts, result, checkpoint)
-    return readings.sparkSession.read.schema(out_schema).parquet(result)
+def run_rising_alerts(readings: DataFrame, result: str, state_path: str, checkpoint: str,
+                      hold_ms: int = 1_000, delay_ms: int = 5_000, bucket_ms: int = 60_000,
+                      max_gathered: int = 10_000) -> DataFrame:
+    """Rising-temperature alerts over a stream, with event time and a
+    watermark ``delay_ms`` behind the highest time seen so far.
+
+    Each micro-batch runs the batch alert's set-based algorithm on the rows
+    the watermark has passed, continuing from every sensor's state: its
+    previous value and last position enter as a first pseudo-row, a pending
+    deadline as a virtual rise. A deadline fires before the first later row
+    at or after it, or once the watermark reaches it; the last one of a
+    sensor may stay pending in state. Rows beyond the watermark wait in a
+    buffer table; rows behind a sensor's last processed position are late and
+    dropped. State, buffer and alerts are tables versioned by batch id, so a
+    replayed batch reads the same earlier state and overwrites its own output.
+    Nothing is grouped per sensor in one task: positions and segments come
+    from the skew-safe ordered scan.
+    """
+    from eventlens.operators.alerts import (DEFAULT_MESSAGE, _doubled_chains, _first_segment,
+                                            _gathered_chains, _segments)
+    from eventlens.session import materialize
+    spark = readings.sparkSession
+    key, ts, tie, value = "sensor_id", "ts_ms", "ingest_seq", "temperature"
+    alerts = BatchTable(result, _schema((key, _S), ("alert_ms", _L)))
+    state = BatchTable(f"{state_path}/sensors", _schema((key, _S), ("prev", _D), ("last_ts", _L),
+                                                        ("last_seq", _L), ("deadline", _L)))
+    buffer = BatchTable(f"{state_path}/buffer", _schema((key, _S), (ts, _L), (tie, _L), (value, _D)))
+    highest = BatchTable(f"{state_path}/highest", _schema(("max_ts", _L),))
+    big = F.lit(-(2 ** 63))
+
+    def latest(table: BatchTable, batch_id: int) -> DataFrame:
+        versions = table.read(spark).where(F.col("batch_id") < batch_id)
+        newest = versions.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+        return versions.join(newest, [key, "batch_id"], "left_semi").drop("batch_id")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).select(key, ts, tie, value)
+        seen = highest.read(spark).where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+        now = new.agg(F.max(ts)).first()[0]
+        top = max(x for x in (seen, now, 0) if x is not None)
+        horizon = max(top, 0) - delay_ms
+        prior = latest(state, batch_id)
+        waiting = latest(buffer, batch_id).where(F.col(ts).isNotNull())
+        touched = new.select(key).union(waiting.select(key)).distinct()
+        due = prior.where(F.col("deadline") <= F.lit(horizon)).select(key)
+        active = touched.union(due).distinct()
+        before = prior.join(active, key, "left_semi")
+        pool = (new.unionByName(waiting).join(before.select(key, "last_ts", "last_seq"), key, "left")
+                   .where(F.col("last_ts").isNull()
+                          | (F.struct(ts, tie) > F.struct(F.col("last_ts"), F.col("last_seq"))))
+                   .select(key, ts, tie, value))
+        ready = pool.where(F.col(ts) <= F.lit(horizon))
+        pseudo = before.select(key, F.col("last_ts").alias(ts), F.col("last_seq").alias(tie),
+                               F.col("prev").alias(value))
+        rows = ready.unionByName(pseudo)
+        events = _segments(rows, key, ts, tie, value, bucket_ms)
+        virtual = before.where(F.col("deadline").isNotNull()).select(
+            key, _first_segment().alias("_seg"), (F.col("deadline") - F.lit(hold_ms)).alias(ts),
+            big.alias(tie), F.lit(True).alias("_rise"), F.lit(False).alias("_fall"))
+        events = materialize(events.unionByName(virtual), "alert-events")
+        sizes = events.where(F.col("_rise")).groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_n"))
+        large = sizes.where(F.col("_n") > F.lit(max_gathered)).select(key, "_seg")
+        if large.isEmpty():
+            chains = _gathered_chains(events, key, ts, hold_ms)
+        else:
+            chains = _gathered_chains(events.join(large, [key, "_seg"], "left_anti"), key, ts, hold_ms) \
+                .unionByName(_doubled_chains(events.join(large, [key, "_seg"], "left_semi"), key, ts, tie,
+                                             hold_ms, bucket_ms))
+        fired = chains.where(F.when(F.col("_end").isNull(), F.col("alert_ms") <= F.lit(horizon))
+                              .otherwise(F.col("alert_ms") <= F.col("_end")))
+        alerts.write(fired.select(key, "alert_ms"), batch_id)
+        pending = (chains.where(F.col("_end").isNull() & (F.col("alert_ms") > F.lit(horizon)))
+                         .groupBy(key).agg(F.max("alert_ms").alias("deadline")))
+        last = rows.groupBy(key).agg(F.max_by(F.struct(value, ts, tie), F.struct(ts, tie)).alias("l"))
+        state.write(last.join(pending, key, "left").select(
+            key, F.col(f"l.{value}").alias("prev"), F.col(f"l.{ts}").alias("last_ts"),
+            F.col(f"l.{tie}").alias("last_seq"), "deadline"), batch_id)
+        markers = touched.select(key, F.lit(None).cast("long").alias(ts), F.lit(None).cast("long").alias(tie),
+                                 F.lit(None).cast("double").alias(value))
+        buffer.write(pool.where(F.col(ts) > F.lit(horizon)).unionByName(markers), batch_id)
+        highest.write(spark.createDataFrame([(int(top),)], "max_ts bigint"), batch_id)
+
+    run_foreach_batch(readings, per_batch, checkpoint)
+    return (alerts.read(spark).drop("batch_id")
+                  .withColumn("message", F.format_string(DEFAULT_MESSAGE, F.col(key))))
 
 
 # ---------------------------------------------------------------- joins

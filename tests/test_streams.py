@@ -135,7 +135,8 @@ def test_alert_stream_matches_batch_on_ordered_input(spark, scratch):
     landing = os.path.join(scratch, "landing")
     land(df, landing, 3, "ingest_seq")
     got = jobs.run_rising_alerts(read_folder_stream(spark, landing, SCHEMAS["readings"], 1),
-                                 os.path.join(scratch, "res"), os.path.join(scratch, "ck"))
+                                 os.path.join(scratch, "res"), os.path.join(scratch, "st"),
+                                 os.path.join(scratch, "ck"))
     assert rows_of(got, ["sensor_id", "alert_ms"]) == rows_of(rising_alerts(df), ["sensor_id", "alert_ms"])
 
 
@@ -165,11 +166,11 @@ def test_alert_stream_restart_keeps_state(spark, scratch):
     schema = "sensor_id string, ts_ms bigint, temperature double, arrival_ms bigint, ingest_seq bigint"
     df = spark.createDataFrame(rows, schema)
     closing = spark.createDataFrame([("z", 10 ** 6, 0.0, 0, seq + 1)], schema)
-    landing, res, ck = (os.path.join(scratch, p) for p in ("landing", "res", "ck"))
+    landing, res, st, ck = (os.path.join(scratch, p) for p in ("landing", "res", "st", "ck"))
     land(df.where("ts_ms < 5000"), landing, 2, "ingest_seq")
-    jobs.run_rising_alerts(read_folder_stream(spark, landing, SCHEMAS["readings"], 1), res, ck)
+    jobs.run_rising_alerts(read_folder_stream(spark, landing, SCHEMAS["readings"], 1), res, st, ck)
     land(df.where("ts_ms >= 5000").unionByName(closing), landing, 2, "ingest_seq")
-    got = jobs.run_rising_alerts(read_folder_stream(spark, landing, SCHEMAS["readings"], 1), res, ck)
+    got = jobs.run_rising_alerts(read_folder_stream(spark, landing, SCHEMAS["readings"], 1), res, st, ck)
     assert rows_of(got, ["sensor_id", "alert_ms"]) == rows_of(rising_alerts(df), ["sensor_id", "alert_ms"])
 
 
