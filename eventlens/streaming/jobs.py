@@ -321,6 +321,7 @@ def run_rising_alerts(readings: DataFrame, result: str, state_path: str, checkpo
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).select(key, ts, tie, value)
+        new = new.persist()
         seen = highest.read(spark).where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
         now = new.agg(F.max(ts)).first()[0]
         top = max(x for x in (seen, now, 0) if x is not None)
@@ -365,6 +366,7 @@ def run_rising_alerts(readings: DataFrame, result: str, state_path: str, checkpo
                                  F.lit(None).cast("double").alias(value))
         buffer.write(pool.where(F.col(ts) > F.lit(horizon)).unionByName(markers), batch_id)
         highest.write(spark.createDataFrame([(int(top),)], "max_ts bigint"), batch_id)
+        new.unpersist()
 
     run_foreach_batch(readings, per_batch, checkpoint)
     return (alerts.read(spark).drop("batch_id")
