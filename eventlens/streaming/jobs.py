@@ -353,6 +353,7 @@ def run_rising_alerts(readings: DataFrame, result: str, state_path: str, checkpo
             chains = _gathered_chains(events.join(large, [key, "_seg"], "left_anti"), key, ts, hold_ms) \
                 .unionByName(_doubled_chains(events.join(large, [key, "_seg"], "left_semi"), key, ts, tie,
                                              hold_ms, bucket_ms))
+        chains = materialize(chains, "alert-chains")
         fired = chains.where(F.when(F.col("_end").isNull(), F.col("alert_ms") <= F.lit(horizon))
                               .otherwise(F.col("alert_ms") <= F.col("_end")))
         alerts.write(fired.select(key, "alert_ms"), batch_id)
