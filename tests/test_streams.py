@@ -207,3 +207,14 @@ def test_interval_join_stream_restart(spark, data_root, scratch):
                                  read_folder_stream(spark, p_land, SCHEMAS["probe_values"], 1), res, ck)
     cols = ["tick_id", "probe_id", "value_sum"]
     assert rows_of(got, cols) == rows_of(counter.counter_interval_join(spark, root), cols)
+
+
+def test_word_count_upsert_restart(spark, data_root, scratch):
+    root = f"{data_root}/odd"
+    lines = read_table(spark, root, "text_lines")
+    landing, res, ck = (os.path.join(scratch, p) for p in ("landing", "res", "ck"))
+    land(lines.where("line_id <= 3000"), landing, 2, "line_id")
+    jobs.run_word_count_upsert(read_folder_stream(spark, landing, SCHEMAS["text_lines"], 1), res, ck)
+    land(lines.where("line_id > 3000"), landing, 2, "line_id")
+    got = jobs.run_word_count_upsert(read_folder_stream(spark, landing, SCHEMAS["text_lines"], 1), res, ck)
+    assert rows_of(got, ["word", "count"]) == rows_of(text.word_count_total(spark, root), ["word", "count"])
