@@ -62,14 +62,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/eventlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``SparkContext.checkpoint`` usable: set the RDD checkpoint folder
-    from ``spark.checkpoint.dir`` when the context has none yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd")
-    return spark.sparkContext.getCheckpointDir()
-
-
 def materialize(df, purpose: str):
     """Write ``df`` once as a parquet table under the work root and return a
     reader of it: the result's lineage starts at the written files, and the

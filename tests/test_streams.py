@@ -218,3 +218,20 @@ def test_word_count_upsert_restart(spark, data_root, scratch):
     land(lines.where("line_id > 3000"), landing, 2, "line_id")
     got = jobs.run_word_count_upsert(read_folder_stream(spark, landing, SCHEMAS["text_lines"], 1), res, ck)
     assert rows_of(got, ["word", "count"]) == rows_of(text.word_count_total(spark, root), ["word", "count"])
+
+
+def test_lifecycle_writer_on_a_stream(spark, data_root, scratch):
+    import json
+    from eventlens.sinks.lifecycle import JsonLinesWriter
+    from eventlens.streaming.runner import run_foreach
+    probes = read_table(spark, f"{data_root}/sf0.001", "probe_values")
+    landing = os.path.join(scratch, "landing")
+    land(probes, landing, 2, "probe_id")
+    sink = os.path.join(scratch, "sink")
+    run_foreach(read_folder_stream(spark, landing, SCHEMAS["probe_values"], 1), JsonLinesWriter(sink),
+                os.path.join(scratch, "ck"))
+    records = []
+    for name in os.listdir(sink):
+        with open(os.path.join(sink, name)) as fh:
+            records += [json.loads(x) for x in fh]
+    assert sorted(r["probe_id"] for r in records) == sorted(r.probe_id for r in probes.collect())
