@@ -15,7 +15,8 @@ Modules:
   time arithmetic).
 - ``eventlens.operators``: windows, joins, event time, ordered scans,
   stateful operators, approximate aggregates.
-- ``eventlens.streaming``: stream runners, result tables and state functions.
+- ``eventlens.streaming``: stream runners, tables versioned by micro-batch and
+  the streaming forms of the jobs.
 - ``eventlens.plans``: the end-to-end jobs, each a function of
   ``(spark, tables_dir)``.
 """

@@ -5,13 +5,16 @@ location and a checkpoint location, consumes the data available now and
 returns a reader of the result. Rerunning with the same checkpoint resumes
 from where the previous run stopped, without reprocessing or losing rows.
 
-Two result styles are used:
+Three styles are used:
 
 * jobs where every row counts however late it arrives keep no stream state:
   each micro-batch writes its partial aggregates to a ``BatchTable`` and the
   reader merges them;
-* jobs defined by event-time windows, joins or per-key state use Spark's
-  stateful operators with watermarks, so state is evicted once windows close.
+* jobs defined by event-time windows, joins or running aggregates use Spark's
+  stateful operators with watermarks, so state is evicted once windows close;
+* jobs with custom per-key state (count windows, the rising alert) keep it in
+  tables versioned by micro-batch and run the batch operators' skew-safe
+  scans on each batch, so no key is ever processed by a single task.
 """
 
 from __future__ import annotations
