@@ -235,3 +235,17 @@ def test_lifecycle_writer_on_a_stream(spark, data_root, scratch):
         with open(os.path.join(sink, name)) as fh:
             records += [json.loads(x) for x in fh]
     assert sorted(r["probe_id"] for r in records) == sorted(r.probe_id for r in probes.collect())
+
+
+def test_sensor_average_job_restart_with_late_rows(spark, data_root, scratch):
+    root = f"{data_root}/odd"
+    r = read_table(spark, root, "readings")
+    landing, res, ck = (os.path.join(scratch, p) for p in ("landing", "res", "ck"))
+    # Newer event times land first; the older half arrives after a restart.
+    median = r.approxQuantile("ts_ms", [0.5], 0.0)[0]
+    land(r.where(F.col("ts_ms") >= median), landing, 2, "ingest_seq")
+    jobs.run_sensor_average(read_folder_stream(spark, landing, SCHEMAS["readings"], 1), res, ck)
+    land(r.where((F.col("ts_ms") < median) | F.col("ts_ms").isNull()), landing, 2, "ingest_seq")
+    got = jobs.run_sensor_average(read_folder_stream(spark, landing, SCHEMAS["readings"], 1), res, ck)
+    cols = ["sensor_id", "window_end_ms", "avg_temperature"]
+    assert rows_of(got, cols) == rows_of(sensors.sensor_average(spark, root), cols)
