@@ -133,3 +133,18 @@ def count_window_global_job(spark: SparkSession, root: str, work_dir: str | None
     from eventlens.session import new_work_dir
     return deliver_windows(global_count_windows(spark, root),
                            work_dir or new_work_dir(spark, "count-window-global"))
+
+
+def probe_match_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per probe with a value and a time: how many same-parity ticks lay within
+    one minute either way, the sum of those pair sums (null when none) and the
+    earliest and latest matching tick ids. Probes that matched nothing keep a
+    row with zero matches."""
+    pairs = counter_interval_join(spark, root)
+    per_probe = pairs.groupBy("probe_id").agg(
+        F.count(F.lit(1)).alias("matches"), F.sum("value_sum").alias("pair_sum"),
+        F.min("tick_id").alias("first_tick_id"), F.max("tick_id").alias("last_tick_id"))
+    usable = probes(spark, root).where(F.col("value").isNotNull() & F.col("ts_ms").isNotNull()).select("probe_id")
+    return (usable.join(per_probe, "probe_id", "left")
+                  .select("probe_id", F.coalesce("matches", F.lit(0)).alias("matches"), "pair_sum",
+                          "first_tick_id", "last_tick_id"))

@@ -37,6 +37,7 @@ CASES = [
     (drift.running_levels, "running_levels"),
     (sensors.count_window_average, "count_window_average"),
     (event_lines.late_event_lines_per_key_hour, "late_event_lines_per_key_hour"),
+    (counter.probe_match_summary, "probe_match_summary"),
 ]
 
 STREAM_CASES = [
