@@ -16,14 +16,17 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .chunk_table import blocks
 from .tables import read
 from .text_map import map_texts
 
 CELL = 64  # bytes; a chunk is two neighbouring cells
 LAGS = range(1, 17)
 FILTERS = 16
+#: Characters whose chunks are counted at once.
+BLOCK_CHARS = 1 << 20
 #: Most labelled documents that are brought to the driver for fitting.
-FIT_DOCUMENTS = 3000
+FIT_DOCUMENTS = 2000
 
 
 def chunk_inputs(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -77,9 +80,14 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 def fit(texts: Sequence[str | None], labels: Sequence[int], steps: int = 150, rate: float = 0.02) -> ByteNetwork:
     """Train the network on whole texts with full-batch Adam; the same rows give the same network."""
     wanted = np.asarray(labels, np.float32)
-    inputs, first = chunk_inputs(texts)
-    mean, spread = inputs.mean(axis=0), inputs.std(axis=0) + 1e-3
-    inputs = (inputs - mean) / spread
+    parts = [chunk_inputs(texts[part]) for part in blocks(texts, BLOCK_CHARS)]
+    inputs = np.concatenate([x for x, _ in parts])
+    before = np.cumsum([0, *(len(x) for x, _ in parts[:-1])])
+    first = np.concatenate([f + n for (_, f), n in zip(parts, before)])
+    del parts
+    mean, spread = inputs.mean(axis=0), inputs.std(axis=0) + np.float32(1e-3)
+    inputs -= mean
+    inputs /= spread
     random = np.random.default_rng(7)
     values = [random.normal(0, 0.05, (inputs.shape[1], FILTERS)).astype(np.float32), np.zeros(FILTERS, np.float32),
               random.normal(0, 0.3, FILTERS).astype(np.float32), np.float32(np.log((wanted.sum() + 1) / (len(wanted) - wanted.sum() + 1)))]
@@ -128,7 +136,8 @@ def fit_on(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
 
 def with_quality(documents: DataFrame, keep: list, text: str, network: ByteNetwork) -> DataFrame:
     """``keep`` columns and the ``score`` of every whole text, 0 (poor) to 1 (good)."""
-    return map_texts(documents, keep, text, "score double", lambda: lambda texts: [network.score(texts)])
+    return map_texts(documents, keep, text, "score double", lambda: lambda texts: [network.score(texts)],
+                     BLOCK_CHARS)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,11 +12,12 @@ from .chunk_table import blocks
 
 
 def map_texts(rows: DataFrame, keep: Sequence[str | Column], text: str, added: str,
-              prepare: Callable[[], Callable[[list], Sequence[Sequence]]]) -> DataFrame:
+              prepare: Callable[[], Callable[[list], Sequence[Sequence]]], block_chars: int = 1 << 22) -> DataFrame:
     """``keep`` columns of every row plus the ``added`` ones (a DDL schema).
 
     ``prepare`` runs once per task and returns the function that maps a list of
-    texts, nulls included, to one list per added column.
+    texts, nulls included, to one list per added column. It gets about ``block_chars``
+    characters at a time.
     """
     source = rows.select(*keep, F.col(text).alias("__text"))
     kept = source.drop("__text")
@@ -27,7 +28,7 @@ def map_texts(rows: DataFrame, keep: Sequence[str | Column], text: str, added: s
         compute = prepare()
         for batch in batches:
             texts = batch.column(batch.num_columns - 1).to_pylist()
-            for part in blocks(texts):
+            for part in blocks(texts, block_chars):
                 own = [c.slice(part.start, part.stop - part.start) for c in batch.columns[:-1]]
                 values = [pa.array(v) for v in compute(texts[part])]
                 yield pa.RecordBatch.from_arrays([*own, *values], names=[*batch.schema.names[:-1], *names])
