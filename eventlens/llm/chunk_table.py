@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from functools import cache
 
 import numpy as np
 
@@ -99,8 +100,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+@cache
 def id_table(path: str) -> ChunkTable:
-    """Token ids as the tokenizers library gives them, without added special tokens."""
+    """Token ids as the tokenizers library gives them, without added special tokens.
+    A Python worker keeps the table for its later tasks."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
