@@ -157,7 +157,7 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     filled = described.where("size > 0")
     # Equal sets are one node, named by its least key.
     classes = filled.groupBy("high", "low").agg(F.min("key").alias("node"))
-    nodes = filled.join(classes.select("node", "high", "low"), ["high", "low"]).where("key = node").dropDuplicates(["node"])
+    nodes = filled.join(classes.select("node", "high", "low"), ["high", "low"]).where("key = node")
 
     same = Window.partitionBy("shingle")
     visits = (nodes.select("node", F.explode("prefix").alias("shingle"))
