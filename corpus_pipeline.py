@@ -15,7 +15,7 @@ from eventlens.llm.packing import pack
 from eventlens.llm.quality import fit_on, with_quality
 from eventlens.llm.secret_scan import addressed, findings_by_path, redacted, scan_unseen
 from eventlens.llm.shingle_join import similar_components
-from eventlens.llm.tables import read
+from eventlens.llm.tables import read, select_rows
 from eventlens.session import new_work_dir
 
 
@@ -26,16 +26,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80 % of their five-word shingles, keep the one of least id."""
+    """Of documents that share 80 % of their five-word shingles, keep the one of least id.
+    Rows that repeat an id are one document and stay or go together."""
     groups = similar_components(docs, width=5, percent=80)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return select_rows(docs, "doc_id", groups.where("doc_id <> component_id").select("doc_id"), kept=False).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten or more consecutive words of a benchmark item, or all of a shorter one."""
     found = contamination(docs, read(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return select_rows(docs, "doc_id", found.select("doc_id"), kept=False).select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from .byte_hash import mix
 from .components import components
 from .shingles import shingle_sets
-from .tables import read
+from .tables import read, select_rows
 
 #: Counters for how common shingles are; a fixed number, whatever the corpus.
 _SLOTS, _SLOT_ROW = 1 << 20, 1 << 10
@@ -188,7 +188,9 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
             links += _block_links(list(shingle_sets(rows["text"][a:b], width)), rows["node"][a:b], percent)
         return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    links = (near.join(documents.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text")), "node")
+    near = near.checkpoint()
+    texts = documents.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
+    links = (near.join(select_rows(texts, "node", near.select("node")), "node")
              .select("group", "node", "text").repartition("group").sortWithinPartitions("group")
              .mapInArrow(_by_group(["group", "node", "text"], multiply), "a long, b long"))
 
