@@ -19,18 +19,21 @@ def map_texts(rows: DataFrame, keep: Sequence[str | Column], text: str, added: s
     texts, nulls included, to one list per added column. It gets about ``block_chars``
     characters at a time.
     """
-    source = rows.select(*keep, F.col(text).alias("__text"))
-    kept = source.drop("__text")
+    kept = rows.select(*keep)
+    # A text that is kept anyway is sent to Python once.
+    sent = text in kept.columns
+    source = kept if sent else rows.select(*keep, F.col(text).alias("__text"))
+    at, width = kept.columns.index(text) if sent else len(kept.columns), len(kept.columns)
     names = [part.split()[0] for part in added.split(",")]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema), added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1).to_pylist()
+            texts = batch.column(at).to_pylist()
             for part in blocks(texts, block_chars):
-                own = [c.slice(part.start, part.stop - part.start) for c in batch.columns[:-1]]
+                own = [c.slice(part.start, part.stop - part.start) for c in batch.columns[:width]]
                 values = [pa.array(v) for v in compute(texts[part])]
-                yield pa.RecordBatch.from_arrays([*own, *values], names=[*batch.schema.names[:-1], *names])
+                yield pa.RecordBatch.from_arrays([*own, *values], names=[*batch.schema.names[:width], *names])
 
     return source.mapInArrow(run, schema)
