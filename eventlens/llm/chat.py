@@ -9,7 +9,6 @@ texts shows which part of its span is the text itself, which gives the loss mask
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 
@@ -23,6 +22,8 @@ Template = Callable[[Turns], str]
 FORMATTED_SCHEMA = ("conv_id long, formatted string, "
                     "spans array<struct<role:string,start:long,end:long,text_start:long,text_end:long,rewrites:boolean>>")
 
+_AT_ONCE = 256  # conversations held as Python objects
+
 _ESCAPED = re.compile(r"\\|###|</turn>|:")
 _TURN = re.compile(r"### ((?:\\.|[^\\:])*): ((?:\\.|[^\\<]|<(?!/turn>))*)</turn>\n", re.DOTALL)
 
@@ -46,18 +47,30 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(m[1]), unescape(m[2])) for m in _TURN.finditer(formatted)]
 
 
+def shared_length(a: str, b: str) -> int:
+    """How many characters two strings have in common at their beginning."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def turn_spans(turns: Turns, template: Template) -> tuple[str, list[dict]]:
     """The formatted conversation, and for each turn its span and that of its text."""
     spans, before = [], template([])
     for n, (role, text) in enumerate(turns, 1):
         output = template(turns[:n])
-        kept = before if output.startswith(before) else os.path.commonprefix((before, output))
+        kept = len(before) if output.startswith(before) else shared_length(before, output)
         # The same turn with two texts that differ at once: the frame around them is what both share.
         probes = [template([*turns[:n - 1], (role, x)]) for x in ("a", "b")]
-        start = len(os.path.commonprefix(probes))
+        start = shared_length(*probes)
         after = len(probes[0]) - start - 1
-        spans.append({"role": role, "start": len(kept), "end": len(output), "text_start": start,
-                      "text_end": max(start, len(output) - after), "rewrites": len(kept) < len(before)})
+        spans.append({"role": role, "start": kept, "end": len(output), "text_start": start,
+                      "text_end": max(start, len(output) - after), "rewrites": kept < len(before)})
         before = output
     return before, spans
 
@@ -73,7 +86,7 @@ def format_conversations(rows: DataFrame, template: Template = marked_turns) ->
     whole = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, _AT_ONCE) for b in batches for i in range(0, len(b), _AT_ONCE)):
             done = [turn_spans([(t["role"], t["text"]) for t in turns], template) for turns in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x for x, _ in done], pa.string()),
                                               pa.array([s for _, s in done], spans)], names=["conv_id", "formatted", "spans"])
@@ -87,7 +100,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """What can be read back from each formatted conversation of the default template:
     its turns, and the assistant's texts under the loss mask."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, _AT_ONCE) for b in batches for i in range(0, len(b), _AT_ONCE)):
             counts, turns, masked = [], [], []
             for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
                 read = read_turns(text)
