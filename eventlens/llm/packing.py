@@ -10,6 +10,7 @@ a place costs constant time.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator
 
@@ -29,11 +30,13 @@ PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_token
                 "sequence_id long, offset long")
 
 
-def best_cuts(places: np.ndarray, costs: np.ndarray, length: int) -> list[int]:
+def best_cuts(places: np.ndarray, costs: np.ndarray, length: int, goes_on: bool = False) -> list[int]:
     """Ends of the cheapest windows that cover 0 to ``places[-1]``.
 
     ``places`` are the ascending ends allowed, no more than ``length`` apart;
-    ``costs`` is what cutting there costs beside the padding.
+    ``costs`` is what cutting there costs beside the padding. If the stream
+    ``goes_on``, the last cut is the cheapest one within reach of the end, and the
+    rest is left for later.
     """
     spots, price = [0, *places.tolist()], [0, *costs.tolist()]
     value, back = [0] * len(spots), [0] * len(spots)  # value: cheapest total so far, plus the place
@@ -48,6 +51,10 @@ def best_cuts(places: np.ndarray, costs: np.ndarray, length: int) -> list[int]:
             queue.pop()
         queue.append(j)
     cuts, j = [], len(spots) - 1
+    if goes_on:
+        # Costs differ between places by padding alone, so compare within one window's reach.
+        reach = range(bisect_right(spots, spots[-1] - length), len(spots))
+        j = min(reach, key=lambda i: (value[i], -i))
     while j:
         cuts.append(spots[j])
         j = back[j]
@@ -93,9 +100,7 @@ def pack(documents: DataFrame, key: str, text: str, tokenizer: str, end_id: int,
 
         def packed(last: bool) -> pa.RecordBatch:
             nonlocal ids, parts, sequence
-            cuts = best_cuts(*_places(ids, np.cumsum([n for _, _, n, _ in parts]), closing), length)
-            if not last:
-                cuts.pop()  # the window at the end goes on with the documents to come
+            cuts = best_cuts(*_places(ids, np.cumsum([n for _, _, n, _ in parts]), closing), length, goes_on=not last)
             rows, data = [], ids.astype("<u4")
             at = begin = used = taken = 0  # taken: ids of parts[used] in earlier sequences
             for end in cuts:
