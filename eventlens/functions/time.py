@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
 
+#: 2^63 microseconds, the reach of a TIMESTAMP, in whole milliseconds.
+LAST_TIMESTAMP_MS = 9_223_372_036_854_775
+
 #: Rendering used by the window summaries.
 SUMMARY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
@@ -33,9 +36,17 @@ def bucket_of(ms: Column | str, size_ms: int) -> Column:
     return (floor_to(ms, size_ms) / F.lit(size_ms)).cast("long")
 
 
+def within_timestamps(ms: Column | str) -> Column:
+    """``ms``, or null where no TIMESTAMP can hold that time (about 290,000
+    years from the epoch, as when a sender gives nanoseconds)."""
+    m = _c(ms)
+    return F.when(m.between(-LAST_TIMESTAMP_MS, LAST_TIMESTAMP_MS), m)
+
+
 def event_timestamp(ms: Column | str) -> Column:
-    """The UTC instant ``ms`` milliseconds after the epoch (a TIMESTAMP)."""
-    return F.timestamp_millis(_c(ms))
+    """The UTC instant ``ms`` milliseconds after the epoch (a TIMESTAMP), null
+    beyond the range of that type."""
+    return F.timestamp_millis(within_timestamps(ms))
 
 
 def utc_day(ms: Column | str) -> Column:
@@ -47,10 +58,10 @@ def format_utc(ms: Column | str, pattern: str = SUMMARY_TIME_FORMAT) -> Column:
     """Render epoch milliseconds in UTC, whatever the session zone.
 
     Adding the milliseconds to a zone-less epoch keeps the arithmetic free of
-    any zone rule.
+    any zone rule. A time that no timestamp can hold gives null.
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.date_format(F.timestamp_add("MILLISECOND", _c(ms), epoch), pattern)
+    return F.date_format(F.timestamp_add("MILLISECOND", within_timestamps(ms), epoch), pattern)
 
 
 def to_millis(ts: Column | str) -> Column:

@@ -18,22 +18,18 @@ Set form of the same rule, which needs no per-key sequential loop:
   when the segment's closing fall comes before it.
 
 Previous values and segment boundaries come from ``ordered_scan``, so a hot
-key is split over time buckets. A segment with at most ``max_gathered`` rises
-folds its sorted rise times in one array. A larger segment is never gathered:
-each rise's successor in the chain (the first rise at or after its deadline)
-comes from a reverse ordered scan, and chain membership from pointer doubling
-(``log2`` of the chain length rounds of joins, each written as a table under
-the work root so lineage stays short).
+key is split over time buckets. Segments are then dealt over the tasks and each
+is read in order with one pending deadline in memory, whatever its length.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from eventlens.functions.time import bucket_of
 from eventlens.operators.ordered import Scan, ordered_scan
-from eventlens.session import materialize
 
 #: The alert text; ``%s`` is the key.
 DEFAULT_MESSAGE = "Temperature of sensor '%s' monotonically increased for 1 second"
@@ -66,90 +62,54 @@ def _segments(df: DataFrame, key: str, ts: str, tie: str, value: str, bucket_ms:
                              "_rise", "_fall"))
 
 
-def _gathered_chains(events: DataFrame, key: str, ts: str, hold_ms: int) -> DataFrame:
-    """Deadlines of segments small enough to fold in one array:
-    ``key, _seg, deadlines, _end``."""
-    chains = (events.groupBy(key, "_seg")
-                    .agg(F.sort_array(F.collect_list(F.when(F.col("_rise"), F.col(ts)))).alias("_rts"),
-                         F.min(F.when(F.col("_fall"), F.col(ts))).alias("_end"))
-                    .where(F.size("_rts") > 0))
-    hold = F.lit(int(hold_ms))
-    init = F.struct(F.lit(None).cast("long").alias("d"),
-                    F.array().cast("array<bigint>").alias("out"))
-
-    def arm(acc, t):
-        armed = F.struct((t + hold).alias("d"), F.concat(acc["out"], F.array(t + hold)).alias("out"))
-        return F.when(acc["d"].isNull() | (t >= acc["d"]), armed).otherwise(acc)
-
-    deadlines = F.aggregate("_rts", init, arm, lambda acc: acc["out"])
-    return chains.select(key, "_seg", F.explode(deadlines).alias("alert_ms"), "_end")
-
-
-def _doubled_chains(events: DataFrame, key: str, ts: str, tie: str, hold_ms: int,
-                    bucket_ms: int) -> DataFrame:
-    """Deadlines of large segments without gathering them:
-    ``key, _seg, alert_ms, _end``."""
-    seg = [key, "_seg"]
-    rises = events.where(F.col("_rise")).select(*seg, ts, tie)
-    node = F.struct(F.col(ts).alias("t"), F.col(tie).alias("s"))
-    # A probe at ts + hold per rise finds the first rise at or after it: in
-    # descending time order, rises precede probes of the same time, so the
-    # running minimum of rise positions before a probe is its successor.
-    rise_rows = rises.select(*seg, F.col(ts).alias("_t"), F.lit(1).alias("_kind"), F.col(tie).alias("_tie"),
-                             node.alias("_pos"), F.lit(None).cast(_node_type(events, ts, tie)).alias("_src"))
-    probe_rows = rises.select(*seg, (F.col(ts) + F.lit(int(hold_ms))).alias("_t"), F.lit(0).alias("_kind"),
-                              F.col(tie).alias("_tie"),
-                              F.lit(None).cast(_node_type(events, ts, tie)).alias("_pos"), node.alias("_src"))
-    scanned = ordered_scan(rise_rows.unionByName(probe_rows), seg,
-                           [F.col("_t").desc(), F.col("_kind").desc(), F.col("_tie").desc()],
-                           -F.floor(F.col("_t") / F.lit(bucket_ms)),
-                           [Scan("_next", "min", F.col("_pos"))], exclusive=True)
-    pointers = materialize(scanned.where(F.col("_kind") == 0)
-                                  .select(*seg, F.col("_src").alias("node"), F.col("_next").alias("nxt")),
-                           "alert-pointers")
-    members = materialize(rises.groupBy(*seg).agg(F.min(node).alias("node")), "alert-chain")
-    count = members.count()
-    while True:
-        reached = (members.join(pointers, [*seg, "node"])
-                          .where(F.col("nxt").isNotNull())
-                          .select(*seg, F.col("nxt").alias("node")))
-        grown = materialize(members.unionByName(reached).distinct(), "alert-chain")
-        grown_count = grown.count()
-        if grown_count == count:
-            break
-        members, count = grown, grown_count
-        ahead = pointers.select(*[F.col(c).alias(f"_b{c}") for c in seg],
-                                F.col("node").alias("_bnode"), F.col("nxt").alias("_bnxt"))
-        pointers = materialize(
-            pointers.join(ahead, (pointers[key] == ahead[f"_b{key}"])
-                          & (pointers["_seg"] == ahead["_b_seg"])
-                          & (pointers["nxt"] == ahead["_bnode"]), "left")
-                    .select(*[pointers[c] for c in seg], pointers["node"], ahead["_bnxt"].alias("nxt")),
-            "alert-pointers")
-    ends = events.where(F.col("_fall")).groupBy(*seg).agg(F.min(ts).alias("_end"))
-    return (members.join(ends, seg, "left")
-                   .select(*seg, (F.col("node.t") + F.lit(int(hold_ms))).alias("alert_ms"), "_end"))
-
-
-def _node_type(events: DataFrame, ts: str, tie: str) -> str:
-    types = dict(events.dtypes)
-    return f"struct<t:{types[ts]},s:{types[tie]}>"
+def armed_deadlines(events: DataFrame, key: str, ts: str, tie: str, hold_ms: int) -> DataFrame:
+    """Every deadline armed in a segment and what settled it: ``key, alert_ms, _end``.
+
+    ``_end`` is the time of the rise that armed the next deadline (this one had
+    fired by then) or of the closing fall (it fires unless the fall came first),
+    and null while nothing has settled it. Each segment is read once in order with
+    a single pending deadline in memory, however long it is.
+    """
+    def settle(batches):
+        import pyarrow as pa
+
+        segment, deadline = None, None
+        for batch in batches:
+            keys, alerts, ends = [], [], []
+
+            def settled(end):
+                if deadline is not None:
+                    keys.append(segment[0])
+                    alerts.append(deadline)
+                    ends.append(end)
+
+            for name, seg_t, seg_s, at, rise in zip(*(c.to_pylist() for c in batch.columns)):
+                if segment != (name, seg_t, seg_s):
+                    settled(None)
+                    segment, deadline = (name, seg_t, seg_s), None
+                if not rise:
+                    settled(at)
+                    deadline = None
+                elif deadline is None or at >= deadline:
+                    settled(at)
+                    deadline = at + hold_ms
+            yield pa.RecordBatch.from_arrays([pa.array(keys, kind), pa.array(alerts, pa.int64()), pa.array(ends, pa.int64())],
+                                             names=[key, "alert_ms", "_end"])
+        if deadline is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([segment[0]], kind), pa.array([deadline], pa.int64()), pa.array([None], pa.int64())],
+                                             names=[key, "alert_ms", "_end"])
+
+    kind = to_arrow_type(events.schema[key].dataType)
+    in_order = (events.select(key, F.col("_seg.t").alias("_seg_t"), F.col("_seg.s").alias("_seg_s"), ts, tie, "_rise")
+                .repartition(key, "_seg_t", "_seg_s").sortWithinPartitions(key, "_seg_t", "_seg_s", ts, tie))
+    schema = f"`{key}` {events.schema[key].dataType.simpleString()}, alert_ms long, _end long"
+    return in_order.select(key, "_seg_t", "_seg_s", ts, "_rise").mapInArrow(settle, schema)
 
 
 def rising_alerts(df: DataFrame, key: str = "sensor_id", ts: str = "ts_ms",
                   tie: str = "ingest_seq", value: str = "temperature", hold_ms: int = 1000,
-                  bucket_ms: int = 60_000, message: str = DEFAULT_MESSAGE,
-                  max_gathered: int = 10_000) -> DataFrame:
+                  bucket_ms: int = 60_000, message: str = DEFAULT_MESSAGE) -> DataFrame:
     """One row per firing: ``key, alert_ms, message``."""
-    events = materialize(_segments(df, key, ts, tie, value, bucket_ms), "alert-segments")
-    sizes = events.where(F.col("_rise")).groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.where(F.col("_n") > F.lit(max_gathered)).select(key, "_seg")
-    if large.isEmpty():
-        fired = _gathered_chains(events, key, ts, hold_ms)
-    else:
-        small = _gathered_chains(events.join(large, [key, "_seg"], "left_anti"), key, ts, hold_ms)
-        big = _doubled_chains(events.join(large, [key, "_seg"], "left_semi"), key, ts, tie,
-                              hold_ms, bucket_ms)
-        fired = small.unionByName(big)
-    fired = fired.where(F.col("_end").isNull() | (F.col("alert_ms") <= F.col("_end")))
+    armed = armed_deadlines(_segments(df, key, ts, tie, value, bucket_ms), key, ts, tie, hold_ms)
+    fired = armed.where(F.col("_end").isNull() | (F.col("alert_ms") <= F.col("_end")))
     return fired.select(key, "alert_ms").withColumn("message", F.format_string(message, F.col(key)))

@@ -44,11 +44,11 @@ def frequent_items(df: DataFrame, item: str, min_share: float,
     """Items whose count is at least ``min_share`` of all rows, with counts.
 
     Counting runs as a partial aggregation per task followed by one exchange
-    of the per-task counts; the total is a scalar subquery, so nothing is
-    gathered on one task. The counts returned are exact, which is within any
+    of the per-task counts; the total is the sum of the counts, so the input
+    is read once. The counts returned are exact, which is within any
     error bound an approximate answer allows.
     """
     counts = df.groupBy(item).agg(F.count(F.lit(1)).alias(name))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum(name)).scalar()
     return (counts.where(F.col(name) >= F.lit(min_share) * total)
                   .select(item, F.col(name).cast("double").alias(name)))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import event_timestamp, floor_to
-from eventlens.operators.ordered import Scan, ordered_scan, pick_bucket_width
+from eventlens.operators.ordered import Scan, order_buckets, ordered_scan
 
 
 def assign_event_time(df: DataFrame, ms_col: str = "ts_ms", name: str = "event_time",
@@ -27,7 +27,7 @@ def assign_event_time(df: DataFrame, ms_col: str = "ts_ms", name: str = "event_t
 
 
 def watermark_in_force(df: DataFrame, arrival_order: str, ts_col: str, delay_ms: int,
-                       name: str = "watermark_ms", bucket_width: int | None = None,
+                       name: str = "watermark_ms", bucket: Column | None = None,
                        distinct: bool = False) -> DataFrame:
     """Add the watermark in force when each row arrived.
 
@@ -36,14 +36,13 @@ def watermark_in_force(df: DataFrame, arrival_order: str, ts_col: str, delay_ms:
     there is none). Rows sharing an ``arrival_order`` value do not see each
     other, so redelivered copies get their original's watermark.
 
-    The arrival order is cut into equal slices; each slice computes its own
+    The arrival order is cut into slices of about equally many rows; each slice computes its own
     running maximum in parallel and the maxima of earlier slices are carried
     in from a one-row-per-slice summary. With ``distinct=True`` only one row
     per ``arrival_order`` value is kept (redelivered copies collapse); the
     copies share a slice, so this needs no further shuffle.
     """
-    width = bucket_width or pick_bucket_width(df, arrival_order)
-    d = df.withColumn("_wm_slice", F.floor(F.col(arrival_order) / F.lit(width)))
+    d = df.withColumn("_wm_slice", order_buckets(df, arrival_order) if bucket is None else bucket)
     scanned = ordered_scan(d, [], [arrival_order], "_wm_slice",
                            [Scan("_max_before", "max", F.col(ts_col))],
                            exclusive=True, frame="range")
@@ -59,8 +58,3 @@ def mark_late(df: DataFrame, ts_col: str, window_ms: int, watermark_col: str = "
     window_end = floor_to(ts_col, window_ms) + F.lit(window_ms)
     return (df.withColumn(end, window_end)
               .withColumn(flag, F.col(end) <= F.col(watermark_col)))
-
-
-def late_filter(watermark_col: str = "watermark_ms", end: str = "window_end_ms") -> Column:
-    """Predicate keeping rows whose window was still open on arrival."""
-    return F.col(end) > F.col(watermark_col)

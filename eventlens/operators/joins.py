@@ -3,9 +3,9 @@ bounded distance, both bounds inclusive.
 
 An equi-join on a low-cardinality key (such as value parity) would put each
 key's rows into one task and compare all pairs. The batch join therefore adds
-a time bucket of width ``upper - lower`` to the join key: each right row
-falls in exactly one bucket and each left row is expanded to the one or two
-buckets its range ``[t + lower, t + upper]`` touches, so every matching pair
+a time bucket of width ``upper - lower`` to the join key: each left row
+falls in exactly one bucket and each right row is expanded to the one or two
+buckets its range ``[t - upper, t - lower]`` touches (put the larger side left), so every matching pair
 meets in exactly one bucket and is found once. The exact bounds are then a
 residual filter. Work per bucket is proportional to the rows and pairs in
 that stretch of time.
@@ -31,6 +31,12 @@ def _bucket_width(lower_ms: int, upper_ms: int) -> int:
     return max(1, upper_ms - lower_ms)
 
 
+def _reachable_buckets(right_ms: str, lower_ms: int, upper_ms: int) -> Column:
+    """One row per bucket in which a left row could match this right row."""
+    width, t = _bucket_width(lower_ms, upper_ms), F.col(right_ms)
+    return F.explode(F.sequence(bucket_of(t - F.lit(upper_ms), width), bucket_of(t - F.lit(lower_ms), width)))
+
+
 def interval_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
                   left_ms: str, right_ms: str, lower_ms: int, upper_ms: int) -> DataFrame:
     """Inner join where keys are equal and
@@ -41,14 +47,12 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: Column, right_key
     or time match nothing. Returns all columns of both sides.
     """
     width = _bucket_width(lower_ms, upper_ms)
-    lt = F.col(left_ms)
-    lb = (left.where(lt.isNotNull())
+    lb = (left.where(F.col(left_ms).isNotNull())
               .withColumn("_jk_l", left_key)
-              .withColumn(_B, F.explode(F.sequence(bucket_of(lt + F.lit(lower_ms), width),
-                                                   bucket_of(lt + F.lit(upper_ms), width)))))
+              .withColumn(_B, bucket_of(left_ms, width)))
     rb = (right.where(F.col(right_ms).isNotNull())
                .withColumn("_jk_r", right_key)
-               .withColumn(_B + "_r", bucket_of(right_ms, width)))
+               .withColumn(_B + "_r", _reachable_buckets(right_ms, lower_ms, upper_ms)))
     cond = ((lb["_jk_l"] == rb["_jk_r"]) & (lb[_B] == rb[_B + "_r"])
             & (rb[right_ms] >= lb[left_ms] + F.lit(lower_ms))
             & (rb[right_ms] <= lb[left_ms] + F.lit(upper_ms)))
@@ -67,12 +71,9 @@ def stream_interval_join(left: DataFrame, right: DataFrame, left_key: Column, ri
     spreads each key's state over many partitions.
     """
     width = _bucket_width(lower_ms, upper_ms)
-    lt = F.col(left_ms)
-    lb = (left.withColumn("_jk_l", left_key)
-              .withColumn(_B, F.explode(F.sequence(bucket_of(lt + F.lit(lower_ms), width),
-                                                   bucket_of(lt + F.lit(upper_ms), width)))))
+    lb = left.withColumn("_jk_l", left_key).withColumn(_B, bucket_of(left_ms, width))
     rb = (right.withColumn("_jk_r", right_key)
-               .withColumn(_B + "_r", bucket_of(right_ms, width)))
+               .withColumn(_B + "_r", _reachable_buckets(right_ms, lower_ms, upper_ms)))
     lo = F.expr(f"INTERVAL {int(lower_ms)} MILLISECONDS") if lower_ms else None
     hi = F.expr(f"INTERVAL {int(upper_ms)} MILLISECONDS") if upper_ms else None
     low_bound = lb[left_ts] + lo if lo is not None else lb[left_ts]

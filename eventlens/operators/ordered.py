@@ -42,19 +42,43 @@ class Scan:
     expr: Column
 
 
-def pick_bucket_width(df: DataFrame, order_col: str, target_buckets: int | None = None,
-                      min_width: int = 1024) -> int:
-    """A bucket width for an integer order column that yields about
-    ``target_buckets`` buckets (default: four per core of the cluster).
+#: Quantile segments of an order column; each is cut into equal slices.
+SEGMENTS = 64
 
-    Runs one small aggregate (min and max of one column) on the cluster.
+
+def order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = 1_000_000) -> Column:
+    """A bucket number for an integer order column that never falls along it and
+    spreads the rows evenly.
+
+    Approximate quantiles cut the column into segments of equally many rows, so one
+    outlying value cannot gather all rows in a bucket. Larger tables get more
+    buckets: each segment is cut into slices of about ``rows_per_bucket`` rows. Runs
+    one aggregate over that column.
     """
-    spark = df.sparkSession
-    target = target_buckets or max(8, 4 * spark.sparkContext.defaultParallelism)
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        return min_width
-    return max(min_width, -(-(hi - lo + 1) // target))
+    shares = [i / SEGMENTS for i in range(1, SEGMENTS)]
+    n, low, inner, high = df.agg(F.count(order_col), F.min(order_col), F.percentile_approx(order_col, shares, 10_000),
+                                 F.max(order_col)).first()
+    if not n:
+        return F.lit(0).cast("long")
+    ends = sorted({*inner, high})
+    lows = [low, *(e + 1 for e in ends[:-1])]
+    slices = max(1, -(-n // (SEGMENTS * rows_per_bucket)))
+    widths = [max(1, -(-(e - l + 1) // slices)) for l, e in zip(lows, ends)]
+    column = F.col(order_col)
+
+    def segment(first: int, last: int) -> Column:
+        if first == last:
+            return F.lit(first)
+        middle = (first + last) // 2
+        return F.when(column <= F.lit(ends[middle]), segment(first, middle)).otherwise(segment(middle + 1, last))
+
+    own = F.when(column.isNotNull(), segment(0, len(ends) - 1))
+    if slices == 1:
+        return own.cast("long")
+    of = lambda values: F.get(F.array(*[F.lit(v).cast("long") for v in values]), own)
+    # Rows beyond the range seen (a table still growing) join the outer slices.
+    within = F.floor((column - of(lows)) / of(widths))
+    return (own * slices + F.least(F.lit(slices - 1), F.greatest(F.lit(0), within))).cast("long")
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],

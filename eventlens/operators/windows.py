@@ -49,4 +49,4 @@ def window_aggregate(df: DataFrame, keys: Sequence[str], time_ms: str,
          .withColumn(START, floor_to(time_ms, size_ms))
          .groupBy(*keys, START).agg(*aggs))
     names = [c for c in g.columns if c not in (*keys, START)]
-    return g.select(*keys, START, (F.col(START) + F.lit(size_ms)).alias(END), *names)
+    return g.select(*keys, START, F.try_add(F.col(START), F.lit(size_ms)).alias(END), *names)

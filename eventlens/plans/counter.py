@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from eventlens.functions.keys import is_even
 from eventlens.operators.joins import interval_join
 from eventlens.operators.metrics import RECORD_COUNT_METRIC, count_records
-from eventlens.operators.ordered import pick_bucket_width
+from eventlens.operators.ordered import order_buckets
 from eventlens.operators.sequential import count_windows
 from eventlens.operators.transforms import key_by_parity
-from eventlens.sinks.lifecycle import JsonLinesWriter, deliver_batch
+from eventlens.sinks.lifecycle import deliver_windows
 from eventlens.sinks.text import write_text_lines
 from eventlens.sources.collection import ordered_collection
 from eventlens.sources.sequence import counter_sequence
@@ -98,19 +98,11 @@ def global_count_windows(spark: SparkSession, root: str, size: int = 3) -> DataF
     """Every ``size`` consecutive ticks in ``tick_id`` order under one constant
     key; one row per complete group with its values and the sink value 1000."""
     t = ticks(spark, root).select("tick_id", "value")
-    width = pick_bucket_width(t, "tick_id")
-    w = count_windows(t, [], ["tick_id"], size, F.floor(F.col("tick_id") / F.lit(width)),
+    w = count_windows(t, [], ["tick_id"], size, order_buckets(t, "tick_id"),
                       "value", "tick_values")
     return w.withColumn("sink_value", F.lit(1000).cast("int"))
 
 
-def deliver_windows(windows: DataFrame, folder: str) -> DataFrame:
-    """Deliver each window to a lifecycle sink under ``folder``; return the
-    delivered records read back."""
-    deliver_batch(windows, JsonLinesWriter(folder, windows.columns))
-    return windows.sparkSession.read.schema(windows.schema).json(folder)
-
-
 def counter_interval_join_job(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """The interval join job: pairs written to a result table and read back."""
     from eventlens.session import new_work_dir

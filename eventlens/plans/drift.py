@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from eventlens.operators.ordered import pick_bucket_width
+from eventlens.operators.ordered import order_buckets
 from eventlens.operators.sequential import running_total
 from eventlens.sources.tables import read_table
 
@@ -15,7 +14,6 @@ START_LEVEL = 65.0
 def running_levels(spark: SparkSession, root: str, start: float = START_LEVEL) -> DataFrame:
     """One row per step: the sensor's level after it, in ``step_seq`` order."""
     steps = read_table(spark, root, "drift_steps")
-    width = pick_bucket_width(steps, "step_seq")
     lv = running_total(steps, ["sensor_id"], ["step_seq"], "step", start,
-                       F.floor(F.col("step_seq") / F.lit(width)))
+                       order_buckets(steps, "step_seq"))
     return lv.select("sensor_id", "step_seq", "level")

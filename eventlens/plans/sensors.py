@@ -16,12 +16,12 @@ from eventlens.functions.time import HOUR_MS, format_utc, utc_day
 from eventlens.operators.alerts import rising_alerts
 from eventlens.operators.approx import approx_distinct_per_window, approx_median_per_window
 from eventlens.operators.event_time import assign_event_time, mark_late, watermark_in_force
-from eventlens.operators.ordered import pick_bucket_width
+from eventlens.operators.ordered import order_buckets
 from eventlens.operators.sequential import count_windows
 from eventlens.operators.transforms import convert_temperature
 from eventlens.operators.windows import assign_tumbling_window, window_aggregate
 from eventlens.sinks.console import preview
-from eventlens.sinks.lifecycle import JsonLinesWriter, deliver_batch
+from eventlens.sinks.lifecycle import deliver_windows
 from eventlens.sources.tables import read_table
 
 WINDOW_MS = 5_000
@@ -150,20 +150,11 @@ def sensor_count_windows(spark: SparkSession, root: str, size: int = 3) -> DataF
     count as their own rows. One row per complete group with its
     temperatures and the value 1000 delivered to the sink."""
     r = readings(spark, root).select("sensor_id", "ingest_seq", "temperature")
-    width = pick_bucket_width(r, "ingest_seq")
     w = count_windows(r, ["sensor_id"], ["ingest_seq"], size,
-                      F.floor(F.col("ingest_seq") / F.lit(width)), "temperature", "temperatures")
+                      order_buckets(r, "ingest_seq"), "temperature", "temperatures")
     return w.withColumn("sink_value", F.lit(1000).cast("int"))
 
 
-def deliver_count_windows(windows: DataFrame, folder: str) -> DataFrame:
-    """Hand each complete group to a lifecycle sink writing under ``folder``
-    and return the delivered records, read back from the sink's files."""
-    cols = windows.columns
-    deliver_batch(windows, JsonLinesWriter(folder, cols))
-    return windows.sparkSession.read.schema(windows.schema).json(folder)
-
-
 def approx_distinct_sensors_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct sensors per UTC hour of event time."""
     r = readings(spark, root).select("sensor_id", "ts_ms")
@@ -194,7 +185,7 @@ def count_window_sink_job(spark: SparkSession, root: str, work_dir: str | None =
     sink; returns what the sink received."""
     from eventlens.session import new_work_dir
     folder = work_dir or new_work_dir(spark, "count-window-sink")
-    return deliver_count_windows(sensor_count_windows(spark, root), folder)
+    return deliver_windows(sensor_count_windows(spark, root), folder)
 
 
 def count_window_average(spark: SparkSession, root: str, size: int = 3) -> DataFrame:

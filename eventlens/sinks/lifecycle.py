@@ -6,6 +6,11 @@ that is moved to ``part-<epoch>-<partition>.jsonl`` on a clean close, so a
 retried task overwrites its own earlier attempt instead of adding to it.
 The same object serves ``writeStream.foreach`` and, through
 ``deliver_batch``, ``DataFrame.foreachPartition``.
+
+``JsonLines`` has the same life cycle but returns each record's line, and
+``deliver_epoch`` lets Spark write the lines. An epoch delivered again replaces
+its own folder whole, however its rows are partitioned then, and any file system
+that Spark can open will do.
 """
 
 from __future__ import annotations
@@ -15,7 +20,8 @@ import sys
 import uuid
 
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 # The writer travels to Python workers by value, so executors need no copy of
@@ -97,3 +103,46 @@ def deliver_batch(df: DataFrame, writer, epoch_id: int = 0) -> None:
         yield from ()
 
     df.mapInArrow(run, "delivered int").write.format("noop").mode("overwrite").save()
+
+
+class JsonLines:
+    """Turns each record into a line of JSON."""
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        return True
+
+    def process(self, row: dict) -> str:
+        return json.dumps(row, ensure_ascii=False, default=str)
+
+    def close(self, error) -> None:
+        pass
+
+
+def deliver_epoch(df: DataFrame, sink, folder: str, epoch_id: int = 0) -> None:
+    """Run ``sink`` over the rows and write the lines it returns to the epoch's own
+    folder under ``folder``, replacing an earlier delivery of the same epoch."""
+    def run(batches):
+        import pyarrow as pa
+
+        if not sink.open(TaskContext.get().partitionId(), epoch_id):
+            return
+        try:
+            for batch in batches:
+                yield pa.RecordBatch.from_arrays([pa.array([sink.process(r) for r in batch.to_pylist()], pa.string())], names=["value"])
+        except Exception as exc:
+            sink.close(exc)
+            raise
+        sink.close(None)
+
+    df.mapInArrow(run, "value string").write.mode("overwrite").text(f"{folder}/epoch-{int(epoch_id):08d}")
+
+
+def delivered(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The records of all epochs delivered to ``folder``."""
+    return spark.read.schema(schema).json(f"{folder}/epoch-*")
+
+
+def deliver_windows(windows: DataFrame, folder: str) -> DataFrame:
+    """Deliver each window to a ``JsonLines`` sink and return what it received."""
+    deliver_epoch(windows, JsonLines(), folder)
+    return delivered(windows.sparkSession, folder, windows.schema)

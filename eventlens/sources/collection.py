@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.operators.ordered import keyed_row_number, pick_bucket_width
+from eventlens.operators.ordered import keyed_row_number, order_buckets
 
 
 def from_values(spark: SparkSession, values: Iterable, value_type: T.DataType = T.LongType()) -> DataFrame:
@@ -23,7 +23,7 @@ def from_values(spark: SparkSession, values: Iterable, value_type: T.DataType =
 
 
 def ordered_collection(df: DataFrame, order: Sequence[str], value: str,
-                       bucket_width: int | None = None) -> DataFrame:
+                       bucket: Column | None = None) -> DataFrame:
     """Number ``df``'s rows along ``order`` (which must break all ties) and
     return ``(seq, value)``.
 
@@ -31,6 +31,5 @@ def ordered_collection(df: DataFrame, order: Sequence[str], value: str,
     carried count of earlier slices, never on a single task.
     """
     first = order[0]
-    width = bucket_width or pick_bucket_width(df, first)
-    numbered = keyed_row_number(df, [], order, F.floor(F.col(first) / F.lit(width)), "seq")
+    numbered = keyed_row_number(df, [], order, order_buckets(df, first) if bucket is None else bucket, "seq")
     return numbered.select(F.col("seq").cast("long"), F.col(value).alias("value"))

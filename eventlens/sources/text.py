@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlens.sources.tables import rate_limit
 
@@ -11,10 +10,9 @@ from eventlens.sources.tables import rate_limit
 def read_text(spark: SparkSession, path: str) -> DataFrame:
     """Batch read of text files, one ``value`` row per line.
 
-    Lines keep every character except the line terminator (``\\n``,
-    ``\\r\\n`` or ``\\r``).
+    Only a line feed ends a line; carriage returns stay part of it.
     """
-    return spark.read.text(path)
+    return spark.read.text(path, lineSep="\n")
 
 
 def read_text_stream(spark: SparkSession, folder: str,
@@ -26,11 +24,6 @@ def read_text_stream(spark: SparkSession, folder: str,
     which files were consumed, so a restart neither re-reads nor skips one.
     Micro-batches are bounded as for table streams.
     """
-    reader = rate_limit(spark, spark.readStream.format("text"), max_files_per_trigger,
+    reader = rate_limit(spark, spark.readStream.format("text").option("lineSep", "\n"), max_files_per_trigger,
                          max_bytes_per_trigger)
     return reader.load(folder)
-
-
-def strip_trailing_cr(df: DataFrame, column: str = "value") -> DataFrame:
-    """Remove one trailing carriage return, as line readers do."""
-    return df.withColumn(column, F.regexp_replace(F.col(column), "\\r$", ""))

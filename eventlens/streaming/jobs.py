@@ -206,7 +206,7 @@ def run_record_count(stream: DataFrame, metrics_path: str, checkpoint: str,
 # ---------------------------------------------------------------- stateful operators
 
 def run_count_windows(readings: DataFrame, sink_folder: str, state_path: str, checkpoint: str,
-                      size: int = 3, writer=None) -> DataFrame:
+                      size: int = 3) -> DataFrame:
     """Count windows of ``size`` readings per sensor over a stream.
 
     Rows are taken batch by batch, and by ``ingest_seq`` within a batch. Each
@@ -221,16 +221,14 @@ def run_count_windows(readings: DataFrame, sink_folder: str, state_path: str, ch
     same earlier state and overwrites its own output, so restarts neither lose
     nor repeat a window. Returns the delivered windows.
     """
-    from eventlens.operators.ordered import Scan, ordered_scan, pick_bucket_width
-    from eventlens.sinks.lifecycle import JsonLinesWriter, deliver_batch
+    from eventlens.operators.ordered import Scan, order_buckets, ordered_scan
+    from eventlens.sinks.lifecycle import JsonLines, deliver_epoch, delivered
     spark = readings.sparkSession
     pending_t = T.ArrayType(T.StructType([T.StructField("seq", _L), T.StructField("v", _D)]))
     state = BatchTable(state_path, _schema(("sensor_id", _S), ("rows_seen", _L), ("pending", pending_t)))
-    sink = writer or JsonLinesWriter(sink_folder)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("sensor_id", "ingest_seq", "temperature")
-        width = pick_bucket_width(rows, "ingest_seq")
         prev = (state.read(spark).where(F.col("batch_id") < batch_id)
                      .groupBy("sensor_id")
                      .agg(F.max_by(F.struct("rows_seen", "pending"), "batch_id").alias("s"))
@@ -245,7 +243,7 @@ def run_count_windows(readings: DataFrame, sink_folder: str, state_path: str, ch
         new = rows.select("sensor_id", F.lit(2).alias("phase"), F.col("ingest_seq").alias("seq"),
                           F.col("temperature").alias("v"), F.lit(1).cast("long").alias("w"),
                           F.lit(True).alias("real"),
-                          F.floor(F.col("ingest_seq") / F.lit(width)).alias("bucket"))
+                          order_buckets(rows, "ingest_seq").alias("bucket"))
         numbered = ordered_scan(carry.unionByName(pending).unionByName(new), ["sensor_id"],
                                 ["phase", "seq"], "bucket", [Scan("pos", "sum", F.col("w"))])
         real = (numbered.where("real")
@@ -257,7 +255,7 @@ def run_count_windows(readings: DataFrame, sink_folder: str, state_path: str, ch
         complete = groups.where(F.col("n") == F.lit(size)).select(
             "sensor_id", "window_index", F.transform("items", lambda x: x["v"]).alias("temperatures"),
             F.lit(1000).cast("int").alias("sink_value"))
-        deliver_batch(complete, sink, batch_id)
+        deliver_epoch(complete, JsonLines(), sink_folder, batch_id)
         new_state = groups.groupBy("sensor_id").agg(
             F.max("last_pos").alias("rows_seen"),
             F.max_by(F.when(F.col("n") < F.lit(size),
@@ -270,7 +268,7 @@ def run_count_windows(readings: DataFrame, sink_folder: str, state_path: str, ch
     run_foreach_batch(readings, per_batch, checkpoint)
     schema = _schema(("sensor_id", _S), ("window_index", _L), ("temperatures", T.ArrayType(_D)),
                      ("sink_value", T.IntegerType()))
-    return spark.read.schema(schema).json(sink_folder)
+    return delivered(spark, sink_folder, schema)
 
 
 def run_running_totals(steps: DataFrame, result: str, checkpoint: str, start: float = 65.0) -> DataFrame:
@@ -288,8 +286,7 @@ def run_running_totals(steps: DataFrame, result: str, checkpoint: str, start: fl
 
 
 def run_rising_alerts(readings: DataFrame, result: str, state_path: str, checkpoint: str,
-                      hold_ms: int = 1_000, delay_ms: int = 5_000, bucket_ms: int = 60_000,
-                      max_gathered: int = 10_000) -> DataFrame:
+                      hold_ms: int = 1_000, delay_ms: int = 5_000, bucket_ms: int = 60_000) -> DataFrame:
     """Rising-temperature alerts over a stream, with event time and a
     watermark ``delay_ms`` behind the highest time seen so far.
 
@@ -299,15 +296,13 @@ def run_rising_alerts(readings: DataFrame, result: str, state_path: str, checkpo
     deadline as a virtual rise. A deadline fires before the first later row
     at or after it, or once the watermark reaches it; the last one of a
     sensor may stay pending in state. Rows beyond the watermark wait in a
-    buffer table; rows behind a sensor's last processed position are late and
-    dropped. State, buffer and alerts are tables versioned by batch id, so a
+    buffer table; rows at or behind the watermark of the batch before are late
+    and dropped, so none can belong before a row already handled. State, buffer and alerts are tables versioned by batch id, so a
     replayed batch reads the same earlier state and overwrites its own output.
     Nothing is grouped per sensor in one task: positions and segments come
     from the skew-safe ordered scan.
     """
-    from eventlens.operators.alerts import (DEFAULT_MESSAGE, _doubled_chains, _first_segment,
-                                            _gathered_chains, _segments)
-    from eventlens.session import materialize
+    from eventlens.operators.alerts import DEFAULT_MESSAGE, _first_segment, _segments, armed_deadlines
     spark = readings.sparkSession
     key, ts, tie, value = "sensor_id", "ts_ms", "ingest_seq", "temperature"
     alerts = BatchTable(result, _schema((key, _S), ("alert_ms", _L)))
@@ -324,8 +319,10 @@ def run_rising_alerts(readings: DataFrame, result: str, state_path: str, checkpo
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).select(key, ts, tie, value)
-        new = new.persist()
         seen = highest.read(spark).where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+        if seen is not None:
+            new = new.where(F.col(ts) > F.lit(max(seen, 0) - delay_ms))
+        new = new.persist()
         now = new.agg(F.max(ts)).first()[0]
         top = max(x for x in (seen, now, 0) if x is not None)
         horizon = max(top, 0) - delay_ms
@@ -335,10 +332,7 @@ def run_rising_alerts(readings: DataFrame, result: str, state_path: str, checkpo
         due = prior.where(F.col("deadline") <= F.lit(horizon)).select(key)
         active = touched.union(due).distinct()
         before = prior.join(active, key, "left_semi")
-        pool = (new.unionByName(waiting).join(before.select(key, "last_ts", "last_seq"), key, "left")
-                   .where(F.col("last_ts").isNull()
-                          | (F.struct(ts, tie) > F.struct(F.col("last_ts"), F.col("last_seq"))))
-                   .select(key, ts, tie, value))
+        pool = new.unionByName(waiting)
         ready = pool.where(F.col(ts) <= F.lit(horizon))
         pseudo = before.select(key, F.col("last_ts").alias(ts), F.col("last_seq").alias(tie),
                                F.col("prev").alias(value))
@@ -347,16 +341,7 @@ def run_rising_alerts(readings: DataFrame, result: str, state_path: str, checkpo
         virtual = before.where(F.col("deadline").isNotNull()).select(
             key, _first_segment().alias("_seg"), (F.col("deadline") - F.lit(hold_ms)).alias(ts),
             big.alias(tie), F.lit(True).alias("_rise"), F.lit(False).alias("_fall"))
-        events = materialize(events.unionByName(virtual), "alert-events")
-        sizes = events.where(F.col("_rise")).groupBy(key, "_seg").agg(F.count(F.lit(1)).alias("_n"))
-        large = sizes.where(F.col("_n") > F.lit(max_gathered)).select(key, "_seg")
-        if large.isEmpty():
-            chains = _gathered_chains(events, key, ts, hold_ms)
-        else:
-            chains = _gathered_chains(events.join(large, [key, "_seg"], "left_anti"), key, ts, hold_ms) \
-                .unionByName(_doubled_chains(events.join(large, [key, "_seg"], "left_semi"), key, ts, tie,
-                                             hold_ms, bucket_ms))
-        chains = materialize(chains, "alert-chains")
+        chains = armed_deadlines(events.unionByName(virtual), key, ts, tie, hold_ms).persist()
         fired = chains.where(F.when(F.col("_end").isNull(), F.col("alert_ms") <= F.lit(horizon))
                               .otherwise(F.col("alert_ms") <= F.col("_end")))
         alerts.write(fired.select(key, "alert_ms"), batch_id)
@@ -370,6 +355,7 @@ def run_rising_alerts(readings: DataFrame, result: str, state_path: str, checkpo
                                  F.lit(None).cast("double").alias(value))
         buffer.write(pool.where(F.col(ts) > F.lit(horizon)).unionByName(markers), batch_id)
         highest.write(spark.createDataFrame([(int(top),)], "max_ts bigint"), batch_id)
+        chains.unpersist()
         new.unpersist()
 
     run_foreach_batch(readings, per_batch, checkpoint)
@@ -431,7 +417,7 @@ def run_line_ingest(lines: DataFrame, result: str, checkpoint: str) -> DataFrame
     """Land a stream of text lines in a parquet result, one trailing carriage
     return removed per line; the file sink's log makes each line appear
     exactly once across restarts."""
-    cleaned = lines.select(F.regexp_replace("value", "\\r$", "").alias("value"))
+    cleaned = lines.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
     run_to_files(cleaned, result, checkpoint)
     return lines.sparkSession.read.schema("value string").parquet(result)
 

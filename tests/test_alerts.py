@@ -77,13 +77,12 @@ def test_alerts_on_readings_match_model(spark, data_root):
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 8000),
-                          st.one_of(st.none(), st.integers(0, 6))), min_size=1, max_size=60),
-       st.integers(0, 3))
-def test_large_segments_take_the_exact_distributed_path(spark, raw, limit):
+                          st.one_of(st.none(), st.integers(0, 6))), min_size=1, max_size=60))
+def test_segments_of_any_length_match_sequential_model(spark, raw):
     rows = [(k, t, i, None if v is None else float(v)) for i, (k, t, v) in enumerate(raw)]
-    assert _alerts(spark, rows, bucket_ms=900, max_gathered=limit) == sequential_alerts(rows)
+    assert _alerts(spark, rows, bucket_ms=900) == sequential_alerts(rows)
 
 
-def test_long_rising_run_without_gathering(spark):
+def test_long_rising_run(spark):
     rows = [("s", i * 150, i, float(i)) for i in range(400)] + [("s", 400 * 150, 400, -1.0)]
-    assert _alerts(spark, rows, max_gathered=5) == sequential_alerts(rows)
+    assert _alerts(spark, rows) == sequential_alerts(rows)

@@ -6,7 +6,7 @@ from eventlens.operators.event_time import assign_event_time, mark_late, waterma
 def test_watermark_and_late_rows_fixture(spark):
     df = spark.createDataFrame([(1, 1000), (2, 12000), (3, 12001), (4, 2000), (5, 6000)],
                                "seq bigint, ts_ms bigint")
-    marked = mark_late(watermark_in_force(df, "seq", "ts_ms", 5000, bucket_width=2), "ts_ms", 5000)
+    marked = mark_late(watermark_in_force(df, "seq", "ts_ms", 5000, bucket=F.floor(F.col("seq") / 2)), "ts_ms", 5000)
     got = sorted((r.seq, r.watermark_ms, r.window_end_ms, r.dropped) for r in marked.collect())
     assert got == [(1, -5000, 5000, False), (2, -4000, 15000, False), (3, 7000, 15000, False),
                    (4, 7001, 5000, True), (5, 7001, 10000, False)]

@@ -3,7 +3,7 @@ import pytest
 from eventlens.functions.keys import is_even
 from eventlens.functions.lines import parse_line
 from eventlens.functions.temperature import job_conversion, to_celsius
-from eventlens.functions.time import floor_to, format_utc, utc_day
+from eventlens.functions.time import event_timestamp, floor_to, format_utc, utc_day
 from eventlens.functions.tokens import tokens
 
 
@@ -71,3 +71,10 @@ def test_time_helpers_ignore_session_zone(spark):
 def test_parity(spark):
     df = spark.createDataFrame([(-4,), (-3,), (0,), (2**31 + 1,), (2**40,)], "v bigint")
     assert [r.e for r in df.select(is_even("v").alias("e")).collect()] == [True, False, True, False, True]
+
+
+def test_times_beyond_timestamps(spark):
+    nanoseconds = 1777852800000000000
+    row = spark.createDataFrame([(0, nanoseconds)], "ms bigint, ns bigint").select(
+        format_utc("ms"), format_utc("ns"), event_timestamp("ns")).first()
+    assert tuple(row) == ("1970-01-01 00:00:00.000", None, None)

@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.ordered import Scan, keyed_row_number, ordered_scan
+from eventlens.operators.ordered import Scan, keyed_row_number, order_buckets, ordered_scan
 
 
 def _model(rows):
@@ -67,3 +67,13 @@ def test_global_range_scan_excludes_ties(spark):
                        [Scan("m", "max", F.col("ts"))], exclusive=True, frame="range")
     assert sorted((r.seq, r.m) for r in got.collect()) == [
         (1, None), (2, 10), (2, 10), (3, 30), (4, 30), (5, 30)]
+
+
+def test_one_outlier_does_not_fill_a_bucket(spark):
+    values = spark.range(20_000).union(spark.range(10 ** 15, 10 ** 15 + 1))
+    for rows_per_bucket in (1_000_000, 100):
+        sizes = values.groupBy(order_buckets(values, "id", rows_per_bucket).alias("b")).agg(F.count("*").alias("n"), F.min("id").alias("low"))
+        got = sizes.orderBy("b").collect()
+        assert len(got) >= 60 and max(r.n for r in got) < 1000
+        assert [r.low for r in got] == sorted(r.low for r in got)
+    assert values.limit(0).select(order_buckets(values.limit(0), "id")).count() == 0

@@ -2,22 +2,24 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from eventlens.operators.metrics import count_records
 from eventlens.sinks.console import preview
-from eventlens.sinks.lifecycle import JsonLinesWriter, deliver_batch
+from eventlens.sinks.lifecycle import JsonLines, JsonLinesWriter, deliver_batch, deliver_epoch, delivered
 from eventlens.sinks.text import write_text_lines
 from eventlens.sources.collection import from_values, ordered_collection
 from eventlens.sources.sequence import counter_sequence
 from eventlens.sources.side_input import with_side_lines
-from eventlens.sources.text import read_text
+from eventlens.sources.text import read_text, read_text_stream
+from eventlens.streaming.jobs import run_line_ingest
 
 
 def test_collection_keeps_order(spark):
     assert [(r.seq, r.value) for r in from_values(spark, [1, 2, 3, 4, 5]).orderBy("seq").collect()] == [
         (1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
     df = spark.createDataFrame([(30, 7), (10, None), (20, 7), (40, -1)], "id bigint, value bigint")
-    got = ordered_collection(df, ["id"], "value", bucket_width=15).orderBy("seq").collect()
+    got = ordered_collection(df, ["id"], "value", bucket=F.floor(F.col("id") / 15)).orderBy("seq").collect()
     assert [(r.seq, r.value) for r in got] == [(1, None), (2, 7), (3, 7), (4, -1)]
 
 
@@ -72,6 +74,25 @@ def test_lifecycle_writer_is_idempotent(spark, scratch):
     assert {r["sink_value"] for r in records} == {1000}
 
 
+def test_an_epoch_delivered_again_replaces_itself(spark, scratch):
+    df = spark.createDataFrame([(i, [1.5, None]) for i in range(12)], "window_index bigint, temperatures array<double>")
+    deliver_epoch(df.repartition(6), JsonLines(), scratch, 4)
+    deliver_epoch(df.repartition(3), JsonLines(), scratch, 4)
+    deliver_epoch(df.limit(0), JsonLines(), scratch, 5)
+    got = delivered(spark, scratch, df.schema).collect()
+    assert sorted(map(tuple, got)) == [(i, [1.5, None]) for i in range(12)]
+
+
+def test_only_line_feeds_end_lines(spark, scratch):
+    folder = os.path.join(scratch, "lines")
+    os.mkdir(folder)
+    with open(os.path.join(folder, "a.txt"), "wb") as out:
+        out.write(b"b\rc\na\r\r\nlast\r\n")
+    assert sorted(r.value for r in read_text(spark, folder).collect()) == ["a\r\r", "b\rc", "last\r"]
+    got = run_line_ingest(read_text_stream(spark, folder), os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    assert sorted(r.value for r in got.collect()) == ["a\r", "b\rc", "last"]
+
+
 def test_preview_order(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 1)] + [("z", 9)] * 30, "k string, t bigint")
     head = preview(df, ["t", "k"], n=3, show=False).collect()

@@ -249,3 +249,32 @@ def test_sensor_average_job_restart_with_late_rows(spark, data_root, scratch):
     got = jobs.run_sensor_average(read_folder_stream(spark, landing, SCHEMAS["readings"], 1), res, ck)
     cols = ["sensor_id", "window_end_ms", "avg_temperature"]
     assert rows_of(got, cols) == rows_of(sensors.sensor_average(spark, root), cols)
+
+
+def _stream_of(spark, folder, name, batches):
+    """A stream of ``name`` that takes one of ``batches`` at a time, in order."""
+    for n, rows in enumerate(batches):
+        part = os.path.join(folder, f"{n}-tmp")
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(part)
+        os.makedirs(os.path.join(folder, "landing"), exist_ok=True)
+        file = next(x for x in os.listdir(part) if x.endswith(".parquet"))
+        target = os.path.join(folder, "landing", f"{n}.parquet")
+        os.rename(os.path.join(part, file), target)
+        os.utime(target, (1_000_000 + n, 1_000_000 + n))
+    return read_folder_stream(spark, os.path.join(folder, "landing"), SCHEMAS[name], 1)
+
+
+def test_a_nanosecond_time_does_not_stop_the_max_stream(spark, scratch):
+    lines = [[(1, "a,1000", 1), (2, "a,1777852800000000000", 2), (3, "a,2000", 3)], [(4, "b,60000", 4)], [(5, "b,61000", 5)]]
+    got = jobs.run_event_line_max_watermarked(_stream_of(spark, scratch, "event_lines", lines),
+                                              os.path.join(scratch, "out"), os.path.join(scratch, "ck"))
+    assert ("a", 0, 2000) in {(r.key, r.window_start_ms, r.max_ts_ms) for r in got.collect()}
+
+
+def test_readings_behind_the_watermark_raise_no_alert(spark, scratch):
+    reading = lambda ts, value, seq: ("s", ts, value, seq, seq)
+    batches = [[reading(0, 1.0, 1), reading(100, 2.0, 2), reading(20_000, 1.0, 3)],
+               [reading(500, 1.5, 4), reading(600, 3.0, 5)], [reading(60_000, 0.5, 6)]]
+    got = jobs.run_rising_alerts(_stream_of(spark, scratch, "readings", batches), os.path.join(scratch, "out"),
+                                 os.path.join(scratch, "state"), os.path.join(scratch, "ck"))
+    assert [r.alert_ms for r in got.collect()] == [1100]
