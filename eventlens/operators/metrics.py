@@ -20,8 +20,3 @@ def count_records(df: DataFrame, name: str = RECORD_COUNT_METRIC) -> tuple[DataF
     action on it, ``observation.get[name]`` is its row count."""
     obs = Observation(name)
     return df.observe(obs, F.count(F.lit(1)).alias(name)), obs
-
-
-def count_records_stream(df: DataFrame, name: str = RECORD_COUNT_METRIC) -> DataFrame:
-    """Streaming form: the metric ``name`` appears in each progress report."""
-    return df.observe(name, F.count(F.lit(1)).alias(name))

@@ -8,7 +8,7 @@ disorder, the job's temperature conversion and a 1 s alert hold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.temperature import CONVERSIONS, job_conversion
@@ -16,12 +16,13 @@ from eventlens.functions.time import HOUR_MS, format_utc, utc_day
 from eventlens.operators.alerts import rising_alerts
 from eventlens.operators.approx import approx_distinct_per_window, approx_median_per_window
 from eventlens.operators.event_time import assign_event_time, mark_late, watermark_in_force
-from eventlens.operators.ordered import order_buckets
+from eventlens.operators.ordered import Scan, order_buckets, ordered_scan
 from eventlens.operators.sequential import count_windows
 from eventlens.operators.transforms import convert_temperature
 from eventlens.operators.windows import assign_tumbling_window, window_aggregate
 from eventlens.sinks.console import preview
-from eventlens.sinks.lifecycle import deliver_windows
+from eventlens.session import new_work_dir
+from eventlens.sinks.tables import write_and_read
 from eventlens.sources.tables import read_table
 
 WINDOW_MS = 5_000
@@ -171,21 +172,39 @@ def approx_window_median_temperature(spark: SparkSession, root: str) -> DataFram
 
 
 
-def sensor_rising_alert_job(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """The rising-temperature alert job: alerts written to a result table in
-    the session's work folder and read back."""
-    from eventlens.session import new_work_dir
-    from eventlens.sinks.tables import write_and_read
-    path = work_dir or new_work_dir(spark, "rising-alerts")
-    return write_and_read(sensor_alerts(spark, root), path)
-
-
-def count_window_sink_job(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Count windows of three readings per sensor delivered to a lifecycle
-    sink; returns what the sink received."""
-    from eventlens.session import new_work_dir
-    folder = work_dir or new_work_dir(spark, "count-window-sink")
-    return deliver_windows(sensor_count_windows(spark, root), folder)
+def sensor_sessions(spark: SparkSession, root: str, pause_ms: int = 60_000) -> DataFrame:
+    """Each sensor's readings in sessions without a pause above ``pause_ms``, with the
+    silence until the sensor's next session (null for its last)."""
+    r = readings(spark, root).where("ts_ms IS NOT NULL").select("sensor_id", "ts_ms", "ingest_seq")
+    r = r.withColumn("_bucket", order_buckets(r, "ts_ms"))
+    order = ["ts_ms", "ingest_seq"]
+    before = ordered_scan(r, ["sensor_id"], order, "_bucket", [Scan("_before", "last", F.col("ts_ms"))], exclusive=True)
+    starts = F.when(F.col("_before").isNull() | (F.col("ts_ms") - F.col("_before") > pause_ms), F.col("ts_ms"))
+    placed = ordered_scan(before, ["sensor_id"], order, "_bucket", [Scan("session_start_ms", "max", starts)])
+    sessions = placed.groupBy("sensor_id", "session_start_ms").agg(
+        F.max("ts_ms").alias("session_end_ms"), F.count(F.lit(1)).alias("readings"))
+    following = F.lead("session_start_ms").over(Window.partitionBy("sensor_id").orderBy("session_start_ms"))
+    return sessions.withColumn("silence_ms", following - F.col("session_end_ms"))
+
+
+def clean_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed reading once, with its number of copies, the sensor's name without
+    outer spaces and in lower case, and what is missing from it."""
+    name = F.translate(F.trim("sensor_id"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    once = readings(spark, root).groupBy("ingest_seq").agg(
+        F.max(name).alias("sensor_id"), F.max("ts_ms").alias("ts_ms"), F.max("temperature").alias("temperature"),
+        F.max("arrival_ms").alias("arrival_ms"), F.count(F.lit(1)).alias("copies"))
+    problem = F.when(F.col("ts_ms").isNull(), "missing_time").when(F.col("temperature").isNull(), "missing_temperature")
+    return once.withColumn("problem", problem)
+
+
+def clean_readings_job(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Write the clean readings to one table and those with a problem to another;
+    a repeated run replaces both. Returns all of them, read back."""
+    base = work_dir or new_work_dir(spark, "clean-readings")
+    rows = clean_readings(spark, root)
+    good = write_and_read(rows.where("problem IS NULL"), f"{base}/clean")
+    return good.unionByName(write_and_read(rows.where("problem IS NOT NULL"), f"{base}/quarantine"))
 
 
 def count_window_average(spark: SparkSession, root: str, size: int = 3) -> DataFrame:

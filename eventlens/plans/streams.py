@@ -66,6 +66,22 @@ def event_line_summary_job(spark: SparkSession, root: str, work_dir: str | None
                          format_utc("window_end_ms").alias("window_end"))
 
 
+def sensor_rising_alert_job(spark: SparkSession, root: str, work_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rising-temperature alerts of all readings landed so far; a late reading
+    withdraws the alerts it disproves."""
+    stream = read_table_stream(spark, root, "readings", max_files_per_trigger)
+    return jobs.run_revised_alerts(stream, work_dir or new_work_dir(spark, "rising-alerts"))
+
+
+def count_window_sink_job(spark: SparkSession, root: str, work_dir: str | None = None,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Count windows of three readings of all rows landed so far, delivered to a
+    lifecycle sink; a late copy has the groups it changes delivered again."""
+    stream = read_table_stream(spark, root, "readings", max_files_per_trigger)
+    return jobs.run_revised_count_windows(stream, work_dir or new_work_dir(spark, "count-window-sink"))
+
+
 def event_line_max_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Largest time per key and 3 s event-time window with a 10 s watermark."""
     result, ck = _dirs(spark, "event-line-max-stream", work_dir)

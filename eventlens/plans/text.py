@@ -3,9 +3,10 @@ window), frequent words, and text files written and read back."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import HOUR_MS, floor_to
 from eventlens.operators.approx import frequent_items
 from eventlens.operators.transforms import tokenize_lines, word_counts
 from eventlens.operators.windows import window_aggregate
@@ -47,3 +48,19 @@ def frequent_words(spark: SparkSession, root: str, min_share: float = 0.00075) -
     words = tokenize_lines(text_lines(spark, root).select("line"), keep=(), position=None)
     return frequent_items(words, "word", min_share)
 
+
+
+def trending_words(spark: SparkSession, root: str, most: int = 10) -> DataFrame:
+    """Per hour of arrival, the ``most`` words whose count grew most over the hour
+    before; ties go to the word that sorts first."""
+    words = tokenize_lines(text_lines(spark, root).select("line", "arrival_ms"), keep=("arrival_ms",), position=None)
+    counts = words.groupBy(floor_to("arrival_ms", HOUR_MS).alias("hour_start_ms"), "word").agg(F.count(F.lit(1)).alias("count"))
+    # Each count stands in its own hour and, as the previous one, in the next.
+    both = F.explode(F.array(
+        F.struct(F.col("hour_start_ms").alias("hour"), F.col("count").alias("now"), F.lit(0).cast("long").alias("before")),
+        F.struct((F.col("hour_start_ms") + HOUR_MS).alias("hour"), F.lit(0).cast("long").alias("now"), F.col("count").alias("before"))))
+    grown = (counts.select("word", both.alias("c")).groupBy(F.col("c.hour").alias("hour_start_ms"), "word")
+             .agg(F.sum("c.now").alias("count"), F.sum("c.before").alias("previous_count")).where("count > previous_count"))
+    rank = F.row_number().over(Window.partitionBy("hour_start_ms").orderBy(F.desc(F.col("count") - F.col("previous_count")), "word"))
+    return (grown.withColumn("rank", rank).where(F.col("rank") <= most)
+            .select("hour_start_ms", "rank", "word", "count", "previous_count"))

@@ -60,12 +60,3 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the work root for one run's output."""
     return f"{work_root(spark)}/eventlens/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def materialize(df, purpose: str):
-    """Write ``df`` once as a parquet table under the work root and return a
-    reader of it: the result's lineage starts at the written files, and the
-    plan that produced them runs exactly once."""
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)

@@ -31,6 +31,7 @@ from eventlens.operators.transforms import (good_events, parse_event_lines, quar
                                             tokenize_lines)
 from eventlens.operators.windows import window_aggregate
 from eventlens.functions.keys import is_even
+from eventlens.streaming.recompute import run_recomputed
 from eventlens.streaming.result_tables import BatchTable
 from eventlens.streaming.runner import run_foreach_batch, run_to_files
 
@@ -363,6 +364,37 @@ def run_rising_alerts(readings: DataFrame, result: str, state_path: str, checkpo
                   .withColumn("message", F.format_string(DEFAULT_MESSAGE, F.col(key))))
 
 
+def run_revised_alerts(readings: DataFrame, base: str) -> DataFrame:
+    """Rising-temperature alerts that always follow from all readings landed so far:
+    ``sensor_id, alert_ms, message``. Everything lies under ``base``."""
+    from eventlens.operators.alerts import rising_alerts
+    alerts = BatchTable(f"{base}/result", _schema(("sensor_id", _S), ("alert_ms", _L), ("message", _S)))
+    rows = readings.select("sensor_id", "ts_ms", "ingest_seq", "temperature")
+    newest = run_recomputed(rows, "sensor_id", lambda known, batch_id: alerts.write(rising_alerts(known), batch_id), base)
+    return alerts.read(readings.sparkSession).join(newest, ["sensor_id", "batch_id"], "left_semi").drop("batch_id")
+
+
+def run_revised_count_windows(readings: DataFrame, base: str, size: int = 3) -> DataFrame:
+    """Count windows of all readings landed so far, by ``ingest_seq``. The windows of
+    every sensor in a batch are delivered under the batch's id and stand in for
+    the sensor's earlier ones."""
+    from eventlens.operators.ordered import order_buckets
+    from eventlens.operators.sequential import count_windows
+    from eventlens.sinks.lifecycle import JsonLines, deliver_epoch, delivered
+
+    def deliver(known: DataFrame, batch_id: int) -> None:
+        windows = count_windows(known, ["sensor_id"], ["ingest_seq"], size, order_buckets(known, "ingest_seq"),
+                                "temperature", "temperatures")
+        deliver_epoch(windows.withColumns({"sink_value": F.lit(1000), "batch_id": F.lit(batch_id)}), JsonLines(),
+                      f"{base}/sink", batch_id)
+
+    newest = run_recomputed(readings.select("sensor_id", "ingest_seq", "temperature"), "sensor_id", deliver, base)
+    schema = _schema(("sensor_id", _S), ("window_index", _L), ("temperatures", T.ArrayType(_D)),
+                     ("sink_value", T.IntegerType()), ("batch_id", _L))
+    received = delivered(readings.sparkSession, f"{base}/sink", schema)
+    return received.join(newest, ["sensor_id", "batch_id"], "left_semi").drop("batch_id")
+
+
 # ---------------------------------------------------------------- joins
 
 def _tick_probe_stream_pairs(ticks: DataFrame, probes: DataFrame, delay: str,

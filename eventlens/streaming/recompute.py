@@ -1,0 +1,39 @@
+"""Results per key that rows landing later may change.
+
+Some results follow from all rows of a key in order, so a row that lands late or
+twice can disprove what was written before. Each micro-batch stores its rows and
+computes the keys it touches anew from all their rows so far; readers take a key's
+newest version. After every batch the result is that of one run over everything
+landed. A replayed batch replaces its own rows and versions, so a job restarted
+from its checkpoint neither loses nor repeats a result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from eventlens.streaming.result_tables import BATCH_COL, BatchTable
+from eventlens.streaming.runner import run_foreach_batch
+
+
+def run_recomputed(rows: DataFrame, key: str, deliver: Callable[[DataFrame, int], None], base: str) -> DataFrame:
+    """Run the stream ``rows`` and call ``deliver`` with all rows so far of the keys in
+    each micro-batch, and the batch's id. Returns the newest version of every key,
+    ``key, batch_id``; state and checkpoint lie under ``base``."""
+    spark = rows.sparkSession
+    landed = BatchTable(f"{base}/landed", rows.schema)
+    touched = BatchTable(f"{base}/touched", T.StructType([rows.schema[key]]))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        landed.write(batch, batch_id)
+        known = landed.read(spark).where(F.col(BATCH_COL) <= batch_id)
+        touched.write(known.where(F.col(BATCH_COL) == batch_id).select(key).distinct(), batch_id)
+        own = touched.read(spark).where(F.col(BATCH_COL) == batch_id).select(key)
+        deliver(known.drop(BATCH_COL).join(own, key, "left_semi"), batch_id)
+
+    run_foreach_batch(rows, per_batch, f"{base}/checkpoint")
+    return touched.read(spark).groupBy(key).agg(F.max(BATCH_COL).alias(BATCH_COL))

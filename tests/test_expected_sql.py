@@ -38,6 +38,9 @@ CASES = [
     (sensors.count_window_average, "count_window_average"),
     (event_lines.late_event_lines_per_key_hour, "late_event_lines_per_key_hour"),
     (counter.probe_match_summary, "probe_match_summary"),
+    (sensors.sensor_sessions, "sensor_sessions"),
+    (sensors.clean_readings_job, "clean_readings"),
+    (text.trending_words, "trending_words"),
 ]
 
 STREAM_CASES = [
@@ -47,6 +50,7 @@ STREAM_CASES = [
     (streams.text_word_count_job, "word_count_per_arrival_window"),
     (streams.word_count_stream, "word_count_total"),
     (streams.count_records_stream, "record_count"),
+    (streams.count_window_sink_job, "sensor_count_windows"),
     (streams.count_window_stream, "stream_count_windows"),
     (streams.running_total_stream, "final_levels"),
     (streams.interval_join_stream, "tick_probe_pairs"),

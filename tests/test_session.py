@@ -1,17 +1,7 @@
-from pyspark.sql import functions as F
-
-from eventlens.session import materialize, new_work_dir, work_root
+from eventlens.session import new_work_dir, work_root
 
 
 def test_work_dirs_are_fresh_and_under_the_root(spark):
     root = work_root(spark)
     a, b = new_work_dir(spark, "probe"), new_work_dir(spark, "probe")
     assert a != b and a.startswith(root) and b.startswith(root)
-
-
-def test_materialize_runs_the_plan_once_and_keeps_rows(spark):
-    df = spark.range(100).withColumn("sq", F.col("id") * F.col("id"))
-    out = materialize(df, "probe-table")
-    assert sorted((r.id, r.sq) for r in out.collect()) == [(i, i * i) for i in range(100)]
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "Range" not in plan and "FileScan" in plan.replace("Scan parquet", "FileScan")

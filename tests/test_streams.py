@@ -278,3 +278,15 @@ def test_readings_behind_the_watermark_raise_no_alert(spark, scratch):
     got = jobs.run_rising_alerts(_stream_of(spark, scratch, "readings", batches), os.path.join(scratch, "out"),
                                  os.path.join(scratch, "state"), os.path.join(scratch, "ck"))
     assert [r.alert_ms for r in got.collect()] == [1100]
+
+
+def test_late_rows_revise_alerts_and_count_windows(spark, scratch):
+    reading = lambda ts, value, seq: ("s", ts, value, seq, seq)
+    batches = [[reading(0, 1.0, 1), reading(100, 2.0, 3), reading(3000, 3.0, 4)], [reading(500, 1.5, 2), ("t", 0, 1.0, 9, 9)]]
+    stream = _stream_of(spark, scratch, "readings", batches)
+    everything = spark.createDataFrame(batches[0] + batches[1], SCHEMAS["readings"])
+    for _ in range(2):  # a restart finds nothing new and changes nothing
+        alerts = jobs.run_revised_alerts(stream, os.path.join(scratch, "alerts"))
+        assert rows_of(alerts, ["sensor_id", "alert_ms"]) == rows_of(rising_alerts(everything), ["sensor_id", "alert_ms"])
+        windows = jobs.run_revised_count_windows(stream, os.path.join(scratch, "windows"))
+        assert rows_of(windows, ["sensor_id", "window_index", "temperatures"]) == [("s", 0, (1.0, 1.5, 2.0))]
