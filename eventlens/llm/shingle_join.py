@@ -159,10 +159,15 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     classes = filled.groupBy("high", "low").agg(F.min("key").alias("node"))
     nodes = filled.join(classes.select("node", "high", "low"), ["high", "low"]).where("key = node")
 
-    same = Window.partitionBy("shingle")
-    visits = (nodes.select("node", F.explode("prefix").alias("shingle"))
-              .select("node", F.min("node").over(same).alias("pivot"), F.max("node").over(same).alias("other"))
-              .where("pivot <> other").select("pivot", "node").distinct())
+    # Of the documents with a shingle, those next in size are the likeliest partners: if
+    # they are out of bounds, all are, and the visit is dropped before anything is sent.
+    by_size = Window.partitionBy("shingle").orderBy("size")
+    pivot = F.min("node").over(by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    smaller, larger = F.lag("size").over(by_size), F.lead("size").over(by_size)
+    visits = (nodes.select("node", "size", F.explode("prefix").alias("shingle"))
+              .select("node", "size", pivot.alias("pivot"), smaller.alias("smaller"), larger.alias("larger"))
+              .where(f"100 * smaller >= {percent} * size OR 100 * size >= {percent} * larger")
+              .select("pivot", "node").distinct())
     # A group of m documents is dealt into g blocks, and each pair of blocks meets once.
     blocks = visits.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("g"))
     own = F.pmod(F.xxhash64("node"), F.col("g")).cast("int")
