@@ -44,7 +44,7 @@ def window_hits(documents: DataFrame, key: str, text: str, windows: DataFrame) -
     probed = documents.select(key, words_of(F.col(text)).alias("words")).select(
         key, "words", F.posexplode("words").alias("place", "word"))
     start = F.col("place") - F.col("at")
-    # try_element_at-like guard: slice() needs a start of 1 or more.
+    # slice() refuses starts below 1, even where the first condition fails.
     same = (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window"))
     return (probed.join(F.broadcast(windows), "word").where(same)
             .select(key, start.alias("start"), (start + F.size("window")).alias("end"), "items"))

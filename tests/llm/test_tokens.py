@@ -1,6 +1,5 @@
 """Token counts, the token store and packing against the tokenizers library."""
 
-import os
 import zlib
 
 import numpy as np
