@@ -3,17 +3,22 @@
 Benchmark texts are cut into windows of ten words. A window can only occur where
 its longest word does, so documents are probed word by word against a small
 broadcast table of those anchor words, and the whole window is compared at each
-hit. Nothing else of the documents is shuffled.
+hit. Nothing else of the documents is shuffled. A benchmark too large to be sent
+at once is sent in parts, each for its own pass over the documents.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .tables import read
 
 WINDOW = 10
+#: Most characters of windows and item names that are sent to every task at once.
+SENT_CHARS = 100_000_000
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -41,13 +46,18 @@ def benchmark_windows(items: DataFrame, item: str, text: str, width: int = WINDO
 def window_hits(documents: DataFrame, key: str, text: str, windows: DataFrame) -> DataFrame:
     """(``key``, ``start``, ``end``, ``items``) for each place, in words, where a window
     occurs in a document; ``end`` is exclusive."""
+    windows = windows.checkpoint()
+    size = windows.agg(F.sum(F.length(F.concat_ws(" ", "window", "items")))).first()[0] or 0
+    parts = size // SENT_CHARS + 1
+    dealt = [windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part) for part in range(parts)] if parts > 1 else [windows]
     probed = documents.select(key, words_of(F.col(text)).alias("words")).select(
         key, "words", F.posexplode("words").alias("place", "word"))
     start = F.col("place") - F.col("at")
     # slice() refuses starts below 1, even where the first condition fails.
     same = (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window"))
-    return (probed.join(F.broadcast(windows), "word").where(same)
-            .select(key, start.alias("start"), (start + F.size("window")).alias("end"), "items"))
+    return reduce(DataFrame.union, [
+        probed.join(F.broadcast(part), "word").where(same)
+        .select(key, start.alias("start"), (start + F.size("window")).alias("end"), "items") for part in dealt])
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from eventlens.llm import shingle_join
+from eventlens.llm import decontamination, shingle_join
 from eventlens.llm.decontamination import contamination, without_spans
 from eventlens.llm.secret_scan import RULES, Rule, addressed, findings_by_path, redacted, scan_unseen
 
@@ -72,6 +72,18 @@ def test_contamination(spark):
     left = {r.doc_id: r.t for r in clean.select("doc_id", without_spans(F.col("text"), F.col("spans")).alias("t")).collect()}
     assert left == {1: "x y", 3: "a", 6: ""}
     assert contamination(df.limit(0), items).count() == 0
+    assert contamination(df, items.limit(0)).count() == 0
+
+
+def test_a_large_benchmark_is_sent_in_parts(spark, monkeypatch):
+    words = [f"w{i}" for i in range(40)]
+    items = spark.createDataFrame([(1, " ".join(words[:25])), (2, " ".join(words[10:]))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[5:16])), (3, "w1 w2")], "doc_id long, text string")
+    whole = contamination(docs, items).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.n_hit, r["items"]) for r in whole] == [(1, 40, ["1", "2"]), (2, 11, ["1"])]
+    monkeypatch.setattr(decontamination, "SENT_CHARS", 300)
+    in_parts = contamination(docs, items).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.n_hit, r["items"]) for r in in_parts] == [(r.doc_id, r.n_hit, r["items"]) for r in whole]
 
 
 def sets(text, width):
