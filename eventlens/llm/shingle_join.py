@@ -157,7 +157,8 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     filled = described.where("size > 0")
     # Equal sets are one node, named by its least key.
     classes = filled.groupBy("high", "low").agg(F.min("key").alias("node"))
-    nodes = filled.join(classes.select("node", "high", "low"), ["high", "low"]).where("key = node")
+    # Joined by key as well, so that a text with many copies does not gather in one task.
+    nodes = filled.withColumnRenamed("key", "node").join(classes, ["node", "high", "low"], "left_semi")
 
     # Of the documents with a shingle, those next in size are the likeliest partners: if
     # they are out of bounds, all are, and the visit is dropped before anything is sent.
@@ -199,12 +200,11 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
              .select("group", "node", "text").repartition("group").sortWithinPartitions("group")
              .mapInArrow(_by_group(["group", "node", "text"], multiply), "a long, b long"))
 
-    joined = components(links)
-    return (described.select("key", "high", "low", "size")
-            .join(classes, ["high", "low"], "left")
-            .join(joined, "node", "left")
-            .select(F.col("key").alias(key), F.col("size").alias("n_shingles"),
-                    F.when(F.col("size") > 0, F.coalesce("component", "node")).otherwise(F.col("key")).alias("component_id")))
+    # Components are found per class first: documents then need one join, which Spark can split for a class of many copies.
+    placed = (classes.join(components(links), "node", "left")
+              .select("high", "low", F.coalesce("component", "node").alias("component")))
+    return (described.select("key", "high", "low", "size").join(placed, ["high", "low"], "left")
+            .select(F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("component", "key").alias("component_id")))
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
