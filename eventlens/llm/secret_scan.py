@@ -104,11 +104,12 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame, rules: Sequence[Rul
     Paths that share a blob share its findings. A path whose blob has none gets an
     empty list.
     """
+    # Read back from storage, so that Spark can split the paths of a much copied blob among tasks.
     keys = F.array(*[F.lit(r.key) for r in rules])
     kinds = F.transform(F.filter("rules", lambda r: F.array_contains(keys, r)), lambda r: F.substring_index(r, "@", 1))
     known = (ledger.where(F.size("findings") > 0)
              .select("blob", F.explode(F.filter("findings", lambda f: F.array_contains(kinds, f["kind"]))).alias("f"))
-             .groupBy("blob").agg(F.collect_list("f").alias("findings")))
+             .groupBy("blob").agg(F.collect_list("f").alias("findings"))).checkpoint()
     rank = {r.kind: i for i, r in enumerate(rules)}
     order = F.create_map(*[x for k, i in rank.items() for x in (F.lit(k), F.lit(i))])
     listed = F.transform(F.array_sort(F.transform("findings", lambda f: F.struct(
