@@ -7,12 +7,12 @@ that does not decrease along the order, such as a time bucket or a slice of a
 sequence number) and works in three steps:
 
 1. a window over ``(key, bucket)`` computes the aggregate within the bucket;
-2. a per-``(key, bucket)`` summary (one row per bucket) is turned into the
-   carry of all earlier buckets of the key, with a window over the summary,
-   which is far smaller than the data;
+2. a per-``(key, bucket)`` summary (one row per bucket), aggregated from the
+   input, is turned into the carry of all earlier buckets of the key, with a
+   window over the summary, which is far smaller than the data;
 3. the carry is joined back on ``(key, bucket)`` and combined.
 
-Step 1's exchange is reused by step 2, and the join keeps step 1's
+The summary combines rows before it shuffles, and the join keeps step 1's
 partitioning, so the data is shuffled once. The global case (no key) runs the
 same way; only the small summary window is unpartitioned.
 
@@ -114,19 +114,14 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         fw = w.rangeBetween(Window.unboundedPreceding, upper)
     else:
         fw = w.rowsBetween(Window.unboundedPreceding, upper)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     fns = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min, "last": F.last}
-    local_cols = {}
-    for s in scans:
-        local_cols[f"_l_{s.name}"] = fns[s.kind](s.expr).over(fw)
-        local_cols[f"_t_{s.name}"] = fns[s.kind](s.expr).over(whole)
+    local_cols = {f"_l_{s.name}": fns[s.kind](s.expr).over(fw) for s in scans}
     local_cols["_l_rows"] = F.count(F.lit(1)).over(fw)
-    local_cols["_l_last"] = F.lead(F.lit(1)).over(w).isNull()
     local = d.withColumns(local_cols)
 
-    # One row per (key, bucket): its last row carries the bucket's totals.
-    summary = local.where(F.col("_l_last")).select(*part, *[f"_t_{s.name}" for s in scans])
+    totals = [F.max_by(s.expr, F.struct(*order)) if s.kind == "last" else fns[s.kind](s.expr) for s in scans]
+    summary = d.groupBy(*part).agg(*[total.alias(f"_t_{s.name}") for s, total in zip(scans, totals)])
     wc = Window.partitionBy(*keys).orderBy(b_name)
     wcf = wc.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
@@ -166,7 +161,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
             finals[s.name] = F.least(cc, lc)
         else:
             finals[s.name] = F.when(F.col("_l_rows") > 0, lc).otherwise(cc)
-    drop = ["_l_rows", "_l_last", *[f"_{p}_{s.name}" for s in scans for p in "ltc"]]
+    drop = ["_l_rows", *[f"_{p}_{s.name}" for s in scans for p in "lc"]]
     if b_name == _BUCKET:
         drop.append(_BUCKET)
     return result.withColumns(finals).drop(*drop)

@@ -77,3 +77,13 @@ def test_one_outlier_does_not_fill_a_bucket(spark):
         assert len(got) >= 60 and max(r.n for r in got) < 1000
         assert [r.low for r in got] == sorted(r.low for r in got)
     assert values.limit(0).select(order_buckets(values.limit(0), "id")).count() == 0
+
+
+def test_rows_are_shuffled_once(spark, capsys):
+    rows = spark.createDataFrame([("a", 1, 2), ("b", 2, 3)], "k string, t bigint, v bigint")
+    for kind in ("sum", "last"):
+        ordered_scan(rows, ["k"], ["t"], F.col("t"), [Scan("s", kind, F.col("v"))], exclusive=True).explain()
+        plan = capsys.readouterr().out.splitlines()
+        below = [after for line, after in zip(plan, plan[1:]) if "Exchange hashpartitioning(" in line]
+        # The other exchanges carry one row per bucket: partial aggregates and their running totals.
+        assert len([line for line in below if "Aggregate(" not in line and "_ck_" not in line]) == 1, below
