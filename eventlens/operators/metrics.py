@@ -8,15 +8,16 @@ values so a restart never counts a batch twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 #: The counter's metric name.
 RECORD_COUNT_METRIC = "ele-counts"
 
 
-def count_records(df: DataFrame, name: str = RECORD_COUNT_METRIC) -> tuple[DataFrame, Observation]:
+def count_records(df: DataFrame, name: str = RECORD_COUNT_METRIC, *more: Column) -> tuple[DataFrame, Observation]:
     """Return ``(df', observation)``: ``df'`` has the same rows; after an
-    action on it, ``observation.get[name]`` is its row count."""
+    action on it, ``observation.get[name]`` is its row count. ``more`` are
+    further aggregates to observe, under their own names."""
     obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias(name)), obs
+    return df.observe(obs, F.count(F.lit(1)).alias(name), *more), obs

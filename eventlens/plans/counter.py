@@ -17,7 +17,7 @@ from eventlens.sinks.lifecycle import deliver_windows
 from eventlens.sinks.text import write_text_lines
 from eventlens.sources.collection import ordered_collection
 from eventlens.sources.sequence import counter_sequence
-from eventlens.sources.side_input import side_lines_row, with_side_lines
+from eventlens.sources.side_input import with_side_lines
 from eventlens.sources.tables import read_table
 
 JOIN_LOWER_MS = -60_000
@@ -76,22 +76,21 @@ def ticks_with_side_lines(spark: SparkSession, root: str) -> DataFrame:
     return with_side_lines(ticks(spark, root).select("tick_id", "value"), side)
 
 
-def record_count_job(spark: SparkSession, root: str, out_dir: str) -> tuple[DataFrame, int, list[str]]:
+def record_count_job(spark: SparkSession, root: str, out_dir: str) -> tuple[DataFrame, int, int]:
     """The counting job: pass the counter values through, count them into the
-    metric ``ele-counts``, read the side file, and write one text line per
-    value to ``out_dir``, replacing earlier output.
+    metric ``ele-counts`` with the side file at hand in every task, and write
+    one text line per value to ``out_dir``, replacing earlier output.
 
     The write is the only action over the counted rows, so the metric is the
     full record count. Returns the written lines read back, the metric value
-    and the side file's lines (in line order).
+    and how many side lines the counting tasks saw.
     """
-    side = read_table(spark, root, "side_file_lines")
-    counted, obs = count_records(ticks(spark, root).select("value"))
+    values = with_side_lines(ticks(spark, root).select("value"), read_table(spark, root, "side_file_lines"))
+    seen = F.max(F.size("side_lines")).alias("side_lines")
+    counted, obs = count_records(values, RECORD_COUNT_METRIC, seen)
     write_text_lines(counted, out_dir, "value")
-    n = obs.get[RECORD_COUNT_METRIC]
-    side_lines = side_lines_row(side).first()[0]
     lines = spark.read.text(out_dir).select(F.col("value").alias("line"))
-    return lines, int(n), list(side_lines)
+    return lines, int(obs.get[RECORD_COUNT_METRIC]), int(obs.get["side_lines"] or 0)
 
 
 def global_count_windows(spark: SparkSession, root: str, size: int = 3) -> DataFrame:
@@ -113,10 +112,10 @@ def counter_interval_join_job(spark: SparkSession, root: str, work_dir: str | No
 
 def counter_record_count_lines(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Run the counting job and return the text lines it wrote. The metric and
-    the side file's lines are printed, as the job reports them."""
+    the number of side lines are printed, as the job reports them."""
     from eventlens.session import new_work_dir
     lines, n, side = record_count_job(spark, root, work_dir or new_work_dir(spark, "counter-out"))
-    print(f"{RECORD_COUNT_METRIC} = {n}; side file lines: {len(side)}")
+    print(f"{RECORD_COUNT_METRIC} = {n}; side file lines: {side}")
     return lines
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.functions.temperature import CONVERSIONS, job_conversion
 from eventlens.functions.time import HOUR_MS, format_utc, utc_day
@@ -24,6 +25,7 @@ from eventlens.sinks.console import preview
 from eventlens.session import new_work_dir
 from eventlens.sinks.tables import write_and_read
 from eventlens.sources.tables import read_table
+from eventlens.streaming.result_tables import BatchTable
 
 WINDOW_MS = 5_000
 DISORDER_MS = 5_000
@@ -138,6 +140,31 @@ def late_readings(spark: SparkSession, root: str, delay_ms: int = DISORDER_MS,
     return marked.select("ingest_seq", "sensor_id", "ts_ms", "window_end_ms", "watermark_ms", "dropped")
 
 
+def sensor_average_revisions(spark: SparkSession, root: str, delay_ms: int = DISORDER_MS,
+                             window_ms: int = WINDOW_MS) -> DataFrame:
+    """Per sensor and window: how many readings landed after the watermark had closed
+    it, the average without them and the average of all. Copies count as readings."""
+    r = readings(spark, root).where("ts_ms IS NOT NULL").select("sensor_id", "ingest_seq", "ts_ms", "temperature")
+    marked = mark_late(watermark_in_force(r, "ingest_seq", "ts_ms", delay_ms), "ts_ms", window_ms, flag="late")
+    converted = job_conversion(F.col("temperature"))
+    return marked.groupBy("sensor_id", "window_end_ms").agg(
+        F.count_if("late").alias("late_readings"), F.avg(F.when(~F.col("late"), converted)).alias("first_average"),
+        F.avg(converted).alias("revised_average"))
+
+
+def sensor_average_revision_job(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Report every window's first average, then write the revised ones over it in the
+    same table, ``averages``. Returns the windows that late readings touched."""
+    base = work_dir or new_work_dir(spark, "average-revisions")
+    windows = write_and_read(sensor_average_revisions(spark, root), f"{base}/windows")
+    late = windows.where("late_readings > 0")
+    averages = BatchTable(f"{base}/averages", T.StructType.fromDDL(
+        "sensor_id string, window_end_ms long, avg_temperature double"))
+    averages.write(windows.withColumn("avg_temperature", F.col("first_average")), 0)
+    averages.write(late.withColumn("avg_temperature", F.col("revised_average")), 1)
+    return late
+
+
 def late_readings_per_sensor_day(spark: SparkSession, root: str) -> DataFrame:
     """Readings and late readings per sensor and UTC day of the event time."""
     marked = late_readings(spark, root)
@@ -171,7 +198,6 @@ def approx_window_median_temperature(spark: SparkSession, root: str) -> DataFram
     return m.select("sensor_id", "hour_start_ms", "n", "median_approx")
 
 
-
 def sensor_sessions(spark: SparkSession, root: str, pause_ms: int = 60_000) -> DataFrame:
     """Each sensor's readings in sessions without a pause above ``pause_ms``, with the
     silence until the sensor's next session (null for its last)."""

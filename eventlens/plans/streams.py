@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlens.functions.time import format_utc
 from eventlens.session import new_work_dir
 from eventlens.sources.tables import read_table_stream
+from eventlens.sources.text import read_stamped_text_stream
 from eventlens.streaming import jobs
 
 
@@ -88,10 +89,23 @@ def event_line_max_stream(spark: SparkSession, root: str, work_dir: str | None =
     return jobs.run_event_line_max_watermarked(read_table_stream(spark, root, "event_lines"), result, ck)
 
 
-def text_word_count_job(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Word counts per 5 s arrival window over the streamed text lines."""
+def text_word_count_job(spark: SparkSession, folder: str, work_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Word counts per 5 s arrival window over the text files that land in ``folder``.
+    Each line is its arrival time in milliseconds, a tab and the text."""
     result, ck = _dirs(spark, "word-count-windows", work_dir)
-    return jobs.run_word_count_windows(read_table_stream(spark, root, "text_lines"), result, ck)
+    lines = read_stamped_text_stream(spark, folder, ["arrival_ms"], max_files_per_trigger)
+    return jobs.run_word_count_windows(lines, result, ck)
+
+
+def distinct_events_job(spark: SparkSession, folder: str, work_dir: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every event of the socket lines that land in ``folder``, once, with the first
+    line that carried it. Each line is its number, its arrival time in milliseconds
+    and the raw text, with tabs between them."""
+    lines = read_stamped_text_stream(spark, folder, ["line_no", "received_ms"], max_files_per_trigger)
+    events, _ = jobs.run_distinct_events(lines, work_dir or new_work_dir(spark, "distinct-events"))
+    return events
 
 
 def word_count_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

@@ -7,8 +7,6 @@ and a schema drift in the files fails loudly. A table lives at
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -76,18 +74,14 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
                       max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table with its declared schema.
 
-    A folder table is streamed as is, picking up part files as they land. A
-    single-file table is streamed from its parent folder through a file-name
-    filter, because the file source needs a folder.
+    A folder table picks up part files as they land. The path is given as a
+    pattern (``x.parque[t]``), because the file source accepts a single file,
+    in any store, only as the match of a pattern.
     """
     path = table_path(root, name)
     reader = rate_limit(spark, spark.readStream.schema(SCHEMAS[name]), max_files_per_trigger,
                          max_bytes_per_trigger)
-    local = path.removeprefix("file:")
-    if "://" not in path and os.path.isfile(local):
-        return (reader.option("pathGlobFilter", os.path.basename(local))
-                .parquet(os.path.dirname(local)))
-    return reader.parquet(path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventlens.sources.tables import rate_limit
 
@@ -27,3 +30,13 @@ def read_text_stream(spark: SparkSession, folder: str,
     reader = rate_limit(spark, spark.readStream.format("text").option("lineSep", "\n"), max_files_per_trigger,
                          max_bytes_per_trigger)
     return reader.load(folder)
+
+
+def read_stamped_text_stream(spark: SparkSession, folder: str, stamps: Sequence[str],
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream text files whose lines begin with whole numbers, a tab after each: one
+    column per name in ``stamps``, and the rest as ``line``. What is missing is null."""
+    fields = F.split("value", "\t", len(stamps) + 1)
+    numbers = [F.get(fields, F.lit(i)).try_cast("long").alias(name) for i, name in enumerate(stamps)]
+    return read_text_stream(spark, folder, max_files_per_trigger).select(
+        *numbers, F.get(fields, F.lit(len(stamps))).alias("line"))

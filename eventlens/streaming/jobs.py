@@ -19,7 +19,7 @@ Three styles are used:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +31,7 @@ from eventlens.operators.transforms import (good_events, parse_event_lines, quar
                                             tokenize_lines)
 from eventlens.operators.windows import window_aggregate
 from eventlens.functions.keys import is_even
+from eventlens.sinks.tables import write_and_read
 from eventlens.streaming.recompute import run_recomputed
 from eventlens.streaming.result_tables import BatchTable
 from eventlens.streaming.runner import run_foreach_batch, run_to_files
@@ -121,6 +122,31 @@ def run_event_line_max_watermarked(lines: DataFrame, result: str, checkpoint: st
     return lines.sparkSession.read.parquet(result)
 
 
+def run_distinct_events(lines: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """Keep each event, a pair of key and time, once however often its line is sent again.
+
+    Every micro-batch stores the first line of each of its events, and bad lines in a
+    quarantine table; the run ends by writing the table of events. Returns
+    ``key, ts_ms, first_line_no, first_received_ms`` and the quarantine reader.
+    """
+    spark = lines.sparkSession
+    seen = BatchTable(f"{base}/seen", _schema(("key", _S), ("ts_ms", _L), ("first_line_no", _L), ("first_received_ms", _L)))
+    bad = BatchTable(f"{base}/quarantine", _schema(("line_no", _L), ("line", _S), ("reason", _S)))
+
+    def first(number: str, received: str) -> list[Column]:
+        return [F.min(number).alias("first_line_no"), F.min_by(received, number).alias("first_received_ms")]
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_event_lines(batch).persist()
+        bad.write(quarantine(parsed), batch_id)
+        seen.write(good_events(parsed).groupBy("key", "ts_ms").agg(*first("line_no", "received_ms")), batch_id)
+        parsed.unpersist()
+
+    run_foreach_batch(lines, per_batch, f"{base}/checkpoint")
+    events = seen.merged(spark, ["key", "ts_ms"], first("first_line_no", "first_received_ms"))
+    return write_and_read(events, f"{base}/events"), bad.read(spark).drop("batch_id")
+
+
 # ---------------------------------------------------------------- words
 
 def run_word_count_windows(lines: DataFrame, result: str, checkpoint: str,

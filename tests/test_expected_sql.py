@@ -41,13 +41,13 @@ CASES = [
     (sensors.sensor_sessions, "sensor_sessions"),
     (sensors.clean_readings_job, "clean_readings"),
     (text.trending_words, "trending_words"),
+    (sensors.sensor_average_revision_job, "sensor_average_revisions"),
 ]
 
 STREAM_CASES = [
     (streams.sensor_average_job, "sensor_average"),
     (streams.event_line_max_job, "event_line_max"),
     (streams.event_line_summary_job, "event_line_summary"),
-    (streams.text_word_count_job, "word_count_per_arrival_window"),
     (streams.word_count_stream, "word_count_total"),
     (streams.count_records_stream, "record_count"),
     (streams.count_window_sink_job, "sensor_count_windows"),
@@ -58,7 +58,7 @@ STREAM_CASES = [
 
 
 def test_every_expected_sql_is_used():
-    used = {name for _, name in CASES + STREAM_CASES} | {"tick_lines"}
+    used = {name for _, name in CASES + STREAM_CASES} | {"tick_lines", "distinct_events"}
     assert set(expected_names()) <= used
 
 

@@ -37,3 +37,10 @@ def test_window_scans_partition_by_slice(spark, data_root):
     plan = plan_text(sensors.watermark_trace(spark, f"{data_root}/sf0.001"))
     assert "SinglePartition" not in plan.split("BroadcastExchange")[0]
     assert "_wm_slice" in plan
+
+
+def test_late_readings_revise_an_average(spark, tmp_path):
+    rows = [("s", t, 32.0 + 5 * i, 0, i) for i, t in enumerate([1000, 12000, 12001, 2000, 6000])]
+    spark.createDataFrame(rows, "sensor_id string, ts_ms long, temperature double, arrival_ms long, ingest_seq long").write.parquet(f"{tmp_path}/readings.parquet")
+    got = sensors.sensor_average_revision_job(spark, str(tmp_path), f"{tmp_path}/job").collect()
+    assert [(r.window_end_ms, r.late_readings, r.first_average, round(r.revised_average, 9)) for r in got] == [(5000, 1, 0.0, 13.5)]

@@ -106,6 +106,6 @@ def test_record_count_job_reports_full_count(spark, data_root, scratch):
     lines, n, side = record_count_job(spark, root, os.path.join(scratch, "out"))
     ticks = read_table(spark, root, "counter_ticks")
     assert n == ticks.count() == lines.count()
-    assert len(side) == read_table(spark, root, "side_file_lines").count()
+    assert side == read_table(spark, root, "side_file_lines").count()
     lines2, n2, _ = record_count_job(spark, root, os.path.join(scratch, "out"))
     assert n2 == n and lines2.count() == n

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from eventlens.operators.alerts import rising_alerts
 from eventlens.operators.sequential import count_windows
-from eventlens.plans import counter, event_lines, sensors, text
+from eventlens.plans import counter, event_lines, sensors, streams, text
 from eventlens.sources.tables import SCHEMAS, read_folder_stream, read_table
 from eventlens.sources.text import read_text_stream
 from eventlens.streaming import jobs
@@ -290,3 +290,29 @@ def test_late_rows_revise_alerts_and_count_windows(spark, scratch):
         assert rows_of(alerts, ["sensor_id", "alert_ms"]) == rows_of(rising_alerts(everything), ["sensor_id", "alert_ms"])
         windows = jobs.run_revised_count_windows(stream, os.path.join(scratch, "windows"))
         assert rows_of(windows, ["sensor_id", "window_index", "temperatures"]) == [("s", 0, (1.0, 1.5, 2.0))]
+
+
+def test_text_file_jobs_resume_and_keep_each_event_once(spark, data_root, scratch):
+    folder, base = os.path.join(scratch, "landing"), os.path.join(scratch, "job")
+    spark.createDataFrame([("1000\thello world hello",), ("4999\thello\twelcome",), ("7000\thello",)], "value string").coalesce(1).write.text(folder)
+    streams.text_word_count_job(spark, folder, base)
+    spark.createDataFrame([("2000\tworld",), ("no stamp",)], "value string").coalesce(1).write.mode("append").text(folder)
+    got = streams.text_word_count_job(spark, folder, base)
+    assert rows_of(got.where("window_end_ms = 5000"), ["word", "count"]) == [("hello", 3), ("welcome", 1), ("world", 2)]
+
+    folder, base = os.path.join(scratch, "lines"), os.path.join(scratch, "events")
+    spark.createDataFrame([("3\t30\ta,5",), ("4\t40\tb\t7",), ("5\t50\tbroken",)], "value string").coalesce(1).write.text(folder)
+    streams.distinct_events_job(spark, folder, base)
+    spark.createDataFrame([("6\t60\ta 5 ok",), ("2\t20\tb 7",), ("7\t70\tA,5",)], "value string").coalesce(1).write.mode("append").text(folder)
+    got = streams.distinct_events_job(spark, folder, base)
+    assert rows_of(got) == [("A", 5, 7, 70), ("a", 5, 3, 30), ("b", 7, 2, 20)]
+    assert [r.line_no for r in spark.read.parquet(f"{base}/quarantine").collect()] == [5]
+
+
+def test_single_file_table_streams(spark, data_root, scratch):
+    spark.range(3).selectExpr("'s' AS sensor_id", "id AS step_seq", "1.0D AS step").coalesce(1).write.parquet(f"{scratch}/parts")
+    part = next(f for f in os.listdir(f"{scratch}/parts") if f.endswith(".parquet"))
+    os.makedirs(f"{scratch}/one")
+    os.link(f"{scratch}/parts/{part}", f"{scratch}/one/drift_steps.parquet")
+    got = streams.running_total_stream(spark, f"{scratch}/one", f"{scratch}/job")
+    assert rows_of(got, ["steps", "final_level"]) == [(3, 68.0)]
