@@ -1,9 +1,9 @@
 """Tokenizer results for repeated chunks of text, looked up in numpy.
 
 Running text repeats its words, so most of a tokenizer's work can be looked up.
-Texts are cut only where byte-pair tokenizers cut anyway: before a single
-white-space character between two others, and before a punctuation mark that
-follows a letter. Each distinct chunk is computed once and kept under its 64-bit
+Texts are cut only where byte-pair tokenizers cut anyway: before a single ASCII
+white-space character that no other white space touches, no-break and other wide
+spaces included, and before a punctuation mark that follows a letter. Each distinct chunk is computed once and kept under its 64-bit
 hash; the table starts anew when it holds ``KEPT`` chunks, which bounds memory.
 """
 
@@ -23,6 +23,23 @@ _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
 _MARK = np.zeros(256, dtype=bool)
 _MARK[[ord(x) for x in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"]] = True
+#: White space beyond ASCII, as UTF-8 read as one number, by length in bytes.
+_WIDE_SPACE = {2: [0xC285, 0xC2A0],
+               3: [0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080]}
+
+
+def _white(raw: np.ndarray) -> np.ndarray:
+    """Which bytes belong to white-space characters, of ASCII or beyond."""
+    white = SPACE[raw]
+    for size, codes in _WIDE_SPACE.items():
+        lead = np.zeros(256, dtype=bool)
+        lead[[code >> 8 * (size - 1) for code in codes]] = True
+        at = np.flatnonzero(lead[raw[:max(0, len(raw) - size + 1)]])
+        found = sum(raw[at + k].astype(np.int64) << 8 * (size - 1 - k) for k in range(size))
+        at = at[np.isin(found, codes)]
+        for k in range(size):
+            white[at + k] = True
+    return white
 
 
 class ChunkTable:
@@ -46,9 +63,9 @@ class ChunkTable:
         bounds = np.cumsum([0, *map(len, coded)])
         if not len(raw):
             return np.empty(0, np.uint32), np.zeros(len(texts), np.int64)
-        space, letter = SPACE[raw], _LETTER[raw]
+        white, letter = _white(raw), _LETTER[raw]
         cut = np.zeros(len(raw), dtype=bool)
-        cut[1:-1] = space[1:-1] & ~space[:-2] & ~space[2:]
+        cut[1:-1] = SPACE[raw[1:-1]] & ~white[:-2] & ~white[2:]
         cut[1:] |= _MARK[raw[1:]] & letter[:-1]
         for i, text in enumerate(texts):
             if text and any(x in text for x in self._intact):

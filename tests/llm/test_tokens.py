@@ -16,7 +16,8 @@ from eventlens.llm.wavelet import WaveletMatrix
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 TEXTS = [None, "", " ", "  a  b \n\n c\n", "can't 'tis DON'T a's", "é, »,x! a b c", "x<|endoftext|> y  <|endoftext|>z",
-         "ΑΣ İstanbul é 二三 4,567.89 ½", "\x1c\x1f x\t\tfoo\tbar", "word " * 3000, "a \nb\n c \n"]
+         "ΑΣ İstanbul é 二三 4,567.89 ½", "\x1c\x1f x\t\tfoo\tbar", "word " * 3000, "a \nb\n c \n",
+         "Price: \u00a0 \u00a0 10", "a \u00a0 b", *(f"x{c} {c} {c}y {c}z{c} w" for c in "\u0085\u00a0\u1680\u2003\u2028\u202f\u205f\u3000")]
 
 
 def library_ids(name, texts):
