@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Most keys that are sent to every task, about 8 MB.
+#: Most keys that are sent to every task, about 8 MB of numbers or 100 MB of digests.
 SENT_KEYS = 1_000_000
 
 
