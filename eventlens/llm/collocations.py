@@ -28,6 +28,8 @@ from .tables import read
 
 #: Bytes of text counted at once, and the most automata that are united at once.
 BLOCK_BYTES, FAN = 1 << 23, 128
+#: Parts in which a language's phrases are ranked before the best of all are.
+SLICES = 64
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
@@ -222,8 +224,11 @@ def collocations(docs: DataFrame, lang: str, text: str, longest: int = 3, least:
     kept = phrases.join(longer, ["lang", "phrase"], "left").where(
         F.col("around").isNull() | (F.col("around") * 100 < F.col("a") * covered_percent))
     totals = machines.groupBy("lang").agg(F.sum("words").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return (kept.withColumn("rank", place).where(F.col("rank") <= top).join(totals, "lang")
+    place = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    # The best of every slice first, so that no task ranks all phrases of a language.
+    sliced = kept.withColumn("slice", F.pmod(F.xxhash64("phrase"), F.lit(SLICES)))
+    best = sliced.withColumn("rank", place("lang", "slice")).where(F.col("rank") <= top)
+    return (best.withColumn("rank", place("lang")).where(F.col("rank") <= top).join(totals, "lang")
             .select("lang", "rank", F.col("phrase").cast("string").alias("phrase"), "a", "l", "r", "n", "score"))
 
 

@@ -55,12 +55,18 @@ def in_order(words: pa.BinaryArray, codes: np.ndarray, counts: np.ndarray) -> Gr
             size = len(key)
         key = key * span + column + 1
         size *= span
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     key = key[order]
     starts = np.flatnonzero(np.diff(key, prepend=-1))
     return Grams(words, codes[order[starts]], np.add.reduceat(counts[order], starts) if len(key) else counts)
 
 
+def _letters(words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """All letters of the words, and where each word starts and the last one ends."""
+    edges = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+    return np.frombuffer(words.buffers()[2] or b"", np.uint8)[:edges[-1]], edges
+
+
 def _offsets(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
@@ -164,9 +170,8 @@ def compose(asked: Machine, counts: Machine) -> Grams:
 def prefix_ranges(words: pa.BinaryArray, codes: np.ndarray, ranges: int) -> np.ndarray:
     """The range, 0 to ``ranges - 1``, of each sequence's first two words. Ranges divide the
     hashes of these beginnings evenly; more ranges subdivide fewer ones."""
-    edges = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
-    data = np.frombuffer(words.buffers()[2], np.uint8) if len(words) else np.empty(0, np.uint8)
-    hashes = slice_hashes(data, edges[:-1], edges[1:])
+    letters, edges = _letters(words)
+    hashes = slice_hashes(letters, edges[:-1], edges[1:])
     begin = mix(hashes[codes[:, 0]])
     second = codes[:, 1] if codes.shape[1] > 1 else np.full(len(codes), -1)
     begin = np.where(second >= 0, mix(begin + hashes[second]), begin)
@@ -187,9 +192,10 @@ def cut(grams: Grams, ranges: int) -> Iterator[tuple[int, Machine]]:
     """A machine for every prefix range that has sequences."""
     if not len(grams.codes):
         return
-    own = prefix_ranges(grams.words, grams.codes, ranges)
+    # Few, small numbers are sorted in one pass over their digits.
+    own = _small(prefix_ranges(grams.words, grams.codes, ranges))
     order = np.argsort(own, kind="stable")
-    for rows in np.split(order, np.flatnonzero(np.diff(own[order])) + 1):
+    for rows in np.split(order, np.flatnonzero(np.diff(own[order]) != 0) + 1):
         yield int(own[rows[0]]), build(select(grams, rows))
 
 
@@ -198,9 +204,9 @@ def _small(values: np.ndarray) -> np.ndarray:
 
 
 def packed(machine: Machine) -> bytes:
-    words = machine.words.to_pylist()
+    letters, edges = _letters(machine.words)
     arrays = [[_small(x) for x in (np.diff(v.first), v.label, v.weight, v.target)] for v in machine.levels]
-    return zstandard.compress(pickle.dumps((_small(np.array([len(w) for w in words], np.int64)), b"".join(words), arrays), 5))
+    return zstandard.compress(pickle.dumps((_small(np.diff(edges)), letters[edges[0]:].tobytes(), arrays), 5))
 
 
 def unpacked(data: bytes) -> Machine:
