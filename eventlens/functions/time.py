@@ -50,8 +50,9 @@ def event_timestamp(ms: Column | str) -> Column:
 
 
 def utc_day(ms: Column | str) -> Column:
-    """UTC calendar date of an epoch-millisecond time."""
-    return F.date_from_unix_date(bucket_of(ms, DAY_MS).cast("int"))
+    """UTC calendar date of an epoch-millisecond time, null beyond the range of
+    timestamps."""
+    return F.date_from_unix_date(bucket_of(within_timestamps(ms), DAY_MS).cast("int"))
 
 
 def format_utc(ms: Column | str, pattern: str = SUMMARY_TIME_FORMAT) -> Column:

@@ -1,4 +1,4 @@
-"""Rising-value alert, batch form.
+"""Rising-value alerts.
 
 Per key, readings are taken in ``(ts, tie)`` order; readings with a null time
 or value are ignored. The first reading only sets the previous value. A
@@ -8,108 +8,201 @@ nothing. A pending deadline ``D`` fires, and is cleared, before any reading
 with ``ts >= D`` is handled, and deadlines still pending at the end fire too.
 Zero is an ordinary value.
 
-Set form of the same rule, which needs no per-key sequential loop:
+What a reading does depends on the deadline pending by then, so a key's readings
+look as if they had to be read one after another. They are read in slices of time
+instead, all at once:
 
-* falls cut a key's readings into segments; no deadline survives a fall;
-* inside a segment the armed deadlines are a greedy chain over the rise times
-  ``r``: the first rise arms ``r + hold``, and the next rise at or after the
-  pending deadline arms again (the deadline fires just before it);
-* every deadline of the chain fires, except that the last one is cancelled
-  when the segment's closing fall comes before it.
+* each slice is summarised by its effect: for every deadline that may be pending
+  when it begins, the one pending when it ends. A fall makes that the same for
+  all. Without one, only the rises in the slice's first ``hold`` can tell two
+  incoming deadlines apart, and most of them soon arm at the same later rise;
+* the effects of a key's slices are applied in turn, a few numbers a slice, which
+  gives the deadline that enters each;
+* each slice is read again with its own entering deadline and reports what fires.
 
-Previous values and segment boundaries come from ``ordered_scan``, so a hot
-key is split over time buckets. Segments are then dealt over the tasks and each
-is read in order with one pending deadline in memory, whatever its length.
+A key that holds most of the rows, and one that never falls, is thus spread over as
+many tasks as it has slices.
 """
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from eventlens.functions.time import bucket_of
+from eventlens.functions.time import HOUR_MS, bucket_of
 from eventlens.operators.ordered import Scan, ordered_scan
 
 #: The alert text; ``%s`` is the key.
 DEFAULT_MESSAGE = "Temperature of sensor '%s' monotonically increased for 1 second"
 
+#: Column that numbers a key's slices of time.
+SLICE = "_slice"
+_BEFORE_ALL = -(2 ** 63)
+_EFFECT = "after long, resets boolean, steps array<struct<entry:long,deadline:long>>"
+
+
+class Effect:
+    """What a slice does to the deadline that is pending when it begins.
 
-def _first_segment():
-    """Segment id of a key's readings before its first fall."""
-    return F.struct(F.lit(-(2 ** 63)).alias("t"), F.lit(-(2 ** 63)).alias("s"))
-
-
-def _segments(df: DataFrame, key: str, ts: str, tie: str, value: str, bucket_ms: int) -> DataFrame:
-    """Rises and falls with their segment (the position of the latest earlier
-    fall): ``key, _seg, ts, tie, _rise, _fall``."""
-    order = [ts, tie]
-    r = (df.where(F.col(ts).isNotNull() & F.col(value).isNotNull())
-           .select(key, ts, tie, value)
-           .withColumn("_bucket", bucket_of(ts, bucket_ms)))
-    with_prev = ordered_scan(r, [key], order, "_bucket",
-                             [Scan("_prev", "last", F.col(value))], exclusive=True)
-    moves = with_prev.withColumns({
-        "_rise": F.col(value) > F.col("_prev"),
-        "_fall": F.col(value) < F.col("_prev"),
-    })
-    position = F.struct(F.col(ts).alias("t"), F.col(tie).alias("s"))
-    segmented = ordered_scan(moves, [key], order, "_bucket",
-                             [Scan("_seg", "max", F.when(F.col("_fall"), position))],
-                             exclusive=True)
-    return (segmented.where(F.col("_rise") | F.col("_fall"))
-                     .select(key, F.coalesce("_seg", _first_segment()).alias("_seg"), ts, tie,
-                             "_rise", "_fall"))
-
-
-def armed_deadlines(events: DataFrame, key: str, ts: str, tie: str, hold_ms: int) -> DataFrame:
-    """Every deadline armed in a segment and what settled it: ``key, alert_ms, _end``.
-
-    ``_end`` is the time of the rise that armed the next deadline (this one had
-    fired by then) or of the closing fall (it fires unless the fall came first),
-    and null while nothing has settled it. Each segment is read once in order with
-    a single pending deadline in memory, however long it is.
+    An incoming deadline fires at the first rise that reaches it, the ``entry``, which
+    arms the next one. ``_chains`` holds the deadlines pending now, in order, each with
+    the entries that lead to it.
     """
-    def settle(batches):
-        import pyarrow as pa
 
-        segment, deadline = None, None
+    def __init__(self, hold_ms: int):
+        self.resets, self.after = False, None
+        self._hold, self._chains = hold_ms, deque()
+        self._latest, self._open = None, True
+
+    def rise(self, at: int) -> None:
+        if self.resets:
+            if self.after is None or at >= self.after:
+                self.after = at + self._hold
+            return
+        entries = []
+        while self._chains and self._chains[0][0] <= at:
+            fired = self._chains.popleft()[1]
+            entries = fired + entries if entries else fired
+        if self._latest is None:
+            self._latest = at + self._hold  # what came before this rise armed no later deadline
+        if self._open:
+            entries.append(at)
+            self._open = at < self._latest
+        if entries:
+            self._chains.append((at + self._hold, entries))
+
+    def fall(self) -> None:
+        self.resets, self.after = True, None
+        self._chains.clear()
+
+    def steps(self) -> list[tuple[int, int]]:
+        """(``entry``, deadline at the end), ascending; neighbours of equal outcome are one."""
+        pairs = sorted((entry, deadline) for deadline, entries in self._chains for entry in entries)
+        return [p for p, following in zip(pairs, [*pairs[1:], (None, None)]) if p[1] != following[1]]
+
+
+def pending_after(deadline: int | None, after: int | None, resets: bool, steps: list[tuple[int, int]]) -> int | None:
+    """The deadline pending after a slice that began with ``deadline``."""
+    if resets:
+        return after
+    return next((end for entry, end in steps if deadline is None or entry >= deadline), deadline)
+
+
+class Trace(NamedTuple):
+    """``fired``: ``key, alert_ms``. ``slices``: for each slice with a rise or fall the deadline
+    pending ``before`` and ``after`` it, and whether it is the key's ``last``."""
+
+    fired: DataFrame
+    slices: DataFrame
+
+
+def _moves(df: DataFrame, key: str, ts: str, tie: str, value: str, slice_ms: int) -> DataFrame:
+    """The readings that rise or fall: ``key, _slice, ts, tie, _rise``."""
+    known = (df.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).select(key, ts, tie, value)
+             .withColumn(SLICE, bucket_of(ts, slice_ms)))
+    before = ordered_scan(known, [key], [ts, tie], SLICE, [Scan("_prev", "last", F.col(value))], exclusive=True)
+    return before.where(F.col(value) != F.col("_prev")).select(key, SLICE, ts, tie, (F.col(value) > F.col("_prev")).alias("_rise"))
+
+
+def trace_alerts(df: DataFrame, key: str, ts: str, tie: str, value: str, hold_ms: int, slice_ms: int = HOUR_MS,
+                 start: DataFrame | None = None) -> Trace:
+    """Follow every key's deadline through its readings. ``start`` (``key, deadline``) gives
+    deadlines that are pending before the first one."""
+    import pyarrow as pa
+
+    name, kind = df.schema[key].dataType.simpleString(), to_arrow_type(df.schema[key].dataType)
+    long, steps_type = pa.int64(), pa.list_(pa.struct([("entry", pa.int64()), ("deadline", pa.int64())]))
+
+    def table(columns, kinds, names) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def done(found):
+            return table(zip(*[(*own, e.after, e.resets, [{"entry": a, "deadline": b} for a, b in e.steps()]) for own, e in found]) if found
+                         else [[]] * 5, [kind, long, long, pa.bool_(), steps_type], [key, SLICE, "after", "resets", "steps"])
+
+        current, effect = None, None
         for batch in batches:
-            keys, alerts, ends = [], [], []
-
-            def settled(end):
-                if deadline is not None:
-                    keys.append(segment[0])
+            found = []
+            for *own, at, rise in zip(*(c.to_pylist() for c in batch.columns)):
+                if own != current:
+                    if current:
+                        found.append((current, effect))
+                    current, effect = own, Effect(hold_ms)
+                effect.rise(at) if rise else effect.fall()
+            yield done(found)
+        if current:
+            yield done([(current, effect)])
+
+    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def done(found):
+            return table(zip(*found) if found else [[]] * 5, [kind, long, long, long, pa.bool_()], [key, SLICE, "before", "after", "last"])
+
+        waiting = None
+        for batch in batches:
+            found = []
+            for own, at, after, resets, steps in zip(*(c.to_pylist() for c in batch.columns)):
+                same = waiting is not None and waiting[0] == own
+                if waiting is not None:
+                    found.append((*waiting, not same))
+                before = waiting[3] if same else None
+                waiting = (own, at, before, pending_after(before, after, resets, [(s["entry"], s["deadline"]) for s in steps or []]))
+            yield done(found)
+        if waiting is not None:
+            yield done([(*waiting, True)])
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, deadline = None, None
+        for batch in batches:
+            keys, alerts = [], []
+            for *own, at, rise in zip(*(c.to_pylist() for c in batch.columns)):
+                if own != current:
+                    current, deadline = own, None
+                if rise is None:
+                    deadline = at
+                    continue
+                if deadline is not None and at >= deadline:
+                    keys.append(own[0])
                     alerts.append(deadline)
-                    ends.append(end)
-
-            for name, seg_t, seg_s, at, rise in zip(*(c.to_pylist() for c in batch.columns)):
-                if segment != (name, seg_t, seg_s):
-                    settled(None)
-                    segment, deadline = (name, seg_t, seg_s), None
+                    deadline = None
                 if not rise:
-                    settled(at)
                     deadline = None
-                elif deadline is None or at >= deadline:
-                    settled(at)
+                elif deadline is None:
                     deadline = at + hold_ms
-            yield pa.RecordBatch.from_arrays([pa.array(keys, kind), pa.array(alerts, pa.int64()), pa.array(ends, pa.int64())],
-                                             names=[key, "alert_ms", "_end"])
-        if deadline is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([segment[0]], kind), pa.array([deadline], pa.int64()), pa.array([None], pa.int64())],
-                                             names=[key, "alert_ms", "_end"])
+            yield table([keys, alerts], [kind, long], [key, "alert_ms"])
+
+    moves = _moves(df, key, ts, tie, value, slice_ms)
+    in_order = moves.repartition(key, SLICE).sortWithinPartitions(key, SLICE, ts, tie).select(key, SLICE, ts, "_rise")
+    effects = in_order.mapInArrow(summarise, f"`{key}` {name}, {SLICE} long, {_EFFECT}")
+    if start is not None:
+        none = F.array().cast("array<struct<entry:long,deadline:long>>")
+        effects = effects.unionByName(start.select(key, F.lit(_BEFORE_ALL).alias(SLICE), F.col("deadline").alias("after"),
+                                                   F.lit(True).alias("resets"), none.alias("steps")))
+    slices = (effects.repartition(key).sortWithinPartitions(key, SLICE)
+              .mapInArrow(carry, f"`{key}` {name}, {SLICE} long, before long, after long, last boolean"))
+    entering = slices.where("before IS NOT NULL").select(
+        key, SLICE, F.col("before").alias(ts), F.lit(None).cast(df.schema[tie].dataType).alias(tie), F.lit(None).cast("boolean").alias("_rise"))
+    again = (moves.unionByName(entering).repartition(key, SLICE)
+             .sortWithinPartitions(key, SLICE, F.col("_rise").isNotNull(), ts, tie).select(key, SLICE, ts, "_rise"))
+    return Trace(again.mapInArrow(replay, f"`{key}` {name}, alert_ms long"), slices)
+
+
+def all_alerts(trace: Trace, key: str) -> DataFrame:
+    """``key, alert_ms`` of every deadline that fired or is left pending at the end."""
+    return trace.fired.unionByName(trace.slices.where("last AND after IS NOT NULL").select(key, F.col("after").alias("alert_ms")))
+
 
-    kind = to_arrow_type(events.schema[key].dataType)
-    in_order = (events.select(key, F.col("_seg.t").alias("_seg_t"), F.col("_seg.s").alias("_seg_s"), ts, tie, "_rise")
-                .repartition(key, "_seg_t", "_seg_s").sortWithinPartitions(key, "_seg_t", "_seg_s", ts, tie))
-    schema = f"`{key}` {events.schema[key].dataType.simpleString()}, alert_ms long, _end long"
-    return in_order.select(key, "_seg_t", "_seg_s", ts, "_rise").mapInArrow(settle, schema)
+def with_message(alerts: DataFrame, key: str, message: str = DEFAULT_MESSAGE) -> DataFrame:
+    return alerts.withColumn("message", F.format_string(message, F.col(key)))
 
 
 def rising_alerts(df: DataFrame, key: str = "sensor_id", ts: str = "ts_ms",
                   tie: str = "ingest_seq", value: str = "temperature", hold_ms: int = 1000,
-                  bucket_ms: int = 60_000, message: str = DEFAULT_MESSAGE) -> DataFrame:
+                  slice_ms: int = HOUR_MS, message: str = DEFAULT_MESSAGE) -> DataFrame:
     """One row per firing: ``key, alert_ms, message``."""
-    armed = armed_deadlines(_segments(df, key, ts, tie, value, bucket_ms), key, ts, tie, hold_ms)
-    fired = armed.where(F.col("_end").isNull() | (F.col("alert_ms") <= F.col("_end")))
-    return fired.select(key, "alert_ms").withColumn("message", F.format_string(message, F.col(key)))
+    return with_message(all_alerts(trace_alerts(df, key, ts, tie, value, hold_ms, slice_ms), key), key, message)

@@ -54,7 +54,8 @@ def watermark_in_force(df: DataFrame, arrival_order: str, ts_col: str, delay_ms:
 
 def mark_late(df: DataFrame, ts_col: str, window_ms: int, watermark_col: str = "watermark_ms",
               end: str = "window_end_ms", flag: str = "dropped") -> DataFrame:
-    """Add the row's window end and whether the watermark had closed it."""
-    window_end = floor_to(ts_col, window_ms) + F.lit(window_ms)
-    return (df.withColumn(end, window_end)
-              .withColumn(flag, F.col(end) <= F.col(watermark_col)))
+    """Add the row's window end and whether the watermark had closed it. A window
+    that ends beyond the largest 64-bit time has a null end and is never closed."""
+    window_end = F.try_add(floor_to(ts_col, window_ms), F.lit(window_ms))
+    closed = F.coalesce(F.col(end) <= F.col(watermark_col), F.lit(False))
+    return df.withColumn(end, window_end).withColumn(flag, closed)

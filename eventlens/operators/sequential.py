@@ -16,26 +16,30 @@ from eventlens.operators.ordered import Scan, keyed_row_number, ordered_scan
 
 
 def count_windows(df: DataFrame, keys: Sequence[str], order: Sequence[str], size: int,
-                  bucket: Column, elements: str, elements_name: str = "elements",
-                  index: str = "window_index") -> DataFrame:
+                  bucket: Column | str, elements: str, elements_name: str = "elements",
+                  index: str = "window_index", earlier: str | None = None, extra: Sequence[Column] = ()) -> DataFrame:
     """Group every ``size`` consecutive rows of a key along ``order``.
 
     Returns one row per complete window: ``keys..., window_index`` (from 0)
     and ``elements_name``, the window's ``elements`` values in order. An
     incomplete last window emits nothing. Each group holds ``size`` rows, so
-    the final aggregation never gathers more than that per group.
+    the final aggregation never gathers more than that per group. ``earlier`` names
+    a column with the number of the key's rows that come before those of ``df``;
+    ``extra`` are further aggregates of a window's rows.
     """
     if size < 1:
         raise ValueError("size must be at least 1")
     keys = list(keys)
     numbered = keyed_row_number(df, keys, order, bucket, "_pos")
-    win = numbered.withColumn(index, F.floor((F.col("_pos") - 1) / F.lit(size)).cast("long"))
+    position = F.col("_pos") + F.col(earlier) if earlier else F.col("_pos")
+    win = numbered.withColumn(index, F.floor((position - 1) / F.lit(size)).cast("long"))
     grouped = (win.groupBy(*keys, index)
                   .agg(F.count(F.lit(1)).alias("_n"),
                        F.sort_array(F.collect_list(F.struct(F.col("_pos"), F.col(elements).alias("v"))))
-                        .alias("_items")))
+                        .alias("_items"), *extra))
+    names = [c for c in grouped.columns if c not in (*keys, index, "_n", "_items")]
     return (grouped.where(F.col("_n") == F.lit(size))
-                   .select(*keys, index, F.transform("_items", lambda x: x["v"]).alias(elements_name)))
+                   .select(*keys, index, F.transform("_items", lambda x: x["v"]).alias(elements_name), *names))
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], step: str,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.temperature import CONVERSIONS, job_conversion
-from eventlens.functions.time import HOUR_MS, format_utc, utc_day
+from eventlens.functions.time import DAY_MS, HOUR_MS, bucket_of, format_utc, utc_day
 from eventlens.operators.alerts import rising_alerts
 from eventlens.operators.approx import approx_distinct_per_window, approx_median_per_window
 from eventlens.operators.event_time import assign_event_time, mark_late, watermark_in_force
@@ -22,10 +22,10 @@ from eventlens.operators.sequential import count_windows
 from eventlens.operators.transforms import convert_temperature
 from eventlens.operators.windows import assign_tumbling_window, window_aggregate
 from eventlens.sinks.console import preview
+from eventlens.sinks.current import CurrentTable
 from eventlens.session import new_work_dir
 from eventlens.sinks.tables import write_and_read
 from eventlens.sources.tables import read_table
-from eventlens.streaming.result_tables import BatchTable
 
 WINDOW_MS = 5_000
 DISORDER_MS = 5_000
@@ -153,15 +153,18 @@ def sensor_average_revisions(spark: SparkSession, root: str, delay_ms: int = DIS
 
 
 def sensor_average_revision_job(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Report every window's first average, then write the revised ones over it in the
-    same table, ``averages``. Returns the windows that late readings touched."""
+    """Report every window's first average, then write the revised ones over it. The current
+    records of ``averages`` are every window's latest average. Returns the windows that
+    late readings touched."""
     base = work_dir or new_work_dir(spark, "average-revisions")
     windows = write_and_read(sensor_average_revisions(spark, root), f"{base}/windows")
     late = windows.where("late_readings > 0")
-    averages = BatchTable(f"{base}/averages", T.StructType.fromDDL(
-        "sensor_id string, window_end_ms long, avg_temperature double"))
-    averages.write(windows.withColumn("avg_temperature", F.col("first_average")), 0)
-    averages.write(late.withColumn("avg_temperature", F.col("revised_average")), 1)
+    averages = CurrentTable(f"{base}/averages", T.StructType.fromDDL(
+        "sensor_id string, window_end_ms long, avg_temperature double, day long"), "day")
+    report = lambda rows, average: rows.select("sensor_id", "window_end_ms", F.col(average).alias("avg_temperature"),
+                                               bucket_of("window_end_ms", DAY_MS).alias("day"))
+    averages.revise(0, averages.read(spark, 0), report(windows, "first_average"))
+    averages.revise(1, report(late, "first_average"), report(late, "revised_average"))
     return late
 
 

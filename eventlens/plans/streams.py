@@ -13,7 +13,7 @@ from eventlens.functions.time import format_utc
 from eventlens.session import new_work_dir
 from eventlens.sources.tables import read_table_stream
 from eventlens.sources.text import read_stamped_text_stream
-from eventlens.streaming import jobs
+from eventlens.streaming import jobs, revisions
 
 
 def _dirs(spark: SparkSession, purpose: str, work_dir: str | None) -> tuple[str, str]:
@@ -72,7 +72,7 @@ def sensor_rising_alert_job(spark: SparkSession, root: str, work_dir: str | None
     """Rising-temperature alerts of all readings landed so far; a late reading
     withdraws the alerts it disproves."""
     stream = read_table_stream(spark, root, "readings", max_files_per_trigger)
-    return jobs.run_revised_alerts(stream, work_dir or new_work_dir(spark, "rising-alerts"))
+    return revisions.run_revised_alerts(stream, work_dir or new_work_dir(spark, "rising-alerts"))
 
 
 def count_window_sink_job(spark: SparkSession, root: str, work_dir: str | None = None,
@@ -80,7 +80,7 @@ def count_window_sink_job(spark: SparkSession, root: str, work_dir: str | None =
     """Count windows of three readings of all rows landed so far, delivered to a
     lifecycle sink; a late copy has the groups it changes delivered again."""
     stream = read_table_stream(spark, root, "readings", max_files_per_trigger)
-    return jobs.run_revised_count_windows(stream, work_dir or new_work_dir(spark, "count-window-sink"))
+    return revisions.run_revised_count_windows(stream, work_dir or new_work_dir(spark, "count-window-sink"))
 
 
 def event_line_max_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

@@ -118,6 +118,19 @@ class JsonLines:
         pass
 
 
+class KeepRecords:
+    """Receives records and returns them as they are."""
+
+    def open(self, partition_id: int, epoch_id: int) -> bool:
+        return True
+
+    def process(self, row: dict) -> dict:
+        return row
+
+    def close(self, error) -> None:
+        pass
+
+
 def deliver_epoch(df: DataFrame, sink, folder: str, epoch_id: int = 0) -> None:
     """Run ``sink`` over the rows and write the lines it returns to the epoch's own
     folder under ``folder``, replacing an earlier delivery of the same epoch."""
@@ -137,6 +150,27 @@ def deliver_epoch(df: DataFrame, sink, folder: str, epoch_id: int = 0) -> None:
     df.mapInArrow(run, "value string").write.mode("overwrite").text(f"{folder}/epoch-{int(epoch_id):08d}")
 
 
+def deliver_records(df: DataFrame, sink, epoch_id: int = 0) -> DataFrame:
+    """The records that ``sink`` returns for the rows, in the same columns. It is opened and
+    closed once per partition, whenever Spark computes the result."""
+    names = df.columns
+
+    def run(batches):
+        import pyarrow as pa
+
+        if not sink.open(TaskContext.get().partitionId(), epoch_id):
+            return
+        try:
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist([sink.process(r) for r in batch.to_pylist()], schema=batch.schema)
+        except Exception as exc:
+            sink.close(exc)
+            raise
+        sink.close(None)
+
+    return df.mapInArrow(run, df.schema).select(names)
+
+
 def delivered(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The records of all epochs delivered to ``folder``."""
     return spark.read.schema(schema).json(f"{folder}/epoch-*")

@@ -54,19 +54,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-#: Default micro-batch size per core of the cluster, in bytes of input files.
-BYTES_PER_CORE_PER_TRIGGER = 128 * 1024 * 1024
+#: Default micro-batch size, in bytes of input files. Which rows a watermark drops depends
+#: on where one batch ends and the next begins, so the size is the same on every cluster.
+BYTES_PER_TRIGGER = 16 * 1024 ** 3
 
 
-def rate_limit(spark: SparkSession, reader, max_files_per_trigger: int | None,
-                max_bytes_per_trigger: int | None):
+def rate_limit(reader, max_files_per_trigger: int | None, max_bytes_per_trigger: int | None):
     """Bound each micro-batch: by file count when asked, else by bytes (by
-    default about 128 MiB of input per core), so a first run over a large
-    table proceeds in batches the cluster can hold instead of one batch."""
+    default ``BYTES_PER_TRIGGER``), so a first run over a large table proceeds
+    in batches the cluster can hold instead of one batch."""
     if max_files_per_trigger:
         return reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    limit = max_bytes_per_trigger or BYTES_PER_CORE_PER_TRIGGER * spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", limit)
+    return reader.option("maxBytesPerTrigger", max_bytes_per_trigger or BYTES_PER_TRIGGER)
 
 
 def read_table_stream(spark: SparkSession, root: str, name: str,
@@ -79,8 +78,8 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     in any store, only as the match of a pattern.
     """
     path = table_path(root, name)
-    reader = rate_limit(spark, spark.readStream.schema(SCHEMAS[name]), max_files_per_trigger,
-                         max_bytes_per_trigger)
+    reader = rate_limit(spark.readStream.schema(SCHEMAS[name]), max_files_per_trigger,
+                        max_bytes_per_trigger)
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
@@ -88,6 +87,6 @@ def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
                        max_files_per_trigger: int | None = None,
                        max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Stream a landing folder of parquet files with a declared schema."""
-    reader = rate_limit(spark, spark.readStream.schema(schema), max_files_per_trigger,
-                         max_bytes_per_trigger)
+    reader = rate_limit(spark.readStream.schema(schema), max_files_per_trigger,
+                        max_bytes_per_trigger)
     return reader.parquet(folder)

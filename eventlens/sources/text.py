@@ -20,15 +20,15 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_text_stream(spark: SparkSession, folder: str,
                      max_files_per_trigger: int | None = None,
-                     max_bytes_per_trigger: int | None = None) -> DataFrame:
-    """Stream a landing folder of newline-delimited text files.
+                     max_bytes_per_trigger: int | None = None, delimiter: str = "\n") -> DataFrame:
+    """Stream a landing folder of text files whose records end in ``delimiter``.
 
     New files are picked up as they land; the stream's checkpoint records
     which files were consumed, so a restart neither re-reads nor skips one.
     Micro-batches are bounded as for table streams.
     """
-    reader = rate_limit(spark, spark.readStream.format("text").option("lineSep", "\n"), max_files_per_trigger,
-                         max_bytes_per_trigger)
+    reader = rate_limit(spark.readStream.format("text").option("lineSep", delimiter), max_files_per_trigger,
+                        max_bytes_per_trigger)
     return reader.load(folder)
 
 

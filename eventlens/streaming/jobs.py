@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.temperature import job_conversion
+from eventlens.operators.alerts import trace_alerts, with_message
 from eventlens.operators.event_time import assign_event_time
 from eventlens.operators.joins import stream_interval_join
 from eventlens.operators.metrics import RECORD_COUNT_METRIC
@@ -32,7 +33,6 @@ from eventlens.operators.transforms import (good_events, parse_event_lines, quar
 from eventlens.operators.windows import window_aggregate
 from eventlens.functions.keys import is_even
 from eventlens.sinks.tables import write_and_read
-from eventlens.streaming.recompute import run_recomputed
 from eventlens.streaming.result_tables import BatchTable
 from eventlens.streaming.runner import run_foreach_batch, run_to_files
 
@@ -50,8 +50,8 @@ def run_sensor_average(readings: DataFrame, result: str, checkpoint: str,
     """Incremental 5 s sensor averages in which every reading counts, however
     late: each batch adds its per-window sums and counts to the result."""
     spark = readings.sparkSession
-    table = BatchTable(result, _schema(("sensor_id", _S), ("window_start_ms", _L),
-                                       ("window_end_ms", _L), ("total", _D), ("n", _L)))
+    table = BatchTable(result, _schema(("sensor_id", _S), ("window_end_ms", _L), ("total", _D), ("n", _L)),
+                       ["sensor_id", "window_end_ms"], {"total": "sum", "n": "sum"})
     src = assign_event_time(readings.where(F.col("ts_ms").isNotNull()), "ts_ms", "event_time")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -61,9 +61,8 @@ def run_sensor_average(readings: DataFrame, result: str, checkpoint: str,
         table.write(partial, batch_id)
 
     run_foreach_batch(src, per_batch, checkpoint)
-    merged = table.merged(spark, ["sensor_id", "window_end_ms"],
-                          [(F.sum("total") / F.sum("n")).alias("avg_temperature")])
-    return merged.select("sensor_id", "window_end_ms", "avg_temperature")
+    average = F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("avg_temperature")
+    return table.current(spark).select("sensor_id", "window_end_ms", average)
 
 
 def run_sensor_average_watermarked(readings: DataFrame, result: str, checkpoint: str,
@@ -90,7 +89,8 @@ def run_event_line_windows(lines: DataFrame, result: str, quarantine_path: str,
     and the quarantine reader."""
     spark = lines.sparkSession
     table = BatchTable(result, _schema(("key", _S), ("window_start_ms", _L), ("window_end_ms", _L),
-                                       ("n", _L), ("min_ts_ms", _L), ("max_ts_ms", _L)))
+                                       ("n", _L), ("min_ts_ms", _L), ("max_ts_ms", _L)),
+                       ["key", "window_start_ms", "window_end_ms"], {"n": "sum", "min_ts_ms": "min", "max_ts_ms": "max"})
     bad = BatchTable(quarantine_path, _schema(("line_no", _L), ("line", _S), ("reason", _S)))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -104,10 +104,7 @@ def run_event_line_windows(lines: DataFrame, result: str, quarantine_path: str,
         parsed.unpersist()
 
     run_foreach_batch(lines, per_batch, checkpoint)
-    merged = table.merged(spark, ["key", "window_start_ms", "window_end_ms"],
-                          [F.sum("n").alias("n"), F.min("min_ts_ms").alias("min_ts_ms"),
-                           F.max("max_ts_ms").alias("max_ts_ms")])
-    return merged, bad.read(spark).drop("batch_id")
+    return table.current(spark), bad.read(spark).drop("batch_id")
 
 
 def run_event_line_max_watermarked(lines: DataFrame, result: str, checkpoint: str,
@@ -154,8 +151,8 @@ def run_word_count_windows(lines: DataFrame, result: str, checkpoint: str,
     """Word counts per arrival window, upserted batch by batch: each batch
     adds its counts per ``(word, window)`` and the reader sums them."""
     spark = lines.sparkSession
-    table = BatchTable(result, _schema(("word", _S), ("window_start_ms", _L),
-                                       ("window_end_ms", _L), ("count", _L)))
+    table = BatchTable(result, _schema(("word", _S), ("window_start_ms", _L), ("window_end_ms", _L), ("count", _L)),
+                       ["word", "window_start_ms", "window_end_ms"], {"count": "sum"})
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         words = tokenize_lines(batch.select("line", "arrival_ms"), keep=("arrival_ms",), position=None)
@@ -164,8 +161,7 @@ def run_word_count_windows(lines: DataFrame, result: str, checkpoint: str,
         table.write(partial, batch_id)
 
     run_foreach_batch(lines, per_batch, checkpoint)
-    return table.merged(spark, ["word", "window_start_ms", "window_end_ms"],
-                        [F.sum("count").alias("count")])
+    return table.current(spark)
 
 
 def run_word_count_upsert(lines: DataFrame, result: str, checkpoint: str) -> DataFrame:
@@ -173,11 +169,11 @@ def run_word_count_upsert(lines: DataFrame, result: str, checkpoint: str) -> Dat
     in state, and after every batch the changed counts are upserted into the
     result table keyed by word."""
     spark = lines.sparkSession
-    table = BatchTable(result, _schema(("word", _S), ("count", _L)))
+    table = BatchTable(result, _schema(("word", _S), ("count", _L)), ["word"])
     words = tokenize_lines(lines.select("line"), keep=(), position=None)
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     run_foreach_batch(counts, lambda b, i: table.write(b, i), checkpoint, output_mode="update")
-    return table.latest(spark, ["word"])
+    return table.current(spark)
 
 
 def run_word_count_processing_time(lines: DataFrame, result: str, checkpoint: str,
@@ -187,8 +183,8 @@ def run_word_count_processing_time(lines: DataFrame, result: str, checkpoint: st
     upserted after each batch and windows older than one window length are
     evicted from state."""
     spark = lines.sparkSession
-    table = BatchTable(result, _schema(("word", _S), ("window_start_ms", _L),
-                                       ("window_end_ms", _L), ("count", _L)))
+    table = BatchTable(result, _schema(("word", _S), ("window_start_ms", _L), ("window_end_ms", _L), ("count", _L)),
+                       ["word", "window_start_ms", "window_end_ms"])
     words = (tokenize_lines(lines.select("line"), keep=(), position=None)
              .withColumn("processing_time", F.current_timestamp())
              .withWatermark("processing_time", window))
@@ -197,7 +193,7 @@ def run_word_count_processing_time(lines: DataFrame, result: str, checkpoint: st
                    .select("word", F.unix_millis("w.start").alias("window_start_ms"),
                            F.unix_millis("w.end").alias("window_end_ms"), "count"))
     run_foreach_batch(counts, lambda b, i: table.write(b, i), checkpoint, output_mode="update")
-    return table.latest(spark, ["word", "window_start_ms", "window_end_ms"])
+    return table.current(spark)
 
 
 # ---------------------------------------------------------------- counting
@@ -252,19 +248,16 @@ def run_count_windows(readings: DataFrame, sink_folder: str, state_path: str, ch
     from eventlens.sinks.lifecycle import JsonLines, deliver_epoch, delivered
     spark = readings.sparkSession
     pending_t = T.ArrayType(T.StructType([T.StructField("seq", _L), T.StructField("v", _D)]))
-    state = BatchTable(state_path, _schema(("sensor_id", _S), ("rows_seen", _L), ("pending", pending_t)))
+    state = BatchTable(state_path, _schema(("sensor_id", _S), ("rows_seen", _L), ("pending", pending_t)), ["sensor_id"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("sensor_id", "ingest_seq", "temperature")
-        prev = (state.read(spark).where(F.col("batch_id") < batch_id)
-                     .groupBy("sensor_id")
-                     .agg(F.max_by(F.struct("rows_seen", "pending"), "batch_id").alias("s"))
-                     .join(rows.select("sensor_id").distinct(), "sensor_id", "left_semi"))
+        prev = state.current(spark, batch_id).join(rows.select("sensor_id").distinct(), "sensor_id", "left_semi")
         carry = prev.select("sensor_id", F.lit(0).alias("phase"), F.lit(None).cast("long").alias("seq"),
                             F.lit(None).cast("double").alias("v"),
-                            (F.col("s.rows_seen") - F.size("s.pending")).alias("w"),
+                            (F.col("rows_seen") - F.size("pending")).alias("w"),
                             F.lit(False).alias("real"), F.lit(-1).cast("long").alias("bucket"))
-        pending = prev.select("sensor_id", F.inline("s.pending")).select(
+        pending = prev.select("sensor_id", F.inline("pending")).select(
             "sensor_id", F.lit(1).alias("phase"), "seq", "v", F.lit(1).cast("long").alias("w"),
             F.lit(True).alias("real"), F.lit(-1).cast("long").alias("bucket"))
         new = rows.select("sensor_id", F.lit(2).alias("phase"), F.col("ingest_seq").alias("seq"),
@@ -303,122 +296,62 @@ def run_running_totals(steps: DataFrame, result: str, checkpoint: str, start: fl
     keeps the step count and sum per sensor in state; changed sensors are
     upserted after each batch. Returns ``sensor_id, steps, final_level``."""
     spark = steps.sparkSession
-    table = BatchTable(result, _schema(("sensor_id", _S), ("steps", _L), ("step_sum", _D)))
+    table = BatchTable(result, _schema(("sensor_id", _S), ("steps", _L), ("step_sum", _D)), ["sensor_id"])
     agg = steps.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("steps"),
                                          F.sum("step").alias("step_sum"))
     run_foreach_batch(agg, lambda b, i: table.write(b, i), checkpoint, output_mode="update")
-    latest = table.latest(spark, ["sensor_id"])
-    return latest.select("sensor_id", "steps",
-                         (F.lit(float(start)) + F.coalesce(F.col("step_sum"), F.lit(0.0))).alias("final_level"))
+    return table.current(spark).select("sensor_id", "steps",
+        (F.lit(float(start)) + F.coalesce(F.col("step_sum"), F.lit(0.0))).alias("final_level"))
 
 
 def run_rising_alerts(readings: DataFrame, result: str, state_path: str, checkpoint: str,
-                      hold_ms: int = 1_000, delay_ms: int = 5_000, bucket_ms: int = 60_000) -> DataFrame:
+                      hold_ms: int = 1_000, delay_ms: int = 5_000) -> DataFrame:
     """Rising-temperature alerts over a stream, with event time and a
     watermark ``delay_ms`` behind the highest time seen so far.
 
-    Each micro-batch runs the batch alert's set-based algorithm on the rows
-    the watermark has passed, continuing from every sensor's state: its
-    previous value and last position enter as a first pseudo-row, a pending
-    deadline as a virtual rise. A deadline fires before the first later row
-    at or after it, or once the watermark reaches it; the last one of a
-    sensor may stay pending in state. Rows beyond the watermark wait in a
-    buffer table; rows at or behind the watermark of the batch before are late
-    and dropped, so none can belong before a row already handled. State, buffer and alerts are tables versioned by batch id, so a
-    replayed batch reads the same earlier state and overwrites its own output.
-    Nothing is grouped per sensor in one task: positions and segments come
-    from the skew-safe ordered scan.
+    Each micro-batch follows the deadlines through the rows the watermark has
+    passed, continuing from every sensor's state: its last reading and its pending
+    deadline. A deadline fires before the first later row at or after it, or once the
+    watermark reaches it; the last one of a sensor may stay pending. Rows beyond the
+    watermark wait in a buffer for the next batch; rows at or behind the watermark of
+    the batch before are late and dropped, so none can belong before a row already
+    handled. State, buffer and alerts are tables by batch id, so a replayed batch reads
+    the same earlier state and overwrites its own output. No sensor is read by a single
+    task (see ``operators.alerts``).
     """
-    from eventlens.operators.alerts import DEFAULT_MESSAGE, _first_segment, _segments, armed_deadlines
     spark = readings.sparkSession
     key, ts, tie, value = "sensor_id", "ts_ms", "ingest_seq", "temperature"
     alerts = BatchTable(result, _schema((key, _S), ("alert_ms", _L)))
-    state = BatchTable(f"{state_path}/sensors", _schema((key, _S), ("prev", _D), ("last_ts", _L),
-                                                        ("last_seq", _L), ("deadline", _L)))
+    state = BatchTable(f"{state_path}/sensors", _schema((key, _S), (value, _D), (ts, _L), (tie, _L), ("deadline", _L)), [key])
     buffer = BatchTable(f"{state_path}/buffer", _schema((key, _S), (ts, _L), (tie, _L), (value, _D)))
     highest = BatchTable(f"{state_path}/highest", _schema(("max_ts", _L),))
-    big = F.lit(-(2 ** 63))
-
-    def latest(table: BatchTable, batch_id: int) -> DataFrame:
-        versions = table.read(spark).where(F.col("batch_id") < batch_id)
-        newest = versions.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-        return versions.join(newest, [key, "batch_id"], "left_semi").drop("batch_id")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         new = batch.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).select(key, ts, tie, value)
-        seen = highest.read(spark).where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+        seen = highest.of_batch(spark, batch_id - 1).first()
         if seen is not None:
-            new = new.where(F.col(ts) > F.lit(max(seen, 0) - delay_ms))
+            new = new.where(F.col(ts) > F.lit(seen.max_ts - delay_ms))
         new = new.persist()
-        now = new.agg(F.max(ts)).first()[0]
-        top = max(x for x in (seen, now, 0) if x is not None)
-        horizon = max(top, 0) - delay_ms
-        prior = latest(state, batch_id)
-        waiting = latest(buffer, batch_id).where(F.col(ts).isNotNull())
-        touched = new.select(key).union(waiting.select(key)).distinct()
-        due = prior.where(F.col("deadline") <= F.lit(horizon)).select(key)
-        active = touched.union(due).distinct()
+        top = max(0, seen.max_ts if seen else 0, new.agg(F.max(ts)).first()[0] or 0)
+        horizon = F.lit(top - delay_ms)
+        pool = new.unionByName(buffer.of_batch(spark, batch_id - 1))
+        ready = pool.where(F.col(ts) <= horizon)
+        prior = state.current(spark, batch_id)
+        active = ready.select(key).union(prior.where(F.col("deadline") <= horizon).select(key)).distinct()
         before = prior.join(active, key, "left_semi")
-        pool = new.unionByName(waiting)
-        ready = pool.where(F.col(ts) <= F.lit(horizon))
-        pseudo = before.select(key, F.col("last_ts").alias(ts), F.col("last_seq").alias(tie),
-                               F.col("prev").alias(value))
-        rows = ready.unionByName(pseudo)
-        events = _segments(rows, key, ts, tie, value, bucket_ms)
-        virtual = before.where(F.col("deadline").isNotNull()).select(
-            key, _first_segment().alias("_seg"), (F.col("deadline") - F.lit(hold_ms)).alias(ts),
-            big.alias(tie), F.lit(True).alias("_rise"), F.lit(False).alias("_fall"))
-        chains = armed_deadlines(events.unionByName(virtual), key, ts, tie, hold_ms).persist()
-        fired = chains.where(F.when(F.col("_end").isNull(), F.col("alert_ms") <= F.lit(horizon))
-                              .otherwise(F.col("alert_ms") <= F.col("_end")))
-        alerts.write(fired.select(key, "alert_ms"), batch_id)
-        pending = (chains.where(F.col("_end").isNull() & (F.col("alert_ms") > F.lit(horizon)))
-                         .groupBy(key).agg(F.max("alert_ms").alias("deadline")))
-        last = rows.groupBy(key).agg(F.max_by(F.struct(value, ts, tie), F.struct(ts, tie)).alias("l"))
-        state.write(last.join(pending, key, "left").select(
-            key, F.col(f"l.{value}").alias("prev"), F.col(f"l.{ts}").alias("last_ts"),
-            F.col(f"l.{tie}").alias("last_seq"), "deadline"), batch_id)
-        markers = touched.select(key, F.lit(None).cast("long").alias(ts), F.lit(None).cast("long").alias(tie),
-                                 F.lit(None).cast("double").alias(value))
-        buffer.write(pool.where(F.col(ts) > F.lit(horizon)).unionByName(markers), batch_id)
+        rows = ready.unionByName(before.select(key, ts, tie, value))
+        trace = trace_alerts(rows, key, ts, tie, value, hold_ms, start=before.where("deadline IS NOT NULL").select(key, "deadline"))
+        pending = trace.slices.where("last AND after IS NOT NULL").select(key, F.col("after").alias("deadline")).persist()
+        alerts.write(trace.fired.unionByName(pending.where(F.col("deadline") <= horizon).withColumnRenamed("deadline", "alert_ms")), batch_id)
+        last = rows.groupBy(key).agg(F.max_by(F.struct(value, ts, tie), F.struct(ts, tie)).alias("_last")).select(key, "_last.*")
+        state.write(last.join(pending.where(F.col("deadline") > horizon), key, "left"), batch_id)
+        buffer.write(pool.where(F.col(ts) > horizon), batch_id)
         highest.write(spark.createDataFrame([(int(top),)], "max_ts bigint"), batch_id)
-        chains.unpersist()
+        pending.unpersist()
         new.unpersist()
 
     run_foreach_batch(readings, per_batch, checkpoint)
-    return (alerts.read(spark).drop("batch_id")
-                  .withColumn("message", F.format_string(DEFAULT_MESSAGE, F.col(key))))
-
-
-def run_revised_alerts(readings: DataFrame, base: str) -> DataFrame:
-    """Rising-temperature alerts that always follow from all readings landed so far:
-    ``sensor_id, alert_ms, message``. Everything lies under ``base``."""
-    from eventlens.operators.alerts import rising_alerts
-    alerts = BatchTable(f"{base}/result", _schema(("sensor_id", _S), ("alert_ms", _L), ("message", _S)))
-    rows = readings.select("sensor_id", "ts_ms", "ingest_seq", "temperature")
-    newest = run_recomputed(rows, "sensor_id", lambda known, batch_id: alerts.write(rising_alerts(known), batch_id), base)
-    return alerts.read(readings.sparkSession).join(newest, ["sensor_id", "batch_id"], "left_semi").drop("batch_id")
-
-
-def run_revised_count_windows(readings: DataFrame, base: str, size: int = 3) -> DataFrame:
-    """Count windows of all readings landed so far, by ``ingest_seq``. The windows of
-    every sensor in a batch are delivered under the batch's id and stand in for
-    the sensor's earlier ones."""
-    from eventlens.operators.ordered import order_buckets
-    from eventlens.operators.sequential import count_windows
-    from eventlens.sinks.lifecycle import JsonLines, deliver_epoch, delivered
-
-    def deliver(known: DataFrame, batch_id: int) -> None:
-        windows = count_windows(known, ["sensor_id"], ["ingest_seq"], size, order_buckets(known, "ingest_seq"),
-                                "temperature", "temperatures")
-        deliver_epoch(windows.withColumns({"sink_value": F.lit(1000), "batch_id": F.lit(batch_id)}), JsonLines(),
-                      f"{base}/sink", batch_id)
-
-    newest = run_recomputed(readings.select("sensor_id", "ingest_seq", "temperature"), "sensor_id", deliver, base)
-    schema = _schema(("sensor_id", _S), ("window_index", _L), ("temperatures", T.ArrayType(_D)),
-                     ("sink_value", T.IntegerType()), ("batch_id", _L))
-    received = delivered(readings.sparkSession, f"{base}/sink", schema)
-    return received.join(newest, ["sensor_id", "batch_id"], "left_semi").drop("batch_id")
+    return with_message(alerts.read(spark).drop("batch_id"), key)
 
 
 # ---------------------------------------------------------------- joins
@@ -453,8 +386,8 @@ def run_joined_sum_processing_windows(ticks: DataFrame, probes: DataFrame, resul
     processing time: each micro-batch stamps its pairs with the batch's
     current time and adds its partial sums to the result table."""
     spark = ticks.sparkSession
-    table = BatchTable(result, _schema(("window_start_ms", _L), ("window_end_ms", _L),
-                                       ("pair_sum", _L), ("pairs", _L)))
+    table = BatchTable(result, _schema(("window_start_ms", _L), ("window_end_ms", _L), ("pair_sum", _L), ("pairs", _L)),
+                       ["window_start_ms", "window_end_ms"], {"pair_sum": "sum", "pairs": "sum"})
     pairs = _tick_probe_stream_pairs(ticks, probes, delay, lower_ms, upper_ms)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -465,17 +398,16 @@ def run_joined_sum_processing_windows(ticks: DataFrame, probes: DataFrame, resul
         table.write(partial, batch_id)
 
     run_foreach_batch(pairs, per_batch, checkpoint)
-    return table.merged(spark, ["window_start_ms", "window_end_ms"],
-                        [F.sum("pair_sum").alias("pair_sum"), F.sum("pairs").alias("pairs")])
+    return table.current(spark)
 
 
 # ---------------------------------------------------------------- lines
 
-def run_line_ingest(lines: DataFrame, result: str, checkpoint: str) -> DataFrame:
-    """Land a stream of text lines in a parquet result, one trailing carriage
-    return removed per line; the file sink's log makes each line appear
-    exactly once across restarts."""
-    cleaned = lines.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
-    run_to_files(cleaned, result, checkpoint)
+def run_line_ingest(lines: DataFrame, result: str, checkpoint: str, strip_return: bool = True) -> DataFrame:
+    """Land a stream of text lines in a parquet result, with ``strip_return`` without
+    the carriage return that may end a line; the file sink's log makes each line
+    appear exactly once across restarts."""
+    cleaned = F.regexp_replace("value", r"\r\z", "") if strip_return else F.col("value")
+    run_to_files(lines.select(cleaned.alias("value")), result, checkpoint)
     return lines.sparkSession.read.schema("value string").parquet(result)
 

@@ -2,7 +2,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from eventlens.operators.alerts import rising_alerts
+from eventlens.operators.alerts import Effect, all_alerts, pending_after, rising_alerts, trace_alerts
 from eventlens.sources.tables import read_table
 
 
@@ -64,7 +64,7 @@ def test_alert_message(spark):
                           st.one_of(st.none(), st.integers(0, 4))), min_size=1, max_size=50))
 def test_alerts_match_sequential_model(spark, raw):
     rows = [(k, t, i, None if v is None else float(v)) for i, (k, t, v) in enumerate(raw)]
-    assert _alerts(spark, rows, bucket_ms=700) == sequential_alerts(rows)
+    assert _alerts(spark, rows, slice_ms=700) == sequential_alerts(rows)
 
 
 def test_alerts_on_readings_match_model(spark, data_root):
@@ -78,11 +78,34 @@ def test_alerts_on_readings_match_model(spark, data_root):
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 8000),
                           st.one_of(st.none(), st.integers(0, 6))), min_size=1, max_size=60))
-def test_segments_of_any_length_match_sequential_model(spark, raw):
+def test_slices_shorter_than_the_hold_match_sequential_model(spark, raw):
     rows = [(k, t, i, None if v is None else float(v)) for i, (k, t, v) in enumerate(raw)]
-    assert _alerts(spark, rows, bucket_ms=900) == sequential_alerts(rows)
+    assert _alerts(spark, rows, slice_ms=450) == sequential_alerts(rows)
 
 
 def test_long_rising_run(spark):
     rows = [("s", i * 150, i, float(i)) for i in range(400)] + [("s", 400 * 150, 400, -1.0)]
     assert _alerts(spark, rows) == sequential_alerts(rows)
+
+
+def test_a_sensor_that_never_falls_is_read_in_slices(spark):
+    rows = [("s", i * 37, i, float(i)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "sensor_id string, ts_ms bigint, ingest_seq bigint, temperature double")
+    trace = trace_alerts(df, "sensor_id", "ts_ms", "ingest_seq", "temperature", 1000, 10_000)
+    assert trace.slices.count() == 23
+    assert sorted(map(tuple, all_alerts(trace, "sensor_id").collect())) == sequential_alerts(rows)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(0, 60), min_size=1, max_size=40), st.integers(1, 20))
+def test_effect_of_a_slice_tells_every_incoming_deadline(times, hold):
+    times = sorted(times)
+    effect = Effect(hold)
+    for t in times:
+        effect.rise(t)
+    for incoming in [None, *range(times[0] + hold + 1)]:
+        pending = incoming
+        for t in times:
+            if pending is None or t >= pending:
+                pending = t + hold
+        assert pending_after(incoming, effect.after, effect.resets, effect.steps()) == pending

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import utc_day
 from eventlens.operators.event_time import assign_event_time, mark_late, watermark_in_force
 
 
@@ -23,3 +24,15 @@ def test_event_time_is_an_instant(spark):
     df = spark.createDataFrame([(1777852800123,), (None,)], "ts_ms bigint")
     out = assign_event_time(df).select(F.unix_millis("event_time").alias("back"))
     assert [r.back for r in out.collect()] == [1777852800123, None]
+
+
+def test_the_largest_time_is_kept(spark):
+    last = 2 ** 63 - 1
+    rows = spark.createDataFrame([(5, 100), (last, 100), (None, 100)], "ts_ms long, watermark_ms long")
+    got = {r.ts_ms: (r.window_end_ms, r.dropped) for r in mark_late(rows, "ts_ms", 10).collect()}
+    assert got == {5: (10, True), last: (None, False), None: (None, False)}
+
+
+def test_a_time_in_nanoseconds_has_no_day(spark):
+    rows = spark.createDataFrame([(0,), (1_778_000_000_000_000_000,)], "ts_ms long")
+    assert [str(r.day) for r in rows.select(utc_day("ts_ms").alias("day")).collect()] == ["1970-01-01", "None"]

@@ -8,7 +8,7 @@ from eventlens.operators.sequential import count_windows
 from eventlens.plans import counter, event_lines, sensors, streams, text
 from eventlens.sources.tables import SCHEMAS, read_folder_stream, read_table
 from eventlens.sources.text import read_text_stream
-from eventlens.streaming import jobs
+from eventlens.streaming import jobs, revisions
 from tests.conftest import rows_of
 
 
@@ -286,9 +286,9 @@ def test_late_rows_revise_alerts_and_count_windows(spark, scratch):
     stream = _stream_of(spark, scratch, "readings", batches)
     everything = spark.createDataFrame(batches[0] + batches[1], SCHEMAS["readings"])
     for _ in range(2):  # a restart finds nothing new and changes nothing
-        alerts = jobs.run_revised_alerts(stream, os.path.join(scratch, "alerts"))
+        alerts = revisions.run_revised_alerts(stream, os.path.join(scratch, "alerts"))
         assert rows_of(alerts, ["sensor_id", "alert_ms"]) == rows_of(rising_alerts(everything), ["sensor_id", "alert_ms"])
-        windows = jobs.run_revised_count_windows(stream, os.path.join(scratch, "windows"))
+        windows = revisions.run_revised_count_windows(stream, os.path.join(scratch, "windows"))
         assert rows_of(windows, ["sensor_id", "window_index", "temperatures"]) == [("s", 0, (1.0, 1.5, 2.0))]
 
 
