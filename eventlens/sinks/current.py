@@ -46,7 +46,7 @@ class CurrentTable:
         valid = spark.read.schema(_MANIFEST).json(f"{root}/{newest}").first().folders
         return {int(part): folder for part, folder in valid.items()}
 
-    def read(self, spark: SparkSession, before: int | None = None, since: int | None = None, only: list[int] | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, before: int | None = None, since: int | None = None, only: set[int] | None = None) -> DataFrame:
         """The current records, or those before a batch; of all parts, of those from ``since``
         on, or ``only`` of some."""
         valid = self.folders(spark, before)
@@ -56,6 +56,12 @@ class CurrentTable:
             return spark.createDataFrame([], self.schema)
         return spark.read.schema(self.schema).format(self.form).load(paths)
 
+    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        """The ``rows`` that ``others`` don't hold."""
+        others = others.select(*[F.col(f.name).alias(f"_{f.name}") for f in self.schema])
+        same = [F.col(f.name).eqNullSafe(F.col(f"_{f.name}")) for f in self.schema]
+        return rows.select(self.schema.names).join(others, same, "left_anti")
+
     def revise(self, batch_id: int, old: DataFrame, new: DataFrame, deliver: Callable[[DataFrame], DataFrame] | None = None) -> None:
         """Put the records ``new`` in the place of ``old``, which the table holds. Records in both
         stay untouched; those that come in pass through ``deliver`` first."""
@@ -63,14 +69,22 @@ class CurrentTable:
         # Stored, because finding out what changes reads them more than once.
         (new.select(*[F.col(f.name).cast(f.dataType) for f in self.schema]).write.mode("overwrite").parquet(f"{self.path}/revised/{home}"))
         new = spark.read.schema(self.schema).parquet(f"{self.path}/revised/{home}")
-        gone, come = old.select(new.columns).subtract(new), new.subtract(old.select(new.columns))
-        touched = [r[0] for r in gone.select(self.part).union(come.select(self.part)).distinct().collect()]
         valid = self.folders(spark, batch_id)
+        gone, come = (self._without(old, new).persist(), self._without(new, old).persist()) if valid else (old.limit(0), new)
+        parts = lambda rows: {r[0] for r in rows.select(self.part).distinct().collect()}
+        arriving = parts(come)
+        touched = arriving | (parts(gone) if valid else set())
         if touched:
-            kept = self.read(spark, batch_id, only=touched).subtract(gone)
-            rows = kept.unionByName(deliver(come) if deliver else come).withColumn(_FOLDER, F.col(self.part))
-            rows.hint("rebalance", _FOLDER).write.mode("overwrite").partitionBy(_FOLDER).format(self.form).save(f"{self.path}/{home}")
-            left = {r[0] for r in kept.select(self.part).union(come.select(self.part)).distinct().collect()}
-            valid = {p: f for p, f in valid.items() if p not in touched} | {p: f"{home}/{_FOLDER}={p}" for p in touched if p in left}
+            rows = deliver(come) if deliver else come
+            if touched & set(valid):
+                kept = self._without(self.read(spark, batch_id, only=touched), gone)
+                rows = rows.unionByName(kept)
+                emptied = touched - arriving
+                arriving |= parts(kept.where(F.col(self.part).isin(list(emptied)))) if emptied else set()
+            (rows.withColumn(_FOLDER, F.col(self.part)).hint("rebalance", _FOLDER).write.mode("overwrite").partitionBy(_FOLDER)
+             .format(self.form).save(f"{self.path}/{home}"))
+            valid = {p: f for p, f in valid.items() if p not in touched} | {p: f"{home}/{_FOLDER}={p}" for p in arriving}
+        gone.unpersist()
+        come.unpersist()
         (spark.createDataFrame([({str(p): f for p, f in sorted(valid.items())},)], _MANIFEST).coalesce(1)
          .write.mode("overwrite").json(f"{self.path}/manifest/batch-{batch_id:012d}"))

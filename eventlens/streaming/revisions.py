@@ -31,7 +31,7 @@ class LandedRows:
         self.path, self.schema = path, schema
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").partitionBy(SLICE).parquet(f"{self.path}/{BATCH_COL}={int(batch_id)}")
+        rows.hint("rebalance", SLICE).write.mode("overwrite").partitionBy(SLICE).parquet(f"{self.path}/{BATCH_COL}={int(batch_id)}")
 
     def read(self, spark: SparkSession, batch_id: int, since: int | None = None) -> DataFrame:
         """The rows of one batch, or with ``since`` those that all batches up to it landed from that slice on."""
@@ -41,7 +41,7 @@ class LandedRows:
         return rows.where(chosen).drop(BATCH_COL)
 
 
-def run_revised_alerts(readings: DataFrame, base: str, hold_ms: int = 1_000, slice_ms: int = HOUR_MS) -> DataFrame:
+def run_revised_alerts(readings: DataFrame, base: str, hold_ms: int = 1_000, slice_ms: int = 6 * HOUR_MS) -> DataFrame:
     """Rising-temperature alerts that always follow from all readings landed so far:
     ``sensor_id, alert_ms, message``. Everything lies under ``base``; the alerts are the
     current records of ``base/result``."""
@@ -49,7 +49,7 @@ def run_revised_alerts(readings: DataFrame, base: str, hold_ms: int = 1_000, sli
     key, ts, tie, value = "sensor_id", "ts_ms", "ingest_seq", "temperature"
     rows = readings.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).select(key, ts, tie, value)
     landed = LandedRows(f"{base}/landed", rows.schema)
-    alerts = CurrentTable(f"{base}/result", T.StructType.fromDDL(f"{key} string, alert_ms long, message string, hour long"), "hour")
+    alerts = CurrentTable(f"{base}/result", T.StructType.fromDDL(f"{key} string, alert_ms long, message string, slice long"), "slice")
     # Per slice: the last reading, and the deadline left pending by the last rise or fall, if there was one.
     index = BatchTable(f"{base}/index", T.StructType.fromDDL(
         f"{key} string, {SLICE} long, {ts} long, {tie} long, {value} double, moved boolean, deadline long"), [key, SLICE])
@@ -66,18 +66,20 @@ def run_revised_alerts(readings: DataFrame, base: str, hold_ms: int = 1_000, sli
         known = landed.read(spark, batch_id, since=first or 0).join(scope.select(key, "first"), key).where(F.col(SLICE) >= F.col("first")).persist()
         continued = known.select(key, ts, tie, value).unionByName(scope.where("last IS NOT NULL").select(key, "last.*"))
         trace = trace_alerts(continued, key, ts, tie, value, hold_ms, slice_ms, scope.where("deadline IS NOT NULL").select(key, "deadline"))
-        hour = bucket_of("alert_ms", HOUR_MS)
-        old = (alerts.read(spark, batch_id, since=None if due is None else due // HOUR_MS).join(scope.select(key, "due"), key)
+        trace.slices.persist()
+        old = (alerts.read(spark, batch_id, since=None if due is None else due // slice_ms).join(scope.select(key, "due"), key)
                .where(F.col("alert_ms") >= F.col("due")).drop("due"))
-        alerts.revise(batch_id, old, with_message(all_alerts(trace, key), key).withColumn("hour", hour).distinct())
+        new = all_alerts(trace, key).distinct().withColumn("slice", bucket_of("alert_ms", slice_ms))
+        alerts.revise(batch_id, old, with_message(new, key))
         last = known.groupBy(key, SLICE).agg(F.max_by(reading, F.struct(ts, tie)).alias("last")).select(key, SLICE, "last.*")
         moved = trace.slices.select(key, SLICE, F.lit(True).alias("moved"), F.col("after").alias("deadline"))
         index.write(last.join(moved, [key, SLICE], "left"), batch_id)
+        trace.slices.unpersist()
         known.unpersist()
         scope.unpersist()
 
     run_foreach_batch(rows, per_batch, f"{base}/checkpoint")
-    return alerts.read(spark).drop("hour")
+    return alerts.read(spark).drop("slice")
 
 
 def run_revised_count_windows(readings: DataFrame, base: str, size: int = 3, slice_rows: int = 1 << 18, receiver=None) -> DataFrame:
