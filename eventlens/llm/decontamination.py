@@ -1,10 +1,11 @@
 """Finding and removing benchmark passages in training documents.
 
-Benchmark texts are cut into windows of ten words. A window can only occur where
-its longest word does, so documents are probed word by word against a small
-broadcast table of those anchor words, and the whole window is compared at each
-hit. Nothing else of the documents is shuffled. A benchmark too large to be sent
-at once is sent in parts, each for its own pass over the documents.
+Benchmark texts are cut into windows of ten words, whose hashes are sent to every task.
+At each place of a document the window that starts there is looked up by its hash, once
+for every length that benchmark windows have, and the words are compared where a
+hash is known. The cost does not depend on how many windows share a word, and
+nothing but hits is shuffled. A benchmark too large to be sent at once is sent in
+parts, each for its own pass over the documents.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def words_of(text: Column) -> Column:
 
 
 def benchmark_windows(items: DataFrame, item: str, text: str, width: int = WINDOW) -> DataFrame:
-    """Distinct windows with their anchor word, its place, and the items they come from.
+    """Distinct windows (``window``), their ``hash`` and the ``items`` they come from.
 
     An item of fewer than ``width`` words, but not none, is one window. The result
     grows with the benchmark alone, never with the corpus.
@@ -38,9 +39,7 @@ def benchmark_windows(items: DataFrame, item: str, text: str, width: int = WINDO
     words = items.select(F.col(item).cast("string").alias("item"), words_of(F.col(text)).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     windows = words.select("item", F.explode(F.transform(starts, lambda i: F.slice("words", i, width))).alias("window"))
-    longest = F.array_max(F.transform("window", lambda w, i: F.struct(F.length(w).alias("size"), w.alias("word"), i.alias("at"))))
-    return (windows.groupBy("window").agg(F.collect_set("item").alias("items"))
-            .withColumn("anchor", longest).select("window", "items", "anchor.word", "anchor.at"))
+    return windows.groupBy("window").agg(F.collect_set("item").alias("items")).withColumn("hash", F.xxhash64("window"))
 
 
 def window_hits(documents: DataFrame, key: str, text: str, windows: DataFrame) -> DataFrame:
@@ -50,14 +49,17 @@ def window_hits(documents: DataFrame, key: str, text: str, windows: DataFrame) -
     size = windows.agg(F.sum(F.length(F.concat_ws(" ", "window", "items")))).first()[0] or 0
     parts = size // SENT_CHARS + 1
     dealt = [windows.where(F.pmod(F.xxhash64("window"), F.lit(parts)) == part) for part in range(parts)] if parts > 1 else [windows]
-    probed = documents.select(key, words_of(F.col(text)).alias("words")).select(
-        key, "words", F.posexplode("words").alias("place", "word"))
-    start = F.col("place") - F.col("at")
-    # slice() refuses starts below 1, even where the first condition fails.
-    same = (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window"))
+    # At most as many lengths as a window has words.
+    lengths = sorted(r[0] for r in windows.select(F.size("window")).distinct().collect()) or [WINDOW]
+    words, place = F.col("words"), F.col("start")
+    places = documents.select(key, words_of(F.col(text)).alias("words")).where(F.size("words") >= lengths[0]).select(
+        key, "words", F.explode(F.sequence(F.lit(0), F.size("words") - lengths[0])).alias("start"))
+    here = lambda length: F.slice(words, place + 1, length)
+    hashes = [F.when(place + n <= F.size(words), F.xxhash64(here(n))) for n in lengths]
+    probed = places.select(key, "words", "start", (F.explode(F.array(*hashes)) if len(hashes) > 1 else hashes[0]).alias("hash"))
     return reduce(DataFrame.union, [
-        probed.join(F.broadcast(part), "word").where(same)
-        .select(key, start.alias("start"), (start + F.size("window")).alias("end"), "items") for part in dealt])
+        probed.join(F.broadcast(part), "hash").where(here(F.size("window")) == F.col("window"))
+        .select(key, "start", (place + F.size("window")).alias("end"), "items") for part in dealt])
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
