@@ -22,7 +22,7 @@ from eventlens.session import new_work_dir
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality network scores below one half."""
     network = fit_on(docs, read(spark, sf_dir, "labels"))
-    return with_quality(docs, docs.columns, "text", network).where("score >= 0.5").drop("score")
+    return with_quality(docs, docs.columns, "text", network, "__score").where("__score >= 0.5").drop("__score")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +59,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     found = (scan_unseen(addressed(docs, "doc_id", "text")).where(F.size("findings") > 0)
              .select(F.col("blob").alias("__blob"), "findings").checkpoint())
     clean = F.when(F.col("findings").isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col("findings")))
-    return (_with_blob(docs).join(found, "__blob", "left").withColumn("text", clean)
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    rows = _with_blob(docs).join(found, "__blob", "left").withColumn("text", clean)
+    if "n_chars" in docs.columns:
+        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return rows.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
