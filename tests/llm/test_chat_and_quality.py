@@ -1,12 +1,14 @@
 import random
+import tracemalloc
 
 import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from eventlens.llm import quality
 from eventlens.llm.chat import conversation_digests, format_conversations, marked_turns, read_turns, turn_spans
-from eventlens.llm.quality import chunk_inputs, fit, fit_on, with_quality
+from eventlens.llm.quality import fit, fit_on, untrained, with_quality
 
 # Chat turns made up for the test, rich in the template's own marks.
 marks = st.lists(st.sampled_from(["### ", "Assistant", ": ", "</turn>", "\\", "\n", "a", "<", "é"]), max_size=8).map("".join)
@@ -68,9 +70,40 @@ def test_scores_do_not_depend_on_neighbours(spark):
     assert np.allclose([got[i] for i in range(len(texts))], alone, atol=1e-5)
 
 
-def test_chunks_cover_the_whole_text():
-    inputs, first = chunk_inputs(["x" * 1000 + "!", "", "ab"])
-    assert first.tolist() == [0, 15, 16] and inputs[14, ord("!")] > 0 and inputs[15].sum() == 0
+def plain_score(network, text):
+    """The network's definition, one place and one chunk after another."""
+    data = list((text or "").encode())
+    byte = lambda i: data[i] if i < len(data) else 256
+    cells = max(1, -(-len(data) // quality.CELL))
+    strongest = np.zeros(quality.FILTERS)
+    for first in range(max(1, cells - 1)):
+        own = range(first * quality.CELL, min(len(data), (first + 2) * quality.CELL))
+        places = [i for i in own if i % quality.STRIDE == 0]
+        responses = [np.maximum(network.offsets + sum(quality.SEEN[byte(i + k)] @ network.sequences[k] for k in range(quality.WIDTH)), 0) for i in places]
+        again = [quality.REPEAT_SCALE * sum(byte(i) == byte(i + lag) for i in own) / max(1, len(own)) for lag in quality.LAGS]
+        inputs = np.concatenate((np.mean(responses, axis=0) if places else np.zeros(quality.SEQUENCES), again))
+        strongest = np.maximum(strongest, inputs @ network.filters + network.levels)
+    return 1 / (1 + np.exp(-(strongest @ network.weights + network.bias)))
+
+
+def test_scores_equal_a_plain_loop_and_see_the_order_of_letters(monkeypatch):
+    monkeypatch.setattr(quality, "PIECE", 256)  # texts are read in several pieces
+    rows = labelled(60, 5)
+    network = fit([x for _, x, _ in rows], [q for *_, q in rows], steps=30)
+    texts = [None, "", "a", "é" * 40, "x" * 63, "y" * 128, "z" * 129, *(x * 3 for _, x, _ in rows[:8])]
+    assert np.allclose(network.score(texts), [plain_score(network, x) for x in texts], atol=1e-4)
+    shuffled = "".join(random.Random(1).sample(texts[-1], len(texts[-1])))
+    assert abs(network.score([texts[-1]])[0] - network.score([shuffled])[0]) > 1e-4
+
+
+def test_memory_does_not_grow_with_a_text():
+    text = "some words again and again. " * 400_000
+    network = untrained()
+    tracemalloc.start()
+    network.score([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * len(text)
 
 
 def test_fitting_leaves_out_held_out_and_odd_labels(spark):
