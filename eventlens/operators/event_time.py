@@ -28,12 +28,12 @@ def assign_event_time(df: DataFrame, ms_col: str = "ts_ms", name: str = "event_t
 
 def watermark_in_force(df: DataFrame, arrival_order: str, ts_col: str, delay_ms: int,
                        name: str = "watermark_ms", bucket: Column | None = None,
-                       distinct: bool = False) -> DataFrame:
+                       distinct: bool = False, highest: int = 0) -> DataFrame:
     """Add the watermark in force when each row arrived.
 
     ``watermark = max(0, M) - delay_ms`` where ``M`` is the largest non-null
     ``ts_col`` among rows whose ``arrival_order`` is strictly smaller (0 when
-    there is none). Rows sharing an ``arrival_order`` value do not see each
+    there is none), or ``highest``, the largest time before these rows, if that is more. Rows sharing an ``arrival_order`` value do not see each
     other, so redelivered copies get their original's watermark.
 
     The arrival order is cut into slices of about equally many rows; each slice computes its own
@@ -48,7 +48,7 @@ def watermark_in_force(df: DataFrame, arrival_order: str, ts_col: str, delay_ms:
                            exclusive=True, frame="range")
     if distinct:
         scanned = scanned.dropDuplicates(["_wm_slice", arrival_order])
-    wm = F.greatest(F.coalesce(F.col("_max_before"), F.lit(0)), F.lit(0)) - F.lit(delay_ms)
+    wm = F.greatest(F.coalesce(F.col("_max_before"), F.lit(0)), F.lit(max(0, highest))) - F.lit(delay_ms)
     return scanned.withColumn(name, wm.cast("long")).drop("_max_before", "_wm_slice")
 
 

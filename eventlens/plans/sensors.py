@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.functions.means import exact_mean
 from eventlens.functions.temperature import CONVERSIONS, job_conversion
 from eventlens.functions.time import DAY_MS, HOUR_MS, bucket_of, format_utc, utc_day
 from eventlens.operators.alerts import rising_alerts
@@ -42,11 +43,11 @@ def sensor_average(spark: SparkSession, root: str, rule: str = "job",
     """Mean converted temperature per sensor and event-time window, stamped
     with the window end. Rows with a null time are ignored; a window whose
     temperatures are all null averages to null; every reading counts, however
-    late it arrived."""
+    late it arrived. The mean is the same to the last bit however rows are partitioned."""
     r = readings(spark, root).select("sensor_id", "ts_ms", "temperature")
-    conv = CONVERSIONS[rule](F.col("temperature"))
+    # The conversions are straight lines, so the mean may be converted instead of every reading.
     agg = window_aggregate(r, ["sensor_id"], "ts_ms", window_ms,
-                           [F.avg(conv).alias(name)])
+                           [CONVERSIONS[rule](exact_mean(F.col("temperature"))).alias(name)])
     return agg.select("sensor_id", "window_end_ms", name)
 
 

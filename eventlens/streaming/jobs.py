@@ -19,13 +19,14 @@ Three styles are used:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.functions.means import mean_of_parts, mean_parts
 from eventlens.functions.temperature import job_conversion
 from eventlens.operators.alerts import trace_alerts, with_message
-from eventlens.operators.event_time import assign_event_time
+from eventlens.operators.event_time import assign_event_time, mark_late, watermark_in_force
 from eventlens.operators.joins import stream_interval_join
 from eventlens.operators.metrics import RECORD_COUNT_METRIC
 from eventlens.operators.transforms import (good_events, parse_event_lines, quarantine,
@@ -50,18 +51,17 @@ def run_sensor_average(readings: DataFrame, result: str, checkpoint: str,
     """Incremental 5 s sensor averages in which every reading counts, however
     late: each batch adds its per-window sums and counts to the result."""
     spark = readings.sparkSession
-    table = BatchTable(result, _schema(("sensor_id", _S), ("window_end_ms", _L), ("total", _D), ("n", _L)),
-                       ["sensor_id", "window_end_ms"], {"total": "sum", "n": "sum"})
+    names = ["total", "units", "exact", "n"]
+    table = BatchTable(result, _schema(("sensor_id", _S), ("window_end_ms", _L), *zip(names, [_D, _L, _L, _L])),
+                       ["sensor_id", "window_end_ms"], dict.fromkeys(names, "sum"))
     src = assign_event_time(readings.where(F.col("ts_ms").isNotNull()), "ts_ms", "event_time")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        conv = job_conversion(F.col("temperature"))
-        partial = window_aggregate(batch, ["sensor_id"], "ts_ms", window_ms,
-                                   [F.sum(conv).alias("total"), F.count(conv).alias("n")])
-        table.write(partial, batch_id)
+        parts = [part.alias(name) for part, name in zip(mean_parts(F.col("temperature")), names)]
+        table.write(window_aggregate(batch, ["sensor_id"], "ts_ms", window_ms, parts), batch_id)
 
     run_foreach_batch(src, per_batch, checkpoint)
-    average = F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("avg_temperature")
+    average = job_conversion(mean_of_parts(*map(F.col, names))).alias("avg_temperature")
     return table.current(spark).select("sensor_id", "window_end_ms", average)
 
 
@@ -202,30 +202,57 @@ def run_record_count(stream: DataFrame, metrics_path: str, checkpoint: str,
                      next_step=None, name: str = RECORD_COUNT_METRIC) -> DataFrame:
     """Count the rows passing through a stream into the metric ``name``.
 
-    Each batch's count is reported in the stream's progress (``observe``) and
-    recorded under the batch id in a metrics table, so a replayed batch
-    replaces its own count. Rows are handed on unchanged to ``next_step``
-    (a ``(batch_df, batch_id)`` callable; by default they are consumed by a
-    no-op sink). Returns the metrics table's total as one row ``n``.
+    Rows are handed on unchanged to ``next_step`` (a ``(batch_df, batch_id)``
+    callable; by default they are consumed by a no-op sink) and counted in that same
+    pass. A batch's count is recorded under its id in a metrics table, so a replayed
+    batch replaces its own count. Returns the metrics table's total as one row ``n``.
     """
     spark = stream.sparkSession
     table = BatchTable(metrics_path, _schema(("n", _L)))
-    observed = stream.observe(name, F.count(F.lit(1)).alias(name))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import Observation
-        obs = Observation(f"{name}-{batch_id}")
-        counted = batch.observe(obs, F.count(F.lit(1)).alias("n"))
+        metric = Observation(f"{name}-{batch_id}")
+        counted = batch.observe(metric, F.count(F.lit(1)).alias(name))
         if next_step is None:
             counted.write.format("noop").mode("overwrite").save()
         else:
             next_step(counted, batch_id)
-        table.write(spark.createDataFrame([(int(obs.get["n"]),)], "n bigint"), batch_id)
+        table.write(spark.createDataFrame([(int(metric.get[name]),)], "n bigint"), batch_id)
 
-    run_foreach_batch(observed, per_batch, checkpoint)
+    run_foreach_batch(stream, per_batch, checkpoint)
     return table.read(spark).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n"))
 
 
+# ---------------------------------------------------------------- late rows
+
+def run_drop_late(readings: DataFrame, base: str, delay_ms: int = 5_000, window_ms: int = 5_000) -> tuple[DataFrame, DataFrame]:
+    """Part the readings that the watermark drops from those it keeps.
+
+    The watermark is refreshed after every reading, in ``ingest_seq`` order, and carried
+    from batch to batch, so where one batch ends changes nothing as long as they land in
+    that order. Returns the kept and the late readings, each with its window end and the
+    watermark in force; together they are the readings with a time, copies included.
+    """
+    spark = readings.sparkSession
+    columns = T.StructType([*readings.schema.fields, *_schema(("watermark_ms", _L), ("window_end_ms", _L)).fields])
+    kept, late = BatchTable(f"{base}/kept", columns), BatchTable(f"{base}/late", columns)
+    highest = BatchTable(f"{base}/highest", _schema(("max_ts", _L)))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        before = highest.of_batch(spark, batch_id - 1).first()
+        seen = before.max_ts if before else 0
+        traced = watermark_in_force(batch, "ingest_seq", "ts_ms", delay_ms, highest=seen)
+        marked = mark_late(traced.where(F.col("ts_ms").isNotNull()), "ts_ms", window_ms).persist()
+        kept.write(marked.where(~F.col("dropped")), batch_id)
+        late.write(marked.where("dropped"), batch_id)
+        top = marked.agg(F.max("ts_ms")).first()[0]
+        highest.write(spark.createDataFrame([(max(seen, top or 0),)], "max_ts bigint"), batch_id)
+        marked.unpersist()
+
+    run_foreach_batch(readings, per_batch, f"{base}/checkpoint")
+    return kept.read(spark).drop("batch_id"), late.read(spark).drop("batch_id")
+
+
 # ---------------------------------------------------------------- stateful operators
 
 def run_count_windows(readings: DataFrame, sink_folder: str, state_path: str, checkpoint: str,
