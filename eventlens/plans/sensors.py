@@ -39,15 +39,16 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sensor_average(spark: SparkSession, root: str, rule: str = "job",
-                   name: str = "avg_temperature", window_ms: int = WINDOW_MS) -> DataFrame:
+                   name: str = "avg_temperature", window_ms: int = WINDOW_MS, exact: bool = False) -> DataFrame:
     """Mean converted temperature per sensor and event-time window, stamped
     with the window end. Rows with a null time are ignored; a window whose
     temperatures are all null averages to null; every reading counts, however
-    late it arrived. The mean is the same to the last bit however rows are partitioned."""
+    late it arrived. An ``exact`` mean is the same to the last bit however rows are
+    partitioned."""
     r = readings(spark, root).select("sensor_id", "ts_ms", "temperature")
-    # The conversions are straight lines, so the mean may be converted instead of every reading.
+    conv = CONVERSIONS[rule](F.col("temperature"))
     agg = window_aggregate(r, ["sensor_id"], "ts_ms", window_ms,
-                           [CONVERSIONS[rule](exact_mean(F.col("temperature"))).alias(name)])
+                           [(exact_mean(conv) if exact else F.avg(conv)).alias(name)])
     return agg.select("sensor_id", "window_end_ms", name)
 
 

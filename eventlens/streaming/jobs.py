@@ -47,9 +47,10 @@ def _schema(*fields) -> T.StructType:
 # ---------------------------------------------------------------- sensor average
 
 def run_sensor_average(readings: DataFrame, result: str, checkpoint: str,
-                       window_ms: int = 5_000) -> DataFrame:
+                       window_ms: int = 5_000, exact: bool = False) -> DataFrame:
     """Incremental 5 s sensor averages in which every reading counts, however
-    late: each batch adds its per-window sums and counts to the result."""
+    late: each batch adds its per-window sums and counts to the result. An ``exact``
+    average is the same to the last bit however the readings land."""
     spark = readings.sparkSession
     names = ["total", "units", "exact", "n"]
     table = BatchTable(result, _schema(("sensor_id", _S), ("window_end_ms", _L), *zip(names, [_D, _L, _L, _L])),
@@ -57,12 +58,12 @@ def run_sensor_average(readings: DataFrame, result: str, checkpoint: str,
     src = assign_event_time(readings.where(F.col("ts_ms").isNotNull()), "ts_ms", "event_time")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parts = [part.alias(name) for part, name in zip(mean_parts(F.col("temperature")), names)]
+        parts = [part.alias(name) for part, name in zip(mean_parts(job_conversion(F.col("temperature"))), names)]
         table.write(window_aggregate(batch, ["sensor_id"], "ts_ms", window_ms, parts), batch_id)
 
     run_foreach_batch(src, per_batch, checkpoint)
-    average = job_conversion(mean_of_parts(*map(F.col, names))).alias("avg_temperature")
-    return table.current(spark).select("sensor_id", "window_end_ms", average)
+    average = mean_of_parts(*map(F.col, names)) if exact else F.when(F.col("n") > 0, F.col("total") / F.col("n"))
+    return table.current(spark).select("sensor_id", "window_end_ms", average.alias("avg_temperature"))
 
 
 def run_sensor_average_watermarked(readings: DataFrame, result: str, checkpoint: str,

@@ -21,6 +21,14 @@ def test_means_are_the_same_to_the_last_bit(spark, data_root):
     assert all(of(readings.repartition(n)) == once for n in (3, 11))
 
 
+def test_exact_averages_do_not_depend_on_how_readings_land(spark, data_root, tmp_path):
+    root = f"{data_root}/odd"
+    landing = str(tmp_path / "landing")
+    land(read_table(spark, root, "readings"), landing, 3, "temperature")
+    got = jobs.run_sensor_average(read_folder_stream(spark, landing, SCHEMAS["readings"], 1), str(tmp_path / "r"), str(tmp_path / "ck"), exact=True)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, sensors.sensor_average(spark, root, exact=True).collect()), key=repr)
+
+
 def test_means_of_odd_values(spark):
     rows = [("a", 1.1), ("a", 2.2), ("a", None), ("b", None), ("c", float("nan")), ("c", 1.0), ("d", 1e300), ("d", 3e300), ("e", float("inf"))]
     got = {r[0]: r[1] for r in spark.createDataFrame(rows, "k string, v double").groupBy("k").agg(exact_mean(F.col("v"))).collect()}

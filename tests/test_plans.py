@@ -7,7 +7,7 @@ from eventlens.plans import counter, drift, event_lines, sensors, text
 
 BATCH_JOBS = [
     sensors.sensor_average, sensors.sensor_window_summary, sensors.arrival_window_sum,
-    sensors.sensor_alerts, sensors.watermark_trace, sensors.late_readings,
+    sensors.watermark_trace, sensors.late_readings,
     sensors.sensor_count_windows, sensors.approx_window_median_temperature,
     event_lines.event_line_max, event_lines.event_line_watermark_trace, event_lines.event_line_max_on_time,
     counter.counter_interval_join, counter.ticks_with_side_lines, counter.global_count_windows,
@@ -23,7 +23,7 @@ def plan_text(df):
 def test_batch_plan_is_jvm_only(spark, data_root, fn):
     plan = plan_text(fn(spark, f"{data_root}/sf0.001"))
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
-                   "FlatMapGroupsInPandas", "MapInPandas"):
+                   "FlatMapGroupsInPandas", "MapInPandas", "MapInArrow"):
         assert banned not in plan
 
 
@@ -44,3 +44,9 @@ def test_late_readings_revise_an_average(spark, tmp_path):
     spark.createDataFrame(rows, "sensor_id string, ts_ms long, temperature double, arrival_ms long, ingest_seq long").write.parquet(f"{tmp_path}/readings.parquet")
     got = sensors.sensor_average_revision_job(spark, str(tmp_path), f"{tmp_path}/job").collect()
     assert [(r.window_end_ms, r.late_readings, r.first_average, round(r.revised_average, 9)) for r in got] == [(5000, 1, 0.0, 13.5)]
+
+
+def test_alerts_deal_a_sensor_over_tasks_by_time(spark, data_root):
+    plan = plan_text(sensors.sensor_alerts(spark, f"{data_root}/sf0.001"))
+    assert "hashpartitioning(sensor_id" in plan and "_slice" in plan
+    assert "CartesianProduct" not in plan and "SinglePartition" not in plan
