@@ -46,3 +46,18 @@ def parse_line(line: Column | str) -> Column:
         F.when(ok, as_long).alias("ts_ms"),
         reason.alias("reason"),
     )
+
+
+#: What senders put between key and time.
+SEPARATORS = ",; \t\r\n"
+
+
+def meant_line(line: Column | str) -> Column:
+    """A struct ``(key, ts_ms)`` of what a line's sender meant: its first two pieces between
+    runs of separators, with everything else kept in the key. Both are null unless the
+    second piece is a whole number of 64 bits."""
+    ln = F.col(line) if isinstance(line, str) else line
+    pieces = F.split(F.ltrim(ln, F.lit(SEPARATORS)), f"[{SEPARATORS}]+")
+    second = F.get(pieces, 1)
+    time = F.when(second.rlike("\\A[0-9]+\\z"), second.try_cast("long"))
+    return F.struct(F.when(time.isNotNull(), F.get(pieces, 0)).alias("key"), time.alias("ts_ms"))

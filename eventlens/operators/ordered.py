@@ -24,7 +24,7 @@ but ``last``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -48,7 +48,13 @@ SEGMENTS = 64
 
 def order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = 1_000_000) -> Column:
     """A bucket number for an integer order column that never falls along it and
-    spreads the rows evenly.
+    spreads the rows evenly."""
+    return order_cuts(df, order_col, rows_per_bucket)(F.col(order_col))
+
+
+def order_cuts(df: DataFrame, order_col: str, rows_per_bucket: int = 1_000_000) -> Callable[[Column], Column]:
+    """A function from a value of an integer order column to the number of its bucket, which
+    never falls along the order. The buckets hold about equally many rows of ``df``.
 
     Approximate quantiles cut the column into segments of equally many rows, so one
     outlying value cannot gather all rows in a bucket. Larger tables get more
@@ -59,26 +65,28 @@ def order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = 1_000_00
     n, low, inner, high = df.agg(F.count(order_col), F.min(order_col), F.percentile_approx(order_col, shares, 10_000),
                                  F.max(order_col)).first()
     if not n:
-        return F.lit(0).cast("long")
+        return lambda column: F.lit(0).cast("long")
     ends = sorted({*inner, high})
     lows = [low, *(e + 1 for e in ends[:-1])]
     slices = max(1, -(-n // (SEGMENTS * rows_per_bucket)))
     widths = [max(1, -(-(e - l + 1) // slices)) for l, e in zip(lows, ends)]
-    column = F.col(order_col)
-
-    def segment(first: int, last: int) -> Column:
-        if first == last:
-            return F.lit(first)
-        middle = (first + last) // 2
-        return F.when(column <= F.lit(ends[middle]), segment(first, middle)).otherwise(segment(middle + 1, last))
-
-    own = F.when(column.isNotNull(), segment(0, len(ends) - 1))
-    if slices == 1:
-        return own.cast("long")
-    of = lambda values: F.get(F.array(*[F.lit(v).cast("long") for v in values]), own)
-    # Rows beyond the range seen (a table still growing) join the outer slices.
-    within = F.floor((column - of(lows)) / of(widths))
-    return (own * slices + F.least(F.lit(slices - 1), F.greatest(F.lit(0), within))).cast("long")
+
+    def bucket(column: Column) -> Column:
+        def segment(first: int, last: int) -> Column:
+            if first == last:
+                return F.lit(first)
+            middle = (first + last) // 2
+            return F.when(column <= F.lit(ends[middle]), segment(first, middle)).otherwise(segment(middle + 1, last))
+
+        own = F.when(column.isNotNull(), segment(0, len(ends) - 1))
+        if slices == 1:
+            return own.cast("long")
+        of = lambda values: F.get(F.array(*[F.lit(v).cast("long") for v in values]), own)
+        # Rows beyond the range seen (a table still growing) join the outer slices.
+        within = F.floor((column - of(lows)) / of(widths))
+        return (own * slices + F.least(F.lit(slices - 1), F.greatest(F.lit(0), within))).cast("long")
+
+    return bucket
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.ordered import Scan, keyed_row_number, ordered_scan
@@ -49,3 +49,20 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], step
     scanned = ordered_scan(df, keys, order, bucket, [Scan("_sum", "sum", F.col(step))])
     return (scanned.withColumn(name, F.lit(float(start)) + F.coalesce(F.col("_sum"), F.lit(0.0)))
                    .drop("_sum"))
+
+
+def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column | str, value: str,
+                    reach: int, name: str = "neighbours", block: int = 100_000) -> DataFrame:
+    """Add ``name``: the ``value`` of the ``reach`` rows before, of the row itself and of the
+    ``reach`` rows after it along its key's order, with nulls beyond either end.
+
+    Each key's rows are dealt into blocks of ``block`` positions, and rows near a border
+    go to both blocks, so a key of any size is spread over many tasks.
+    """
+    numbered = keyed_row_number(df, keys, order, bucket, "_pos")
+    block_of = lambda shift: F.floor((F.col("_pos") - 1 + shift) / F.lit(block)).cast("long")
+    placed = (numbered.withColumn("_own", block_of(0))
+              .withColumn("_block", F.explode(F.array_distinct(F.array(block_of(-reach), "_own", block_of(reach))))))
+    along = Window.partitionBy(*keys, "_block").orderBy("_pos")
+    around = F.array(*[F.lag(value, -shift).over(along) for shift in range(-reach, reach + 1)])
+    return placed.withColumn(name, around).where("_block = _own").drop("_pos", "_own", "_block")

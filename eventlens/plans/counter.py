@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.keys import is_even
+from eventlens.operators.asof import asof_join
 from eventlens.operators.joins import interval_join
 from eventlens.operators.metrics import RECORD_COUNT_METRIC, count_records
 from eventlens.operators.ordered import order_buckets
@@ -139,3 +140,13 @@ def probe_match_summary(spark: SparkSession, root: str) -> DataFrame:
     return (usable.join(per_probe, "probe_id", "left")
                   .select("probe_id", F.coalesce("matches", F.lit(0)).alias("matches"), "pair_sum",
                           "first_tick_id", "last_tick_id"))
+
+
+def readings_with_counter(spark: SparkSession, root: str, tolerance_ms: int = 60_000) -> DataFrame:
+    """Each distinct sensor reading with the latest tick at or before it and the tick's age;
+    nulls if there was none within ``tolerance_ms``."""
+    taken = read_table(spark, root, "readings").select("ingest_seq", "sensor_id", "ts_ms")
+    tick = ticks(spark, root).select(F.col("ts_ms").alias("tick_ms"), "tick_id", "value")
+    stamped = asof_join(taken, tick, "ts_ms", "tick_ms", tolerance_ms, ["tick_id"], "tick")
+    return stamped.select("ingest_seq", "sensor_id", "ts_ms", "tick.tick_id", F.col("tick.value").alias("counter_value"),
+                          (F.col("ts_ms") - F.col("tick.tick_ms")).alias("tick_age_ms")).distinct()

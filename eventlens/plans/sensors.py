@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventlens.functions.keys import unified_name
 from eventlens.functions.means import exact_mean
 from eventlens.functions.temperature import CONVERSIONS, job_conversion
 from eventlens.functions.time import DAY_MS, HOUR_MS, bucket_of, format_utc, utc_day
@@ -221,9 +222,8 @@ def sensor_sessions(spark: SparkSession, root: str, pause_ms: int = 60_000) -> D
 def clean_readings(spark: SparkSession, root: str) -> DataFrame:
     """Each landed reading once, with its number of copies, the sensor's name without
     outer spaces and in lower case, and what is missing from it."""
-    name = F.translate(F.trim("sensor_id"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     once = readings(spark, root).groupBy("ingest_seq").agg(
-        F.max(name).alias("sensor_id"), F.max("ts_ms").alias("ts_ms"), F.max("temperature").alias("temperature"),
+        F.max(unified_name("sensor_id")).alias("sensor_id"), F.max("ts_ms").alias("ts_ms"), F.max("temperature").alias("temperature"),
         F.max("arrival_ms").alias("arrival_ms"), F.count(F.lit(1)).alias("copies"))
     problem = F.when(F.col("ts_ms").isNull(), "missing_time").when(F.col("temperature").isNull(), "missing_temperature")
     return once.withColumn("problem", problem)

@@ -13,7 +13,7 @@ from eventlens.functions.time import format_utc
 from eventlens.session import new_work_dir
 from eventlens.sources.tables import read_table_stream
 from eventlens.sources.text import read_stamped_text_stream
-from eventlens.streaming import jobs, revisions
+from eventlens.streaming import jobs, latest, revisions
 
 
 def _dirs(spark: SparkSession, purpose: str, work_dir: str | None) -> tuple[str, str]:
@@ -75,6 +75,13 @@ def sensor_rising_alert_job(spark: SparkSession, root: str, work_dir: str | None
     return revisions.run_revised_alerts(stream, work_dir or new_work_dir(spark, "rising-alerts"))
 
 
+def sensor_state_job(spark: SparkSession, root: str, work_dir: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each sensor's latest known state after all readings landed so far."""
+    stream = read_table_stream(spark, root, "readings", max_files_per_trigger)
+    return latest.run_sensor_states(stream, work_dir or new_work_dir(spark, "sensor-states"))
+
+
 def count_window_sink_job(spark: SparkSession, root: str, work_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Count windows of three readings of all rows landed so far, delivered to a

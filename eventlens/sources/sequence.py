@@ -27,3 +27,12 @@ def counter_sequence_stream(spark: SparkSession, rows_per_second: int = 2,
     return (spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
                  .select((F.col("value") + 1).alias("value"),
                          F.unix_millis("timestamp").alias("ts_ms")))
+
+
+def resumable_sequence_stream(spark: SparkSession, t0_ms: int, period_ms: int = 500, rows_per_batch: int = 1_000) -> DataFrame:
+    """The sequence of ``counter_sequence`` as a stream that a stopped query continues without a
+    gap or a repeat: every micro-batch holds the next ``rows_per_batch`` values, and
+    the query's checkpoint says which came last, whatever the clock did meanwhile."""
+    values = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", rows_per_batch)
+              .option("advanceMillisPerBatch", rows_per_batch * period_ms).option("startTimestamp", t0_ms).load())
+    return values.select((F.col("value") + 1).alias("value"), (F.lit(t0_ms) + F.col("value") * F.lit(period_ms)).alias("ts_ms"))

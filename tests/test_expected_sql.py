@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventlens.plans import counter, drift, event_lines, sensors, streams, text
+from eventlens.plans import counter, drift, event_lines, sensor_reports, sensors, streams, text
 from eventlens.plans.expected import expected_names, expected_sql
 from tests.sql_check import compare, duck_answer
 
@@ -42,6 +42,13 @@ CASES = [
     (sensors.clean_readings_job, "clean_readings"),
     (text.trending_words, "trending_words"),
     (sensors.sensor_average_revision_job, "sensor_average_revisions"),
+    (sensor_reports.sensor_series, "sensor_series"),
+    (sensor_reports.sensor_spikes, "sensor_spikes"),
+    (sensor_reports.peak_active_sensors, "peak_active_sensors"),
+    (sensor_reports.watermark_delays, "watermark_delays"),
+    (counter.readings_with_counter, "readings_with_counter"),
+    (event_lines.rescued_event_lines, "rescued_event_lines"),
+    (text.word_pairs, "word_pairs"),
 ]
 
 STREAM_CASES = [
@@ -54,6 +61,7 @@ STREAM_CASES = [
     (streams.count_window_stream, "stream_count_windows"),
     (streams.running_total_stream, "final_levels"),
     (streams.interval_join_stream, "tick_probe_pairs"),
+    (streams.sensor_state_job, "sensor_states"),
 ]
 
 

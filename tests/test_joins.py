@@ -46,3 +46,20 @@ def test_bucketed_join_equals_plain_join(spark, upper, lower_neg, rnd):
     plain = left.join(right, (is_even("lk") == is_even("rk"))
                       & (F.col("rt") >= F.col("lt") + lower) & (F.col("rt") <= F.col("lt") + upper))
     assert sorted((r.lid, r.rid) for r in got.collect()) == sorted((r.lid, r.rid) for r in plain.collect())
+
+
+def test_burst_is_joined_by_many_tasks(spark):
+    # Half of all rows lie within one second.
+    left = spark.range(4000).select(F.col("id").alias("lid"), F.when(F.col("id") < 2000, F.col("id") % 1000).otherwise(F.col("id") * 100_000).alias("lt"))
+    right = spark.createDataFrame([(i, i * 100) for i in range(10)], "rid bigint, rt bigint")
+    held = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        pairs = interval_join(left, right, F.lit(1), F.lit(1), "lt", "rt", -60_000, 60_000).select("lid", "rid", F.spark_partition_id().alias("task"))
+        tasks = [r["count"] for r in pairs.groupBy("task").count().collect()]
+        assert pairs.distinct().count() == sum(tasks) == 2000 * 10
+        assert max(tasks) < 2000 * 10 / 2
+    finally:
+        for k, v in held.items():
+            spark.conf.set(k, v)

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from eventlens.functions.time import HOUR_MS
-from eventlens.plans import counter, event_lines, sensors, text
+from eventlens.plans import counter, event_lines, sensor_reports, sensors, streams, text
 from eventlens.sources.tables import SCHEMAS
 
 
@@ -58,3 +58,72 @@ def test_probe_matches(spark, tmp_path):
     ticks = [(1, 2, 0), (2, 4, 60_000), (3, 3, 0), (4, 6, 120_001)]
     root = tables(spark, tmp_path, counter_ticks=ticks, probe_values=[(7, 10, 60_000), (8, 5, 500_000), (9, None, 0)])
     assert answer(counter.probe_match_summary(spark, root)) == [(7, 2, 26, 1, 2), (8, 0, None, None, None)]
+
+
+def series(*values, sensor="s", step=1000):
+    """Readings of one sensor, ``step`` ms apart, in landing order."""
+    return [(sensor, i * step, v, i, i) for i, v in enumerate(values)]
+
+
+def test_series_fills_short_gaps_on_a_line(spark, tmp_path):
+    fahrenheit = lambda converted: 32 + converted * 5 / 9
+    rows = [("s", 0, fahrenheit(10), 0, 1), ("s", 15_000, fahrenheit(40), 0, 2), ("s", 700_000, 32.0, 0, 3), ("s", 720_000, None, 0, 4)]
+    root = tables(spark, tmp_path, readings=rows)
+    got = [(r.window_end_ms, round(r.avg_temperature, 6), r.filled) for r in sensor_reports.sensor_series(spark, root, slice_ms=7_000).collect()]
+    assert sorted(got) == [(5000, 10, False), (10_000, 20, True), (15_000, 30, True), (20_000, 40, False), (705_000, 0, False)]
+
+
+def test_spikes_but_not_lasting_changes(spark, tmp_path):
+    lasting = series(70.0, 70.0, 70.0, 90.0, 90.0, 90.0, sensor="b")
+    rows = series(70.0, 71.0, 110.0, 72.0, 71.0) + [(s, t, v, a, 10 + i) for s, t, v, a, i in lasting]
+    root = tables(spark, tmp_path, readings=rows + rows[:3])
+    assert answer(sensor_reports.sensor_spikes(spark, root, f"{root}/job")) == [(2, "s", 2000, 110.0, 71.0)]
+    assert spark.read.parquet(f"{root}/job/readings/spike=false").count() == 10
+    none = tables(spark, tmp_path / "none", readings=[])
+    assert answer(sensor_reports.sensor_spikes(spark, none, f"{none}/job")) == []
+
+
+def test_peak_of_active_sensors(spark, tmp_path):
+    rows = [("A ", 0, 1.0, 0, 1), ("a", 50, 1.0, 0, 2), ("b", 50, 1.0, 0, 3), ("b", 90, 1.0, 0, 4), ("c", 2 ** 63 - 1, 1.0, 0, 5)]
+    through = [("d", HOUR_MS - 1 + i * 60_000, 1.0, 0, 10 + i) for i in range(122)]
+    last = 2 ** 63 - 1
+    root = tables(spark, tmp_path, readings=rows + through)
+    assert sorted(answer(sensor_reports.peak_active_sensors(spark, root))) == [
+        (0, 2, 50), (HOUR_MS, 1, HOUR_MS), (2 * HOUR_MS, 1, 2 * HOUR_MS), (3 * HOUR_MS, 1, 3 * HOUR_MS), (last - last % HOUR_MS, 1, last)]
+
+
+def test_watermark_delay_that_keeps_a_share(spark, tmp_path):
+    root = tables(spark, tmp_path, readings=[("s", t, 1.0, i, i) for i, t in enumerate([1000, 12_000, 12_001, 2000, 6000])])
+    delays = lambda r: answer(sensor_reports.watermark_delays(spark, r, [6000, 8000, 10_000]))
+    assert sorted(delays(root)) == [(6000, 0, 3, 2), (8000, 2002, 4, 1), (10_000, 7002, 5, 0)]
+    assert delays(tables(spark, tmp_path / "none", readings=[])) == []
+
+
+def test_counter_value_in_force(spark, tmp_path):
+    times = [1500, 1700, 999, 61_501, None]
+    root = tables(spark, tmp_path, counter_ticks=[(1, 7, 1000), (2, 8, 1500), (3, 9, 1500)],
+                  readings=[("s", t, 1.0, i, i) for i, t in enumerate(times)] + [("s", 1500, 1.0, 9, 0)])
+    assert answer(counter.readings_with_counter(spark, root)) == [
+        (0, "s", 1500, 3, 9, 0), (1, "s", 1700, 3, 9, 200), (2, "s", 999, None, None, None), (3, "s", 61_501, None, None, None),
+        (4, "s", None, None, None, None)]
+
+
+def test_rescued_lines(spark, tmp_path):
+    lines = ["pump-7,5", " a,5", "a,5", "a;5 ok", "a,-5", "a,1.5", "", "a", "é,9223372036854775808"]
+    root = tables(spark, tmp_path, event_lines=[(i, line, i) for i, line in enumerate(lines)])
+    assert answer(event_lines.rescued_event_lines(spark, root)) == [(0, "pump-7", 5, "pump", 7), (1, "a", 5, None, None)]
+
+
+def test_word_pairs(spark, tmp_path):
+    root = tables(spark, tmp_path, text_lines=[(i, "new york", i) for i in range(10)] + [(10, "a " * 11, 10), (11, " ", 11)])
+    assert answer(text.word_pairs(spark, root)) == [("a", "a", 10, 10 * 31 / 121), ("new", "york", 10, 10 * 31 / 100)]
+
+
+def test_sensor_states_after_every_batch_and_a_restart(spark, tmp_path):
+    state = lambda: answer(streams.sensor_state_job(spark, root, f"{tmp_path}/job", max_files_per_trigger=1))
+    land = lambda *rows: spark.createDataFrame(rows, SCHEMAS["readings"]).coalesce(1).write.mode("append").parquet(f"{root}/readings.parquet")
+    root = tables(spark, tmp_path, readings=[("S", 5, 70.0, 0, 1)])
+    land(("s ", 9, None, 0, 2), ("t", 3, None, 0, 3), ("t", None, 1.0, 0, 4))
+    assert state() == [("s", 9, 70.0, 5), ("t", 3, None, None)]
+    land(("s", 7, 72.0, 0, 5), ("s", 5, 99.0, 0, 6))
+    assert state() == [("s", 9, 72.0, 7), ("t", 3, None, None)]

@@ -316,3 +316,23 @@ def test_single_file_table_streams(spark, data_root, scratch):
     os.link(f"{scratch}/parts/{part}", f"{scratch}/one/drift_steps.parquet")
     got = streams.running_total_stream(spark, f"{scratch}/one", f"{scratch}/job")
     assert rows_of(got, ["steps", "final_level"]) == [(3, 68.0)]
+
+
+def test_sequence_continues_after_a_stop(spark, scratch):
+    from eventlens.sources.sequence import resumable_sequence_stream
+
+    def run(batches):
+        numbers = resumable_sequence_stream(spark, 1_000, 500, rows_per_batch=7)
+        query = numbers.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck").start(f"{scratch}/out")
+        try:
+            while query.lastProgress is None or query.lastProgress["batchId"] < batches:
+                assert query.isActive
+                time.sleep(0.1)
+        finally:
+            query.stop()
+        return sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect()))
+
+    first = run(2)
+    both = run(len(first) // 7 + 3)
+    assert len(both) > len(first)
+    assert both == [(v, 1_000 + (v - 1) * 500) for v in range(1, len(both) + 1)]
