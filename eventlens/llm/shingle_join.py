@@ -12,6 +12,10 @@ similarity at all; nothing is sampled, and no link between different texts is lo
 3. The rest is multiplied block by block, row by row. Links within a block are
    reduced to those that hold its components together, so a family of copies
    never becomes a list of all its pairs.
+4. The least document of a group is in each of its blocks. Documents of different blocks
+   that both hang together with it are in one component already; only the others meet
+   the rest of the group in further blocks. So the work for a family of near copies
+   grows with its size, not with the square of it.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .byte_hash import mix
@@ -30,8 +34,8 @@ from .tables import read, select_rows
 
 #: Counters for how common shingles are; a fixed number, whatever the corpus.
 _SLOTS, _SLOT_ROW = 1 << 20, 1 << 10
-#: Documents in one block of the product.
-BLOCK = 1024
+#: Documents in one block of the product, and shingles in all of them (but for a longer text).
+BLOCK, BLOCK_SHINGLES = 1024, 4 << 20
 _BITS = 2048
 
 
@@ -122,14 +126,14 @@ def _near_pairs(group: np.ndarray, size: np.ndarray, bits: np.ndarray, percent:
 
 
 def _block_links(sets: list[np.ndarray], nodes: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links of one block that hold its components together, from the sparse product row by row."""
+    """Links of each document of a block to the least of its component, from the sparse product row by row."""
     size = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), size)
     _, column = np.unique(np.concatenate(sets), return_inverse=True)
     holders = owner[np.argsort(column, kind="stable")]
     end = np.cumsum(np.bincount(column))
     begin = end - np.bincount(column)
-    label, links = np.arange(len(sets)), []
+    label = np.arange(len(sets))
     upto = np.concatenate(([0], np.cumsum(size)))
     for i in range(len(sets) - 1):
         if (label[i + 1:] == label[i]).all():
@@ -140,9 +144,10 @@ def _block_links(sets: list[np.ndarray], nodes: np.ndarray, percent: int) -> lis
         overlap = np.bincount(holders[at], minlength=len(sets))
         for j in np.flatnonzero(100 * overlap >= percent * (size[i] + size - overlap)):
             if label[i] != label[j]:
-                links.append((int(nodes[i]), int(nodes[j])))
                 label[label == label[j]] = label[i]
-    return links
+    least = np.full(len(sets), np.iinfo(np.int64).max)
+    np.minimum.at(least, label, nodes)
+    return [(int(node), int(to)) for node, to in zip(nodes, least[label]) if node != to]
 
 
 def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "text", width: int = 4,
@@ -168,14 +173,7 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     visits = (nodes.select("node", "size", F.explode("prefix").alias("shingle"))
               .select("node", "size", pivot.alias("pivot"), smaller.alias("smaller"), larger.alias("larger"))
               .where(f"100 * smaller >= {percent} * size OR 100 * size >= {percent} * larger")
-              .select("pivot", "node").distinct())
-    # A group of m documents is dealt into g blocks, and each pair of blocks meets once.
-    blocks = visits.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("g"))
-    own = F.pmod(F.xxhash64("node"), F.col("g")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("g") - 1), lambda i: F.struct(F.least(i, own).alias("i"), F.greatest(i, own).alias("j")))
-    met = (visits.join(blocks, "pivot").select("node", "pivot", F.explode(others).alias("pair"))
-           .select(F.xxhash64("pivot", "pair.i", "pair.j").alias("group"), "node")
-           .join(nodes.select("node", "size", "bitmap"), "node"))
+              .select("pivot", "node", "size").distinct())
 
     def partners(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
         keep = np.zeros(len(rows["group"]), bool)
@@ -184,9 +182,6 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
             keep[left] = keep[right] = True
         return pa.RecordBatch.from_pydict({"group": rows["group"][keep], "node": rows["node"][keep]})
 
-    near = (met.select("group", "node", "size", "bitmap").repartition("group").sortWithinPartitions("group", "size")
-            .mapInArrow(_by_group(["group", "node", "size", "bitmap"], partners), "group long, node long"))
-
     def multiply(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
         links = []
         edge = np.flatnonzero(np.diff(rows["group"], prepend=~rows["group"][0], append=~rows["group"][-1]))
@@ -194,11 +189,45 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
             links += _block_links(list(shingle_sets(rows["text"][a:b], width)), rows["node"][a:b], percent)
         return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    near = near.checkpoint()
     texts = documents.select(F.col(key).cast("long").alias("node"), F.col(text).alias("text"))
-    links = (near.join(select_rows(texts, "node", near.select("node")), "node")
-             .select("group", "node", "text").repartition("group").sortWithinPartitions("group")
-             .mapInArrow(_by_group(["group", "node", "text"], multiply), "a long, b long"))
+
+    def product(cells: DataFrame) -> DataFrame:
+        """Links between the documents (``node``) of each block (``group``)."""
+        near = (cells.join(nodes.select("node", "size", "bitmap"), "node")
+                .select("group", "node", "size", "bitmap").repartition("group").sortWithinPartitions("group", "size")
+                .mapInArrow(_by_group(["group", "node", "size", "bitmap"], partners), "group long, node long").checkpoint())
+        if near.isEmpty():
+            return documents.sparkSession.createDataFrame([], "a long, b long")
+        return (near.join(select_rows(texts, "node", near.select("node")), "node")
+                .select("group", "node", "text").repartition("group").sortWithinPartitions("group")
+                .mapInArrow(_by_group(["group", "node", "text"], multiply), "a long, b long").checkpoint())
+
+    def blocks_for(some: Column) -> Column:
+        """How many blocks those of a group's documents need."""
+        return F.ceil(F.greatest(F.count_if(some) / BLOCK, F.sum(F.when(some, F.col("size")).otherwise(0)) / BLOCK_SHINGLES)).cast("int")
+
+    def numbers(n: Column) -> Column:
+        return F.filter(F.sequence(F.lit(0), n), lambda i: i < n)
+
+    # Every document in one block of its group, and the group's least document in each.
+    dealt = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    groups = visits.groupBy("pivot").agg(F.min("node").alias("least"), blocks_for(F.lit(True)).alias("g"))
+    members = visits.join(groups, "pivot")
+    places = F.when(F.col("node") == F.col("least"), numbers(F.col("g"))).otherwise(F.array(dealt(F.col("g"))))
+    links = product(members.select("pivot", "node", F.explode(places).alias("i")).select(F.xxhash64("pivot", "i").alias("group"), "node"))
+
+    # In groups of several blocks, those that don't hang together with the least document meet all others.
+    hanging = links.select(F.col("a").alias("node"), F.col("b").alias("least"), F.lit(True).alias("hangs"))
+    split = (members.where("g > 1").join(hanging.distinct(), ["node", "least"], "left")
+             .withColumn("hangs", F.col("hangs").isNotNull() | (F.col("node") == F.col("least"))))
+    shares = split.groupBy("pivot").agg(blocks_for(~F.col("hangs")).alias("loose"), blocks_for(F.col("hangs")).alias("fast")).where("loose > 0")
+    cell = lambda kind, i, j: F.struct(F.lit(kind).alias("kind"), i.alias("i"), j.alias("j"))
+    own_loose, own_fast = dealt(F.col("loose")), dealt(F.col("fast"))
+    met = F.when(F.col("hangs"), F.transform(numbers(F.col("loose")), lambda i: cell(1, i, own_fast))).otherwise(F.concat(
+        F.transform(numbers(F.col("loose")), lambda i: cell(0, F.least(i, own_loose), F.greatest(i, own_loose))),
+        F.transform(numbers(F.col("fast")), lambda j: cell(1, own_loose, j))))
+    links = links.union(product(split.join(shares, "pivot").select("pivot", "node", F.explode(met).alias("cell"))
+                                .select(F.xxhash64("pivot", "cell").alias("group"), "node")))
 
     # Components are found per class first: documents then need one join, which Spark can split for a class of many copies.
     placed = (classes.join(components(links), "node", "left")
