@@ -173,7 +173,7 @@ def similar_components(documents: DataFrame, key: str = "doc_id", text: str = "t
     visits = (nodes.select("node", "size", F.explode("prefix").alias("shingle"))
               .select("node", "size", pivot.alias("pivot"), smaller.alias("smaller"), larger.alias("larger"))
               .where(f"100 * smaller >= {percent} * size OR 100 * size >= {percent} * larger")
-              .select("pivot", "node", "size").distinct())
+              .select("pivot", "node", "size").distinct().checkpoint())
 
     def partners(rows: dict[str, np.ndarray]) -> pa.RecordBatch:
         keep = np.zeros(len(rows["group"]), bool)
