@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlens.operators.ordered import Scan, order_buckets, ordered_scan
+from eventlens.operators.ordered import ROWS_PER_GLOBAL_BUCKET, Scan, order_buckets, ordered_scan
 
 
 def asof_join(left: DataFrame, right: DataFrame, left_ms: str, right_ms: str, tolerance_ms: int,
@@ -27,7 +27,7 @@ def asof_join(left: DataFrame, right: DataFrame, left_ms: str, right_ms: str, to
             .unionByName(left.select(F.col(left_ms).alias("_ms"), F.lit(1).alias("_side"), row.alias("_row")), allowMissingColumns=True))
     # Rows without a time match nothing; they are spread over buckets before all others.
     untimed = F.lit(-1) - F.pmod(F.xxhash64("_row"), F.lit(1024))
-    seen = ordered_scan(rows, [], ["_ms", "_side"], F.coalesce(order_buckets(rows, "_ms"), untimed),
+    seen = ordered_scan(rows, [], ["_ms", "_side"], F.coalesce(order_buckets(rows, "_ms", ROWS_PER_GLOBAL_BUCKET), untimed),
                         [Scan("_seen", "max", F.col("_latest"))]).where("_side = 1")
     recent = F.try_subtract(F.col("_ms"), F.col("_seen")[right_ms]) <= tolerance_ms
     return seen.select("_row.*", F.when(recent, F.col("_seen")).alias(name))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import event_timestamp, floor_to
-from eventlens.operators.ordered import Scan, order_buckets, ordered_scan
+from eventlens.operators.ordered import ROWS_PER_GLOBAL_BUCKET, Scan, order_buckets, ordered_scan
 
 
 def assign_event_time(df: DataFrame, ms_col: str = "ts_ms", name: str = "event_time",
@@ -28,7 +28,7 @@ def assign_event_time(df: DataFrame, ms_col: str = "ts_ms", name: str = "event_t
 
 def watermark_in_force(df: DataFrame, arrival_order: str, ts_col: str, delay_ms: int,
                        name: str = "watermark_ms", bucket: Column | None = None,
-                       distinct: bool = False, highest: int = 0) -> DataFrame:
+                       distinct: bool = False, highest: int = 0, rows: int | None = None) -> DataFrame:
     """Add the watermark in force when each row arrived.
 
     ``watermark = max(0, M) - delay_ms`` where ``M`` is the largest non-null
@@ -40,12 +40,13 @@ def watermark_in_force(df: DataFrame, arrival_order: str, ts_col: str, delay_ms:
     running maximum in parallel and the maxima of earlier slices are carried
     in from a one-row-per-slice summary. With ``distinct=True`` only one row
     per ``arrival_order`` value is kept (redelivered copies collapse); the
-    copies share a slice, so this needs no further shuffle.
+    copies share a slice, so this needs no further shuffle. ``rows`` is about how many
+    rows ``df`` has, if that is known.
     """
-    d = df.withColumn("_wm_slice", order_buckets(df, arrival_order) if bucket is None else bucket)
+    d = df.withColumn("_wm_slice", order_buckets(df, arrival_order, ROWS_PER_GLOBAL_BUCKET) if bucket is None else bucket)
     scanned = ordered_scan(d, [], [arrival_order], "_wm_slice",
                            [Scan("_max_before", "max", F.col(ts_col))],
-                           exclusive=True, frame="range")
+                           exclusive=True, frame="range", rows=rows)
     if distinct:
         scanned = scanned.dropDuplicates(["_wm_slice", arrival_order])
     wm = F.greatest(F.coalesce(F.col("_max_before"), F.lit(0)), F.lit(max(0, highest))) - F.lit(delay_ms)

@@ -14,7 +14,8 @@ sequence number) and works in three steps:
 
 The summary combines rows before it shuffles, and the join keeps step 1's
 partitioning, so the data is shuffled once. The global case (no key) runs the
-same way; only the small summary window is unpartitioned.
+same way; only the small summary window is unpartitioned. The number of tasks
+follows the number of rows, so the memory of a task does not grow with the table.
 
 Supported kinds: ``sum`` and ``count`` (running totals), ``max`` and ``min``
 (running extremes) and ``last`` (the previous row's value, exclusive frames
@@ -45,6 +46,23 @@ class Scan:
 #: Quantile segments of an order column; each is cut into equal slices.
 SEGMENTS = 64
 
+#: Rows that a task sorts at a time, some 100 MB.
+ROWS_PER_TASK = 250_000
+
+#: Rows in a bucket of a scan without keys. A task gets several buckets, which evens out their number.
+ROWS_PER_GLOBAL_BUCKET = 50_000
+
+
+def _exceeds_cores(df: DataFrame, rows: int) -> bool:
+    return rows > ROWS_PER_TASK * df.sparkSession.sparkContext.defaultParallelism
+
+
+def deal(df: DataFrame, rows: int, *columns: str) -> DataFrame:
+    """Partition ``df``, which has about ``rows`` rows, by ``columns``. Beyond what the
+    cluster's cores hold at ``ROWS_PER_TASK`` each, more rows make more partitions; by itself
+    Spark would make the partitions larger."""
+    return df.repartition(-(-rows // ROWS_PER_TASK), *columns) if _exceeds_cores(df, rows) else df.repartition(*columns)
+
 
 def order_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = 1_000_000) -> Column:
     """A bucket number for an integer order column that never falls along it and
@@ -91,7 +109,7 @@ def order_cuts(df: DataFrame, order_col: str, rows_per_bucket: int = 1_000_000)
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  bucket: Column | str, scans: Sequence[Scan], exclusive: bool = False,
-                 frame: str = "rows") -> DataFrame:
+                 frame: str = "rows", rows: int | None = None) -> DataFrame:
     """Add one column per ``Scan``: the aggregate over the key's rows up to
     and including the current one (``exclusive=False``) or strictly before it.
 
@@ -101,7 +119,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     in the output, so a second scan over the same column reuses this scan's
     partitioning and sort. With ``frame="range"`` (one integer order column)
     rows that tie on the order value are excluded together from an exclusive
-    frame.
+    frame. ``rows`` is about how many rows ``df`` has; they are counted if it is not given.
     """
     keys, order = list(keys), list(order)
     for s in scans:
@@ -126,10 +144,14 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     fns = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min, "last": F.last}
     local_cols = {f"_l_{s.name}": fns[s.kind](s.expr).over(fw) for s in scans}
     local_cols["_l_rows"] = F.count(F.lit(1)).over(fw)
-    local = d.withColumns(local_cols)
+    rows = df.count() if rows is None else rows
+    dealt = deal(d, rows, *part)
+    local = dealt.withColumns(local_cols)
 
     totals = [F.max_by(s.expr, F.struct(*order)) if s.kind == "last" else fns[s.kind](s.expr) for s in scans]
-    summary = d.groupBy(*part).agg(*[total.alias(f"_t_{s.name}") for s, total in zip(scans, totals)])
+    # Finding a last row takes a sort, for which the tasks that read a large table hold too many rows.
+    sorts = any(s.kind == "last" for s in scans) and _exceeds_cores(df, rows)
+    summary = (dealt if sorts else d).groupBy(*part).agg(*[total.alias(f"_t_{s.name}") for s, total in zip(scans, totals)])
     wc = Window.partitionBy(*keys).orderBy(b_name)
     wcf = wc.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
@@ -176,7 +198,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def keyed_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                     bucket: Column, name: str = "row_number") -> DataFrame:
+                     bucket: Column, name: str = "row_number", rows: int | None = None) -> DataFrame:
     """1-based position of each row within its key along ``order``; rows that
     tie on ``order`` get distinct, consecutive numbers."""
-    return ordered_scan(df, keys, order, bucket, [Scan(name, "count", F.lit(1))])
+    return ordered_scan(df, keys, order, bucket, [Scan(name, "count", F.lit(1))], rows=rows)

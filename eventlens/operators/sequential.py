@@ -52,14 +52,15 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], step
 
 
 def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column | str, value: str,
-                    reach: int, name: str = "neighbours", block: int = 100_000) -> DataFrame:
+                    reach: int, name: str = "neighbours", block: int = 100_000, rows: int | None = None) -> DataFrame:
     """Add ``name``: the ``value`` of the ``reach`` rows before, of the row itself and of the
     ``reach`` rows after it along its key's order, with nulls beyond either end.
 
     Each key's rows are dealt into blocks of ``block`` positions, and rows near a border
-    go to both blocks, so a key of any size is spread over many tasks.
+    go to both blocks, so a key of any size is spread over many tasks. ``rows`` is about
+    how many rows ``df`` has, if that is known.
     """
-    numbered = keyed_row_number(df, keys, order, bucket, "_pos")
+    numbered = keyed_row_number(df, keys, order, bucket, "_pos", rows)
     block_of = lambda shift: F.floor((F.col("_pos") - 1 + shift) / F.lit(block)).cast("long")
     placed = (numbered.withColumn("_own", block_of(0))
               .withColumn("_block", F.explode(F.array_distinct(F.array(block_of(-reach), "_own", block_of(reach))))))

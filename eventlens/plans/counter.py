@@ -11,7 +11,7 @@ from eventlens.functions.keys import is_even
 from eventlens.operators.asof import asof_join
 from eventlens.operators.joins import interval_join
 from eventlens.operators.metrics import RECORD_COUNT_METRIC, count_records
-from eventlens.operators.ordered import order_buckets
+from eventlens.operators.ordered import ROWS_PER_GLOBAL_BUCKET, order_buckets
 from eventlens.operators.sequential import count_windows
 from eventlens.operators.transforms import key_by_parity
 from eventlens.sinks.lifecycle import deliver_windows
@@ -98,7 +98,7 @@ def global_count_windows(spark: SparkSession, root: str, size: int = 3) -> DataF
     """Every ``size`` consecutive ticks in ``tick_id`` order under one constant
     key; one row per complete group with its values and the sink value 1000."""
     t = ticks(spark, root).select("tick_id", "value")
-    w = count_windows(t, [], ["tick_id"], size, order_buckets(t, "tick_id"),
+    w = count_windows(t, [], ["tick_id"], size, order_buckets(t, "tick_id", ROWS_PER_GLOBAL_BUCKET),
                       "value", "tick_values")
     return w.withColumn("sink_value", F.lit(1000).cast("int"))
 

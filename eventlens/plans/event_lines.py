@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from eventlens.functions.lines import meant_line
 from eventlens.functions.time import HOUR_MS, floor_to, format_utc
 from eventlens.operators.event_time import mark_late, watermark_in_force
-from eventlens.operators.ordered import order_buckets
+from eventlens.operators.ordered import ROWS_PER_GLOBAL_BUCKET, order_buckets
 from eventlens.operators.transforms import good_events, parse_event_lines, quarantine
 from eventlens.operators.windows import window_aggregate
 from eventlens.sources.tables import read_table
@@ -74,9 +74,9 @@ def event_line_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def _traced(spark: SparkSession, root: str, delay_ms: int) -> DataFrame:
     lines = read_table(spark, root, "event_lines").select("line_no", "line")
-    bucket = order_buckets(lines, "line_no")
+    bucket = order_buckets(lines, "line_no", ROWS_PER_GLOBAL_BUCKET)
     events = good_events(parse_event_lines(lines)).select("line_no", "key", "ts_ms")
-    return watermark_in_force(events, "line_no", "ts_ms", delay_ms, bucket=bucket)
+    return watermark_in_force(events, "line_no", "ts_ms", delay_ms, bucket=bucket, rows=lines.count())
 
 
 def event_line_watermark_trace(spark: SparkSession, root: str,

@@ -57,7 +57,8 @@ def sensor_spikes(spark: SparkSession, root: str, work_dir: str | None = None, j
     base = work_dir or new_work_dir(spark, "sensor-spikes")
     known = readings(spark, root).where("ts_ms IS NOT NULL AND temperature IS NOT NULL")
     once = known.select("ingest_seq", "sensor_id", "ts_ms", "temperature").distinct()
-    judged = with_neighbours(once, ["sensor_id"], ["ts_ms", "ingest_seq"], order_buckets(known, "ts_ms"), "temperature", reach, "_around")
+    judged = with_neighbours(once, ["sensor_id"], ["ts_ms", "ingest_seq"], order_buckets(known, "ts_ms"), "temperature", reach, "_around",
+                             rows=known.count())
     whole = ~F.exists("_around", lambda t: t.isNull())
     median = F.when(whole, F.get(F.sort_array("_around"), F.lit(reach)))
     rows = (judged.withColumn("median_temperature", median).drop("_around")

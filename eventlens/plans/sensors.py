@@ -209,10 +209,10 @@ def sensor_sessions(spark: SparkSession, root: str, pause_ms: int = 60_000) -> D
     silence until the sensor's next session (null for its last)."""
     r = readings(spark, root).where("ts_ms IS NOT NULL").select("sensor_id", "ts_ms", "ingest_seq")
     r = r.withColumn("_bucket", order_buckets(r, "ts_ms"))
-    order = ["ts_ms", "ingest_seq"]
-    before = ordered_scan(r, ["sensor_id"], order, "_bucket", [Scan("_before", "last", F.col("ts_ms"))], exclusive=True)
+    order, n = ["ts_ms", "ingest_seq"], r.count()
+    before = ordered_scan(r, ["sensor_id"], order, "_bucket", [Scan("_before", "last", F.col("ts_ms"))], exclusive=True, rows=n)
     starts = F.when(F.col("_before").isNull() | (F.col("ts_ms") - F.col("_before") > pause_ms), F.col("ts_ms"))
-    placed = ordered_scan(before, ["sensor_id"], order, "_bucket", [Scan("session_start_ms", "max", starts)])
+    placed = ordered_scan(before, ["sensor_id"], order, "_bucket", [Scan("session_start_ms", "max", starts)], rows=n)
     sessions = placed.groupBy("sensor_id", "session_start_ms").agg(
         F.max("ts_ms").alias("session_end_ms"), F.count(F.lit(1)).alias("readings"))
     following = F.lead("session_start_ms").over(Window.partitionBy("sensor_id").orderBy("session_start_ms"))

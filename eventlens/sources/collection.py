@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.operators.ordered import keyed_row_number, order_buckets
+from eventlens.operators.ordered import ROWS_PER_GLOBAL_BUCKET, keyed_row_number, order_buckets
 
 
 def from_values(spark: SparkSession, values: Iterable, value_type: T.DataType = T.LongType()) -> DataFrame:
@@ -31,5 +31,5 @@ def ordered_collection(df: DataFrame, order: Sequence[str], value: str,
     carried count of earlier slices, never on a single task.
     """
     first = order[0]
-    numbered = keyed_row_number(df, [], order, order_buckets(df, first) if bucket is None else bucket, "seq")
+    numbered = keyed_row_number(df, [], order, order_buckets(df, first, ROWS_PER_GLOBAL_BUCKET) if bucket is None else bucket, "seq")
     return numbered.select(F.col("seq").cast("long"), F.col(value).alias("value"))

@@ -1,6 +1,7 @@
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import utc_day
+from eventlens.operators import ordered
 from eventlens.operators.event_time import assign_event_time, mark_late, watermark_in_force
 
 
@@ -36,3 +37,11 @@ def test_the_largest_time_is_kept(spark):
 def test_a_time_in_nanoseconds_has_no_day(spark):
     rows = spark.createDataFrame([(0,), (1_778_000_000_000_000_000,)], "ts_ms long")
     assert [str(r.day) for r in rows.select(utc_day("ts_ms").alias("day")).collect()] == ["1970-01-01", "None"]
+
+
+def test_watermarks_of_a_large_table_are_traced_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1000)
+    df = spark.range(40_000).select("id", (F.col("id") * 10).alias("ts_ms"))
+    traced = watermark_in_force(df, "id", "ts_ms", 0, distinct=True)
+    assert traced.where(F.col("watermark_ms") != F.greatest(F.lit(0), F.col("ts_ms") - 10)).count() == 0
+    assert max(r["count"] for r in traced.groupBy(F.spark_partition_id()).count().collect()) < 5000

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from eventlens.operators import ordered
 from eventlens.operators.ordered import Scan, keyed_row_number, order_buckets, ordered_scan
 
 
@@ -87,3 +88,11 @@ def test_rows_are_shuffled_once(spark, capsys):
         below = [after for line, after in zip(plan, plan[1:]) if "Exchange hashpartitioning(" in line]
         # The other exchanges carry one row per bucket: partial aggregates and their running totals.
         assert len([line for line in below if "Aggregate(" not in line and "_ck_" not in line]) == 1, below
+
+
+def test_more_rows_make_more_tasks(spark, monkeypatch):
+    rows = spark.range(40_000).select("id", (F.col("id") % 7).alias("v"))
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1000)
+    scanned = ordered_scan(rows, [], ["id"], order_buckets(rows, "id", 200), [Scan("top", "max", F.col("v"))])
+    sizes = scanned.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 25 and max(r["count"] for r in sizes) < 5000
