@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import utc_day
 from eventlens.operators import ordered
 from eventlens.operators.event_time import assign_event_time, mark_late, watermark_in_force
+from eventlens.plans.sensor_reports import watermark_delays
+from eventlens.sources.tables import SCHEMAS
 
 
 def test_watermark_and_late_rows_fixture(spark):
@@ -45,3 +47,11 @@ def test_watermarks_of_a_large_table_are_traced_in_many_tasks(spark, monkeypatch
     traced = watermark_in_force(df, "id", "ts_ms", 0, distinct=True)
     assert traced.where(F.col("watermark_ms") != F.greatest(F.lit(0), F.col("ts_ms") - 10)).count() == 0
     assert max(r["count"] for r in traced.groupBy(F.spark_partition_id()).count().collect()) < 5000
+
+
+def test_watermark_delays_with_a_task_for_every_few_readings(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1)
+    rows = [("s", t, 1.0, 0, i) for i, t in enumerate([1000, 12000, 12001, 2000, 6000])]
+    spark.createDataFrame(rows, SCHEMAS["readings"]).write.parquet(f"{tmp_path}/readings.parquet")
+    got = watermark_delays(spark, str(tmp_path), work_dir=f"{tmp_path}/counts").where("keep_per_10000 = 10000").collect()
+    assert [tuple(r) for r in got] == [(10000, 7002, 5, 0)]
