@@ -18,7 +18,8 @@ instead, all at once:
   incoming deadlines apart, and most of them soon arm at the same later rise;
 * the effects of a key's slices are applied in turn, a few numbers a slice, which
   gives the deadline that enters each;
-* each slice is read again with its own entering deadline and reports what fires.
+* what fires after a slice's first fall does not depend on that deadline, so it is known from
+  the first reading; only the rises before the fall are read again with it.
 
 A key that holds most of the rows, and one that never falls, is thus spread over as
 many tasks as it has slices.
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from eventlens.functions.time import HOUR_MS, bucket_of
-from eventlens.operators.ordered import Scan, ordered_scan
+from eventlens.operators.ordered import Scan, deal, ordered_scan
 
 #: The alert text; ``%s`` is the key.
 DEFAULT_MESSAGE = "Temperature of sensor '%s' monotonically increased for 1 second"
@@ -95,25 +96,30 @@ def pending_after(deadline: int | None, after: int | None, resets: bool, steps:
 
 class Trace(NamedTuple):
     """``fired``: ``key, alert_ms``. ``slices``: for each slice with a rise or fall the deadline
-    pending ``before`` and ``after`` it, and whether it is the key's ``last``."""
+    pending ``before`` and ``after`` it, and whether it is the key's ``last``. Both follow from
+    ``found``, which is worth persisting if they are used more than once."""
 
     fired: DataFrame
     slices: DataFrame
+    found: DataFrame
 
 
-def _moves(df: DataFrame, key: str, ts: str, tie: str, value: str, slice_ms: int) -> DataFrame:
+def _moves(df: DataFrame, key: str, ts: str, tie: str, value: str, slice_ms: int, rows: int) -> DataFrame:
     """The readings that rise or fall: ``key, _slice, ts, tie, _rise``."""
     known = (df.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).select(key, ts, tie, value)
              .withColumn(SLICE, bucket_of(ts, slice_ms)))
-    before = ordered_scan(known, [key], [ts, tie], SLICE, [Scan("_prev", "last", F.col(value))], exclusive=True)
+    before = ordered_scan(known, [key], [ts, tie], SLICE, [Scan("_prev", "last", F.col(value))], exclusive=True, rows=rows)
     return before.where(F.col(value) != F.col("_prev")).select(key, SLICE, ts, tie, (F.col(value) > F.col("_prev")).alias("_rise"))
 
 
 def trace_alerts(df: DataFrame, key: str, ts: str, tie: str, value: str, hold_ms: int, slice_ms: int = HOUR_MS,
-                 start: DataFrame | None = None) -> Trace:
+                 start: DataFrame | None = None, rows: int | None = None) -> Trace:
     """Follow every key's deadline through its readings. ``start`` (``key, deadline``) gives
-    deadlines that are pending before the first one."""
+    deadlines that are pending before the first one; ``rows`` is about how many readings
+    there are, if that is known."""
+    import numpy as np
     import pyarrow as pa
+    import pyarrow.compute as pc
 
     name, kind = df.schema[key].dataType.simpleString(), to_arrow_type(df.schema[key].dataType)
     long, steps_type = pa.int64(), pa.list_(pa.struct([("entry", pa.int64()), ("deadline", pa.int64())]))
@@ -121,23 +127,57 @@ def trace_alerts(df: DataFrame, key: str, ts: str, tie: str, value: str, hold_ms
     def table(columns, kinds, names) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def done(found):
-            return table(zip(*[(*own, e.after, e.resets, [{"entry": a, "deadline": b} for a, b in e.steps()]) for own, e in found]) if found
-                         else [[]] * 5, [kind, long, long, pa.bool_(), steps_type], [key, SLICE, "after", "resets", "steps"])
-
-        current, effect = None, None
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of three sorts: deadlines that fire after a slice's first fall, whatever was pending
+        before it (only ``at``); rises up to that fall and the fall itself (with ``_rise``), which
+        wait for the entering deadline; each slice's effect (with ``resets``)."""
+        kinds = [kind, long, long, long, pa.bool_(), long, pa.bool_(), steps_type]
+
+        def done(fired, heads, effects):
+            rows = [(*own, None, None, None, e.after, e.resets, [{"entry": a, "deadline": b} for a, b in e.steps()]) for own, e in effects]
+            rows += [(*own, at, nth, rise, None, None, None) for own, at, nth, rise in heads]
+            columns = [list(c) for c in zip(*rows)] if rows else [[] for _ in kinds]
+            for own, times in fired:
+                for column, values in zip(columns, ([own[0]] * len(times), [own[1]] * len(times), times)):
+                    column.extend(values)
+            for column in columns[3:]:
+                column.extend([None] * (len(columns[0]) - len(column)))
+            return table(columns, kinds, [key, SLICE, "at", "nth", "_rise", "after", "resets", "steps"])
+
+        current, effect, nth = None, None, 0
         for batch in batches:
-            found = []
-            for *own, at, rise in zip(*(c.to_pylist() for c in batch.columns)):
+            if not batch.num_rows:
+                continue
+            fired, heads, effects = [], [], []
+            codes = pc.fill_null(batch.column(0).dictionary_encode().indices, -1).to_numpy()
+            slices = batch.column(1).to_numpy()
+            starts = [0, *(np.flatnonzero((codes[1:] != codes[:-1]) | (slices[1:] != slices[:-1])) + 1).tolist()]
+            times, rises = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+            for first, end in zip(starts, [*starts[1:], batch.num_rows]):
+                own = (batch.column(0)[first].as_py(), int(slices[first]))
                 if own != current:
                     if current:
-                        found.append((current, effect))
-                    current, effect = own, Effect(hold_ms)
-                effect.rise(at) if rise else effect.fall()
-            yield done(found)
+                        effects.append((current, effect))
+                    current, effect, nth = own, Effect(hold_ms), 0
+                while first < end and not effect.resets:
+                    heads.append((own, times[first], nth, rises[first]))
+                    effect.rise(times[first]) if rises[first] else effect.fall()
+                    first, nth = first + 1, nth + 1
+                deadline, alerts = effect.after, []
+                for at, rise in zip(times[first:end], rises[first:end]):
+                    if deadline is not None and at >= deadline:
+                        alerts.append(deadline)
+                        deadline = None
+                    if not rise:
+                        deadline = None
+                    elif deadline is None:
+                        deadline = at + hold_ms
+                effect.after = deadline
+                if alerts:
+                    fired.append((own, alerts))
+            yield done(fired, heads, effects)
         if current:
-            yield done([(current, effect)])
+            yield done([], [], [(current, effect)])
 
     def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done(found):
@@ -176,9 +216,11 @@ def trace_alerts(df: DataFrame, key: str, ts: str, tie: str, value: str, hold_ms
                     deadline = at + hold_ms
             yield table([keys, alerts], [kind, long], [key, "alert_ms"])
 
-    moves = _moves(df, key, ts, tie, value, slice_ms)
-    in_order = moves.repartition(key, SLICE).sortWithinPartitions(key, SLICE, ts, tie).select(key, SLICE, ts, "_rise")
-    effects = in_order.mapInArrow(summarise, f"`{key}` {name}, {SLICE} long, {_EFFECT}")
+    rows = df.count() if rows is None else rows
+    moves = _moves(df, key, ts, tie, value, slice_ms, rows)
+    in_order = deal(moves, rows, key, SLICE).sortWithinPartitions(key, SLICE, ts, tie).select(key, SLICE, ts, "_rise")
+    found = in_order.mapInArrow(read, f"`{key}` {name}, {SLICE} long, at long, nth long, _rise boolean, {_EFFECT}")
+    effects = found.where("resets IS NOT NULL").select(key, SLICE, "after", "resets", "steps")
     if start is not None:
         none = F.array().cast("array<struct<entry:long,deadline:long>>")
         effects = effects.unionByName(start.select(key, F.lit(_BEFORE_ALL).alias(SLICE), F.col("deadline").alias("after"),
@@ -186,10 +228,11 @@ def trace_alerts(df: DataFrame, key: str, ts: str, tie: str, value: str, hold_ms
     slices = (effects.repartition(key).sortWithinPartitions(key, SLICE)
               .mapInArrow(carry, f"`{key}` {name}, {SLICE} long, before long, after long, last boolean"))
     entering = slices.where("before IS NOT NULL").select(
-        key, SLICE, F.col("before").alias(ts), F.lit(None).cast(df.schema[tie].dataType).alias(tie), F.lit(None).cast("boolean").alias("_rise"))
-    again = (moves.unionByName(entering).repartition(key, SLICE)
-             .sortWithinPartitions(key, SLICE, F.col("_rise").isNotNull(), ts, tie).select(key, SLICE, ts, "_rise"))
-    return Trace(again.mapInArrow(replay, f"`{key}` {name}, alert_ms long"), slices)
+        key, SLICE, F.col("before").alias("at"), F.lit(-1).cast("long").alias("nth"), F.lit(None).cast("boolean").alias("_rise"))
+    heads = found.where("_rise IS NOT NULL").select(key, SLICE, "at", "nth", "_rise")
+    again = deal(heads.unionByName(entering), rows, key, SLICE).sortWithinPartitions(key, SLICE, "nth").select(key, SLICE, "at", "_rise")
+    settled = found.where("at IS NOT NULL AND _rise IS NULL").select(key, F.col("at").alias("alert_ms"))
+    return Trace(settled.unionByName(again.mapInArrow(replay, f"`{key}` {name}, alert_ms long")), slices, found)
 
 
 def all_alerts(trace: Trace, key: str) -> DataFrame:

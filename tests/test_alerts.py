@@ -2,6 +2,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from eventlens.operators import ordered
 from eventlens.operators.alerts import Effect, all_alerts, pending_after, rising_alerts, trace_alerts
 from eventlens.sources.tables import read_table
 
@@ -109,3 +110,23 @@ def test_effect_of_a_slice_tells_every_incoming_deadline(times, hold):
             if pending is None or t >= pending:
                 pending = t + hold
         assert pending_after(incoming, effect.after, effect.resets, effect.steps()) == pending
+
+
+def _zigzag(spark, n):
+    rows = [("s", i * 400, i, float(i % 3)) for i in range(n)]
+    return rows, spark.createDataFrame(rows, "sensor_id string, ts_ms bigint, ingest_seq bigint, temperature double")
+
+
+def test_only_readings_up_to_the_first_fall_of_a_slice_are_read_twice(spark):
+    rows, df = _zigzag(spark, 3000)
+    trace = trace_alerts(df, "sensor_id", "ts_ms", "ingest_seq", "temperature", 1000, 100_000)
+    assert trace.found.where("_rise IS NOT NULL").count() <= 3 * trace.slices.count() == 36
+    assert sorted(map(tuple, all_alerts(trace, "sensor_id").collect())) == sequential_alerts(rows)
+
+
+def test_more_readings_are_traced_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 100)
+    rows, df = _zigzag(spark, 3000)
+    trace = trace_alerts(df, "sensor_id", "ts_ms", "ingest_seq", "temperature", 1000, 20_000)
+    assert trace.found.rdd.getNumPartitions() == 30
+    assert sorted(map(tuple, all_alerts(trace, "sensor_id").collect())) == sequential_alerts(rows)
