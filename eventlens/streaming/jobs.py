@@ -29,6 +29,7 @@ from eventlens.operators.alerts import trace_alerts, with_message
 from eventlens.operators.event_time import assign_event_time, mark_late, watermark_in_force
 from eventlens.operators.joins import stream_interval_join
 from eventlens.operators.metrics import RECORD_COUNT_METRIC
+from eventlens.operators.ordered import Scan, deal, order_buckets, ordered_scan
 from eventlens.operators.transforms import (good_events, parse_event_lines, quarantine,
                                             tokenize_lines)
 from eventlens.operators.windows import window_aggregate
@@ -272,7 +273,6 @@ def run_count_windows(readings: DataFrame, sink_folder: str, state_path: str, ch
     same earlier state and overwrites its own output, so restarts neither lose
     nor repeat a window. Returns the delivered windows.
     """
-    from eventlens.operators.ordered import Scan, order_buckets, ordered_scan
     from eventlens.sinks.lifecycle import JsonLines, deliver_epoch, delivered
     spark = readings.sparkSession
     pending_t = T.ArrayType(T.StructType([T.StructField("seq", _L), T.StructField("v", _D)]))
@@ -360,23 +360,27 @@ def run_rising_alerts(readings: DataFrame, result: str, state_path: str, checkpo
         if seen is not None:
             new = new.where(F.col(ts) > F.lit(seen.max_ts - delay_ms))
         new = new.persist()
-        top = max(0, seen.max_ts if seen else 0, new.agg(F.max(ts)).first()[0] or 0)
+        waiting = buffer.of_batch(spark, batch_id - 1)
+        latest, n = new.agg(F.max(ts), F.count(F.lit(1))).first()
+        n += waiting.count()
+        top = max(0, seen.max_ts if seen else 0, latest or 0)
         horizon = F.lit(top - delay_ms)
-        pool = new.unionByName(buffer.of_batch(spark, batch_id - 1))
+        pool = new.unionByName(waiting)
         ready = pool.where(F.col(ts) <= horizon)
         prior = state.current(spark, batch_id)
         active = ready.select(key).union(prior.where(F.col("deadline") <= horizon).select(key)).distinct()
-        before = prior.join(active, key, "left_semi")
-        rows = ready.unionByName(before.select(key, ts, tie, value))
-        trace = trace_alerts(rows, key, ts, tie, value, hold_ms, start=before.where("deadline IS NOT NULL").select(key, "deadline"))
+        before = prior.join(active, key, "left_semi").persist()
+        rows = deal(ready.unionByName(before.select(key, ts, tie, value)), n, key, tie).persist()
+        trace = trace_alerts(rows, key, ts, tie, value, hold_ms, start=before.where("deadline IS NOT NULL").select(key, "deadline"), rows=n)
+        trace.found.persist()
         pending = trace.slices.where("last AND after IS NOT NULL").select(key, F.col("after").alias("deadline")).persist()
         alerts.write(trace.fired.unionByName(pending.where(F.col("deadline") <= horizon).withColumnRenamed("deadline", "alert_ms")), batch_id)
         last = rows.groupBy(key).agg(F.max_by(F.struct(value, ts, tie), F.struct(ts, tie)).alias("_last")).select(key, "_last.*")
         state.write(last.join(pending.where(F.col("deadline") > horizon), key, "left"), batch_id)
         buffer.write(pool.where(F.col(ts) > horizon), batch_id)
         highest.write(spark.createDataFrame([(int(top),)], "max_ts bigint"), batch_id)
-        pending.unpersist()
-        new.unpersist()
+        for stored in (pending, trace.found, rows, before, new):
+            stored.unpersist()
 
     run_foreach_batch(readings, per_batch, checkpoint)
     return with_message(alerts.read(spark).drop("batch_id"), key)
