@@ -280,6 +280,7 @@ def run_count_windows(readings: DataFrame, sink_folder: str, state_path: str, ch
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("sensor_id", "ingest_seq", "temperature")
+        n = rows.count()
         prev = state.current(spark, batch_id).join(rows.select("sensor_id").distinct(), "sensor_id", "left_semi")
         carry = prev.select("sensor_id", F.lit(0).alias("phase"), F.lit(None).cast("long").alias("seq"),
                             F.lit(None).cast("double").alias("v"),
@@ -293,10 +294,10 @@ def run_count_windows(readings: DataFrame, sink_folder: str, state_path: str, ch
                           F.lit(True).alias("real"),
                           order_buckets(rows, "ingest_seq").alias("bucket"))
         numbered = ordered_scan(carry.unionByName(pending).unionByName(new), ["sensor_id"],
-                                ["phase", "seq"], "bucket", [Scan("pos", "sum", F.col("w"))])
+                                ["phase", "seq"], "bucket", [Scan("pos", "sum", F.col("w"))], rows=n)
         real = (numbered.where("real")
                         .withColumn("window_index", F.floor((F.col("pos") - 1) / F.lit(size)).cast("long")))
-        groups = (real.groupBy("sensor_id", "window_index")
+        groups = (deal(real, n, "sensor_id", "window_index").groupBy("sensor_id", "window_index")
                       .agg(F.count(F.lit(1)).alias("n"), F.max("pos").alias("last_pos"),
                            F.sort_array(F.collect_list(F.struct("pos", "seq", "v"))).alias("items"))
                       .persist())
