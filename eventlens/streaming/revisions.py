@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from eventlens.functions.time import HOUR_MS, bucket_of
 from eventlens.operators.alerts import SLICE, all_alerts, trace_alerts, with_message
+from eventlens.operators.ordered import deal
 from eventlens.operators.sequential import count_windows
 from eventlens.sinks.current import CurrentTable
 from eventlens.sinks.lifecycle import KeepRecords, deliver_records
@@ -63,18 +64,22 @@ def run_revised_alerts(readings: DataFrame, base: str, hold_ms: int = 1_000, sli
         # An alert still pending before the first slice may be due earlier than that slice begins.
         scope = touched.join(prior, key, "left").withColumn("due", F.least(F.col("first") * slice_ms, "deadline")).persist()
         first, due = scope.agg(F.min("first"), F.min("due")).first()
-        known = landed.read(spark, batch_id, since=first or 0).join(scope.select(key, "first"), key).where(F.col(SLICE) >= F.col("first")).persist()
+        stored = landed.read(spark, batch_id, since=first or 0)
+        n = stored.count()
+        known = deal(stored.join(scope.select(key, "first"), key).where(F.col(SLICE) >= F.col("first")), n, key, SLICE).persist()
         continued = known.select(key, ts, tie, value).unionByName(scope.where("last IS NOT NULL").select(key, "last.*"))
-        trace = trace_alerts(continued, key, ts, tie, value, hold_ms, slice_ms, scope.where("deadline IS NOT NULL").select(key, "deadline"))
+        trace = trace_alerts(continued, key, ts, tie, value, hold_ms, slice_ms, scope.where("deadline IS NOT NULL").select(key, "deadline"), n)
+        trace.found.persist()
         trace.slices.persist()
         old = (alerts.read(spark, batch_id, since=None if due is None else due // slice_ms).join(scope.select(key, "due"), key)
                .where(F.col("alert_ms") >= F.col("due")).drop("due"))
-        new = all_alerts(trace, key).distinct().withColumn("slice", bucket_of("alert_ms", slice_ms))
+        new = deal(all_alerts(trace, key), n, key, "alert_ms").distinct().withColumn("slice", bucket_of("alert_ms", slice_ms))
         alerts.revise(batch_id, old, with_message(new, key))
         last = known.groupBy(key, SLICE).agg(F.max_by(reading, F.struct(ts, tie)).alias("last")).select(key, SLICE, "last.*")
         moved = trace.slices.select(key, SLICE, F.lit(True).alias("moved"), F.col("after").alias("deadline"))
         index.write(last.join(moved, [key, SLICE], "left"), batch_id)
         trace.slices.unpersist()
+        trace.found.unpersist()
         known.unpersist()
         scope.unpersist()
 
