@@ -106,8 +106,8 @@ class Trace(NamedTuple):
 
 def _moves(df: DataFrame, key: str, ts: str, tie: str, value: str, slice_ms: int, rows: int) -> DataFrame:
     """The readings that rise or fall: ``key, _slice, ts, tie, _rise``."""
-    known = (df.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).select(key, ts, tie, value)
-             .withColumn(SLICE, bucket_of(ts, slice_ms)))
+    own = F.col(SLICE) if SLICE in df.columns else bucket_of(ts, slice_ms).alias(SLICE)
+    known = df.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).select(key, ts, tie, value, own)
     before = ordered_scan(known, [key], [ts, tie], SLICE, [Scan("_prev", "last", F.col(value))], exclusive=True, rows=rows)
     return before.where(F.col(value) != F.col("_prev")).select(key, SLICE, ts, tie, (F.col(value) > F.col("_prev")).alias("_rise"))
 
@@ -116,7 +116,8 @@ def trace_alerts(df: DataFrame, key: str, ts: str, tie: str, value: str, hold_ms
                  start: DataFrame | None = None, rows: int | None = None) -> Trace:
     """Follow every key's deadline through its readings. ``start`` (``key, deadline``) gives
     deadlines that are pending before the first one; ``rows`` is about how many readings
-    there are, if that is known."""
+    there are, if that is known. If ``df`` has the column ``SLICE``, it must hold the slices of
+    ``slice_ms``; readings dealt and sorted by key and slice are then not shuffled again."""
     import numpy as np
     import pyarrow as pa
     import pyarrow.compute as pc
@@ -152,7 +153,7 @@ def trace_alerts(df: DataFrame, key: str, ts: str, tie: str, value: str, hold_ms
             codes = pc.fill_null(batch.column(0).dictionary_encode().indices, -1).to_numpy()
             slices = batch.column(1).to_numpy()
             starts = [0, *(np.flatnonzero((codes[1:] != codes[:-1]) | (slices[1:] != slices[:-1])) + 1).tolist()]
-            times, rises = batch.column(2).to_pylist(), batch.column(3).to_pylist()
+            times, rises = (c.to_numpy(zero_copy_only=False).tolist() for c in batch.columns[2:])
             for first, end in zip(starts, [*starts[1:], batch.num_rows]):
                 own = (batch.column(0)[first].as_py(), int(slices[first]))
                 if own != current:

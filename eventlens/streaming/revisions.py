@@ -66,8 +66,12 @@ def run_revised_alerts(readings: DataFrame, base: str, hold_ms: int = 1_000, sli
         first, due = scope.agg(F.min("first"), F.min("due")).first()
         stored = landed.read(spark, batch_id, since=first or 0)
         n = stored.count()
-        known = deal(stored.join(scope.select(key, "first"), key).where(F.col(SLICE) >= F.col("first")), n, key, SLICE).persist()
-        continued = known.select(key, ts, tie, value).unionByName(scope.where("last IS NOT NULL").select(key, "last.*"))
+        known = stored.join(scope.select(key, "first"), key).where(F.col(SLICE) >= F.col("first"))
+        # The reading before the first slice has no ``first``.
+        before = scope.where("last IS NOT NULL").select(key, "last.*").withColumn(SLICE, bucket_of(ts, slice_ms))
+        # Dealt and sorted once, as the trace and the index below need them.
+        continued = (deal(known.unionByName(before, allowMissingColumns=True), n, key, SLICE)
+                     .sortWithinPartitions(key, SLICE, ts, tie).persist())
         trace = trace_alerts(continued, key, ts, tie, value, hold_ms, slice_ms, scope.where("deadline IS NOT NULL").select(key, "deadline"), n)
         trace.found.persist()
         trace.slices.persist()
@@ -75,12 +79,12 @@ def run_revised_alerts(readings: DataFrame, base: str, hold_ms: int = 1_000, sli
                .where(F.col("alert_ms") >= F.col("due")).drop("due"))
         new = deal(all_alerts(trace, key), n, key, "alert_ms").distinct().withColumn("slice", bucket_of("alert_ms", slice_ms))
         alerts.revise(batch_id, old, with_message(new, key))
-        last = known.groupBy(key, SLICE).agg(F.max_by(reading, F.struct(ts, tie)).alias("last")).select(key, SLICE, "last.*")
+        last = continued.where("first IS NOT NULL").groupBy(key, SLICE).agg(F.max_by(reading, F.struct(ts, tie)).alias("last")).select(key, SLICE, "last.*")
         moved = trace.slices.select(key, SLICE, F.lit(True).alias("moved"), F.col("after").alias("deadline"))
         index.write(last.join(moved, [key, SLICE], "left"), batch_id)
         trace.slices.unpersist()
         trace.found.unpersist()
-        known.unpersist()
+        continued.unpersist()
         scope.unpersist()
 
     run_foreach_batch(rows, per_batch, f"{base}/checkpoint")

@@ -1,9 +1,11 @@
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from eventlens.functions.time import HOUR_MS, bucket_of
 from eventlens.operators import ordered
-from eventlens.operators.alerts import Effect, all_alerts, pending_after, rising_alerts, trace_alerts
+from eventlens.operators.alerts import SLICE, Effect, all_alerts, pending_after, rising_alerts, trace_alerts
 from eventlens.sources.tables import read_table
 
 
@@ -130,3 +132,17 @@ def test_more_readings_are_traced_in_more_tasks(spark, monkeypatch):
     trace = trace_alerts(df, "sensor_id", "ts_ms", "ingest_seq", "temperature", 1000, 20_000)
     assert trace.found.rdd.getNumPartitions() == 30
     assert sorted(map(tuple, all_alerts(trace, "sensor_id").collect())) == sequential_alerts(rows)
+
+
+def test_readings_that_are_dealt_by_slice_are_not_shuffled_again(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 100)
+    df = spark.range(4000).select(F.concat(F.lit("s"), F.col("id") % 3).alias("k"), (F.col("id") * 700).alias("t"), "id",
+                                  (F.col("id") * 7 % 11).cast("double").alias("v"))
+    dealt = ordered.deal(df.withColumn(SLICE, bucket_of("t", HOUR_MS)), 4000, "k", SLICE).sortWithinPartitions("k", SLICE, "t", "id").persist()
+    dealt.count()
+    trace = trace_alerts(dealt, "k", "t", "id", "v", 1000, HOUR_MS, rows=4000)
+    plan = trace.found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY") == plan.count("InMemoryRelation") > 0
+    want = all_alerts(trace_alerts(df, "k", "t", "id", "v", 1000, HOUR_MS), "k")
+    assert sorted(map(tuple, all_alerts(trace, "k").collect())) == sorted(map(tuple, want.collect()))
+    dealt.unpersist()
