@@ -109,7 +109,7 @@ def order_cuts(df: DataFrame, order_col: str, rows_per_bucket: int = 1_000_000)
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                  bucket: Column | str, scans: Sequence[Scan], exclusive: bool = False,
-                 frame: str = "rows", rows: int | None = None) -> DataFrame:
+                 frame: str = "rows", rows: int | None = None, totals: DataFrame | None = None) -> DataFrame:
     """Add one column per ``Scan``: the aggregate over the key's rows up to
     and including the current one (``exclusive=False``) or strictly before it.
 
@@ -120,6 +120,9 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     partitioning and sort. With ``frame="range"`` (one integer order column)
     rows that tie on the order value are excluded together from an exclusive
     frame. ``rows`` is about how many rows ``df`` has; they are counted if it is not given.
+    ``totals`` saves a pass over ``df`` if its aggregates per key and bucket are known: one
+    row each, with a column per ``Scan``. Buckets that only ``totals`` has count as well, so
+    rows handled before can be carried in without being read again.
     """
     keys, order = list(keys), list(order)
     for s in scans:
@@ -148,10 +151,13 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     dealt = deal(d, rows, *part)
     local = dealt.withColumns(local_cols)
 
-    totals = [F.max_by(s.expr, F.struct(*order)) if s.kind == "last" else fns[s.kind](s.expr) for s in scans]
-    # Finding a last row takes a sort, for which the tasks that read a large table hold too many rows.
-    sorts = any(s.kind == "last" for s in scans) and _exceeds_cores(df, rows)
-    summary = (dealt if sorts else d).groupBy(*part).agg(*[total.alias(f"_t_{s.name}") for s, total in zip(scans, totals)])
+    if totals is None:
+        aggs = [F.max_by(s.expr, F.struct(*order)) if s.kind == "last" else fns[s.kind](s.expr) for s in scans]
+        # Finding a last row takes a sort, for which the tasks that read a large table hold too many rows.
+        sorts = any(s.kind == "last" for s in scans) and _exceeds_cores(df, rows)
+        summary = (dealt if sorts else d).groupBy(*part).agg(*[agg.alias(f"_t_{s.name}") for s, agg in zip(scans, aggs)])
+    else:
+        summary = totals.select(*part, *[F.col(s.name).alias(f"_t_{s.name}") for s in scans])
     wc = Window.partitionBy(*keys).orderBy(b_name)
     wcf = wc.rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []

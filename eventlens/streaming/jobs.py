@@ -264,14 +264,14 @@ def run_count_windows(readings: DataFrame, sink_folder: str, state_path: str, ch
     Rows are taken batch by batch, and by ``ingest_seq`` within a batch. Each
     sensor's state (rows seen so far and the rows of its incomplete window,
     never more than ``size - 1``) lives in a state table versioned by batch
-    id. A micro-batch reads the newest state per sensor from earlier batches,
-    numbers its rows with ``ordered_scan`` (the carried count enters as a
-    weighted first row, so a sensor with most of the rows is still spread over
-    many tasks), delivers the complete windows to a lifecycle sink (one
-    ``open`` / ``close`` per partition and epoch, idempotent per epoch) and
-    writes the new state of the sensors it touched. Replaying a batch reads the
-    same earlier state and overwrites its own output, so restarts neither lose
-    nor repeat a window. Returns the delivered windows.
+    id. A micro-batch counts its rows per sensor and stretch of the order, reads the
+    newest state of these sensors from earlier batches, and numbers its rows with
+    ``ordered_scan`` (the carried count enters as the total of an earlier stretch, so a
+    sensor with most of the rows is still spread over many tasks). It delivers the
+    complete windows to a lifecycle sink (one ``open`` / ``close`` per partition and
+    epoch, idempotent per epoch) and writes the new state of the sensors it touched.
+    Replaying a batch reads the same earlier state and overwrites its own output, so
+    restarts neither lose nor repeat a window. Returns the delivered windows.
     """
     from eventlens.sinks.lifecycle import JsonLines, deliver_epoch, delivered
     spark = readings.sparkSession
@@ -279,23 +279,19 @@ def run_count_windows(readings: DataFrame, sink_folder: str, state_path: str, ch
     state = BatchTable(state_path, _schema(("sensor_id", _S), ("rows_seen", _L), ("pending", pending_t)), ["sensor_id"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("sensor_id", "ingest_seq", "temperature")
-        n = rows.count()
-        prev = state.current(spark, batch_id).join(rows.select("sensor_id").distinct(), "sensor_id", "left_semi")
-        carry = prev.select("sensor_id", F.lit(0).alias("phase"), F.lit(None).cast("long").alias("seq"),
-                            F.lit(None).cast("double").alias("v"),
-                            (F.col("rows_seen") - F.size("pending")).alias("w"),
-                            F.lit(False).alias("real"), F.lit(-1).cast("long").alias("bucket"))
-        pending = prev.select("sensor_id", F.inline("pending")).select(
-            "sensor_id", F.lit(1).alias("phase"), "seq", "v", F.lit(1).cast("long").alias("w"),
-            F.lit(True).alias("real"), F.lit(-1).cast("long").alias("bucket"))
-        new = rows.select("sensor_id", F.lit(2).alias("phase"), F.col("ingest_seq").alias("seq"),
-                          F.col("temperature").alias("v"), F.lit(1).cast("long").alias("w"),
-                          F.lit(True).alias("real"),
-                          order_buckets(rows, "ingest_seq").alias("bucket"))
-        numbered = ordered_scan(carry.unionByName(pending).unionByName(new), ["sensor_id"],
-                                ["phase", "seq"], "bucket", [Scan("pos", "sum", F.col("w"))], rows=n)
-        real = (numbered.where("real")
+        rows = batch.select("sensor_id", F.col("ingest_seq").alias("seq"), F.col("temperature").alias("v"))
+        # Rows without a sequence number sort first.
+        rows = rows.withColumn("bucket", F.coalesce(order_buckets(rows, "seq"), F.lit(0)))
+        landed = rows.groupBy("sensor_id", "bucket").agg(F.count(F.lit(1)).alias("pos")).persist()
+        n = landed.agg(F.sum("pos")).first()[0] or 0
+        prior = state.current(spark, batch_id).join(landed.select("sensor_id").distinct(), "sensor_id", "left_semi").persist()
+        seen = prior.select("sensor_id", F.lit(-1).cast("long").alias("bucket"), F.col("rows_seen").alias("pos"))
+        numbered = ordered_scan(rows, ["sensor_id"], ["seq"], "bucket", [Scan("pos", "count", F.lit(1))],
+                                rows=n, totals=landed.unionByName(seen))
+        before = F.col("rows_seen") - F.size("pending")
+        pending = (prior.select("sensor_id", before.alias("before"), F.posexplode(F.sort_array("pending")).alias("i", "row"))
+                        .select("sensor_id", "row.*", (F.col("before") + F.col("i") + 1).alias("pos")))
+        real = (numbered.drop("bucket").unionByName(pending)
                         .withColumn("window_index", F.floor((F.col("pos") - 1) / F.lit(size)).cast("long")))
         groups = (deal(real, n, "sensor_id", "window_index").groupBy("sensor_id", "window_index")
                       .agg(F.count(F.lit(1)).alias("n"), F.max("pos").alias("last_pos"),
@@ -312,7 +308,8 @@ def run_count_windows(readings: DataFrame, sink_folder: str, state_path: str, ch
                      "window_index").alias("pending"))
         state.write(new_state.withColumn("pending", F.coalesce("pending", F.array().cast(pending_t))),
                     batch_id)
-        groups.unpersist()
+        for stored in (groups, prior, landed):
+            stored.unpersist()
 
     run_foreach_batch(readings, per_batch, checkpoint)
     schema = _schema(("sensor_id", _S), ("window_index", _L), ("temperatures", T.ArrayType(_D)),

@@ -96,3 +96,12 @@ def test_more_rows_make_more_tasks(spark, monkeypatch):
     scanned = ordered_scan(rows, [], ["id"], order_buckets(rows, "id", 200), [Scan("top", "max", F.col("v"))])
     sizes = scanned.groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 25 and max(r["count"] for r in sizes) < 5000
+
+
+def test_known_totals_save_a_pass_and_carry_earlier_buckets_in(spark):
+    df = spark.range(1000).select((F.col("id") % 3).alias("k"), "id", F.floor(F.col("id") / 100).alias("b"))
+    counts = df.groupBy("k", "b").agg(F.count(F.lit(1)).alias("pos")).collect()
+    totals = spark.createDataFrame([*map(tuple, counts), (0, -1, 50)], "k long, b long, pos long")
+    got = ordered_scan(df, ["k"], ["id"], "b", [Scan("pos", "count", F.lit(1))], rows=1000, totals=totals)
+    assert {r.id: r.pos for r in got.collect()} == {i: i // 3 + 1 + 50 * (i % 3 == 0) for i in range(1000)}
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 1000") == 1
