@@ -104,20 +104,22 @@ class Trace(NamedTuple):
     found: DataFrame
 
 
-def _moves(df: DataFrame, key: str, ts: str, tie: str, value: str, slice_ms: int, rows: int) -> DataFrame:
+def _moves(df: DataFrame, key: str, ts: str, tie: str, value: str, slice_ms: int, rows: int, ends: DataFrame | None) -> DataFrame:
     """The readings that rise or fall: ``key, _slice, ts, tie, _rise``."""
     own = F.col(SLICE) if SLICE in df.columns else bucket_of(ts, slice_ms).alias(SLICE)
     known = df.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).select(key, ts, tie, value, own)
-    before = ordered_scan(known, [key], [ts, tie], SLICE, [Scan("_prev", "last", F.col(value))], exclusive=True, rows=rows)
+    totals = None if ends is None else ends.select(key, SLICE, F.col(value).alias("_prev"))
+    before = ordered_scan(known, [key], [ts, tie], SLICE, [Scan("_prev", "last", F.col(value))], exclusive=True, rows=rows, totals=totals)
     return before.where(F.col(value) != F.col("_prev")).select(key, SLICE, ts, tie, (F.col(value) > F.col("_prev")).alias("_rise"))
 
 
 def trace_alerts(df: DataFrame, key: str, ts: str, tie: str, value: str, hold_ms: int, slice_ms: int = HOUR_MS,
-                 start: DataFrame | None = None, rows: int | None = None) -> Trace:
+                 start: DataFrame | None = None, rows: int | None = None, ends: DataFrame | None = None) -> Trace:
     """Follow every key's deadline through its readings. ``start`` (``key, deadline``) gives
     deadlines that are pending before the first one; ``rows`` is about how many readings
     there are, if that is known. If ``df`` has the column ``SLICE``, it must hold the slices of
-    ``slice_ms``; readings dealt and sorted by key and slice are then not shuffled again."""
+    ``slice_ms``; readings dealt and sorted by key and slice are then not shuffled again, and
+    ``ends`` (``key, SLICE, value``) may give the last reading of each slice, if that is known."""
     import numpy as np
     import pyarrow as pa
     import pyarrow.compute as pc
@@ -218,7 +220,7 @@ def trace_alerts(df: DataFrame, key: str, ts: str, tie: str, value: str, hold_ms
             yield table([keys, alerts], [kind, long], [key, "alert_ms"])
 
     rows = df.count() if rows is None else rows
-    moves = _moves(df, key, ts, tie, value, slice_ms, rows)
+    moves = _moves(df, key, ts, tie, value, slice_ms, rows, ends)
     in_order = deal(moves, rows, key, SLICE).sortWithinPartitions(key, SLICE, ts, tie).select(key, SLICE, ts, "_rise")
     found = in_order.mapInArrow(read, f"`{key}` {name}, {SLICE} long, at long, nth long, _rise boolean, {_EFFECT}")
     effects = found.where("resets IS NOT NULL").select(key, SLICE, "after", "resets", "steps")

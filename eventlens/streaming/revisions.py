@@ -51,41 +51,42 @@ def run_revised_alerts(readings: DataFrame, base: str, hold_ms: int = 1_000, sli
     rows = readings.where(F.col(ts).isNotNull() & F.col(value).isNotNull()).select(key, ts, tie, value)
     landed = LandedRows(f"{base}/landed", rows.schema)
     alerts = CurrentTable(f"{base}/result", T.StructType.fromDDL(f"{key} string, alert_ms long, message string, slice long"), "slice")
-    # Per slice: the last reading, and the deadline left pending by the last rise or fall, if there was one.
+    # Per slice: the last reading, the number of readings, and the deadline left pending by the last rise or fall, if there was one.
     index = BatchTable(f"{base}/index", T.StructType.fromDDL(
-        f"{key} string, {SLICE} long, {ts} long, {tie} long, {value} double, moved boolean, deadline long"), [key, SLICE])
+        f"{key} string, {SLICE} long, {ts} long, {tie} long, {value} double, n long, moved boolean, deadline long"), [key, SLICE])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         landed.write(batch.withColumn(SLICE, bucket_of(ts, slice_ms)), batch_id)
-        touched = landed.read(spark, batch_id).groupBy(key).agg(F.min(SLICE).alias("first"))
-        reading = F.struct(ts, tie, value)
-        prior = (index.current(spark, batch_id).join(touched, key).where(F.col(SLICE) < F.col("first")).groupBy(key)
-                 .agg(F.max_by(reading, SLICE).alias("last"), F.max_by("deadline", F.when(F.col("moved"), F.col(SLICE))).alias("deadline")))
+        touched = landed.read(spark, batch_id).groupBy(key).agg(F.min(SLICE).alias("first"), F.count(F.lit(1)).alias("come")).persist()
+        reading, earlier = F.struct(ts, tie, value), F.col(SLICE) < F.col("first")
+        prior = (index.current(spark, batch_id).join(touched, key).groupBy(key)
+                 .agg(F.max_by(reading, F.when(earlier, F.col(SLICE))).alias("last"),
+                      F.max_by("deadline", F.when(earlier & F.col("moved"), F.col(SLICE))).alias("deadline"),
+                      F.sum(F.when(~earlier, F.col("n"))).alias("again")))
         # An alert still pending before the first slice may be due earlier than that slice begins.
         scope = touched.join(prior, key, "left").withColumn("due", F.least(F.col("first") * slice_ms, "deadline")).persist()
-        first, due = scope.agg(F.min("first"), F.min("due")).first()
+        first, due, n = scope.agg(F.min("first"), F.min("due"), F.sum(F.col("come") + F.coalesce("again", F.lit(0)))).first()
+        n = n or 0
         stored = landed.read(spark, batch_id, since=first or 0)
-        n = stored.count()
         known = stored.join(scope.select(key, "first"), key).where(F.col(SLICE) >= F.col("first"))
         # The reading before the first slice has no ``first``.
         before = scope.where("last IS NOT NULL").select(key, "last.*").withColumn(SLICE, bucket_of(ts, slice_ms))
         # Dealt and sorted once, as the trace and the index below need them.
         continued = (deal(known.unionByName(before, allowMissingColumns=True), n, key, SLICE)
                      .sortWithinPartitions(key, SLICE, ts, tie).persist())
-        trace = trace_alerts(continued, key, ts, tie, value, hold_ms, slice_ms, scope.where("deadline IS NOT NULL").select(key, "deadline"), n)
+        ends = (continued.groupBy(key, SLICE).agg(F.max_by(reading, F.struct(ts, tie)).alias("last"), F.count("first").alias("n"))
+                .select(key, SLICE, "last.*", "n").persist())
+        trace = trace_alerts(continued, key, ts, tie, value, hold_ms, slice_ms, scope.where("deadline IS NOT NULL").select(key, "deadline"), n, ends)
         trace.found.persist()
         trace.slices.persist()
         old = (alerts.read(spark, batch_id, since=None if due is None else due // slice_ms).join(scope.select(key, "due"), key)
                .where(F.col("alert_ms") >= F.col("due")).drop("due"))
         new = deal(all_alerts(trace, key), n, key, "alert_ms").distinct().withColumn("slice", bucket_of("alert_ms", slice_ms))
         alerts.revise(batch_id, old, with_message(new, key))
-        last = continued.where("first IS NOT NULL").groupBy(key, SLICE).agg(F.max_by(reading, F.struct(ts, tie)).alias("last")).select(key, SLICE, "last.*")
         moved = trace.slices.select(key, SLICE, F.lit(True).alias("moved"), F.col("after").alias("deadline"))
-        index.write(last.join(moved, [key, SLICE], "left"), batch_id)
-        trace.slices.unpersist()
-        trace.found.unpersist()
-        continued.unpersist()
-        scope.unpersist()
+        index.write(ends.where("n > 0").join(moved, [key, SLICE], "left"), batch_id)
+        for used in (trace.slices, trace.found, ends, continued, scope, touched):
+            used.unpersist()
 
     run_foreach_batch(rows, per_batch, f"{base}/checkpoint")
     return alerts.read(spark).drop("slice")

@@ -142,7 +142,20 @@ def test_readings_that_are_dealt_by_slice_are_not_shuffled_again(spark, monkeypa
     dealt.count()
     trace = trace_alerts(dealt, "k", "t", "id", "v", 1000, HOUR_MS, rows=4000)
     plan = trace.found._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("REPARTITION_BY") == plan.count("InMemoryRelation") > 0
+    # Every shuffle in the plan is one of those by which the stored readings were dealt.
+    stored = dealt.select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY") == plan.count("InMemoryRelation") * stored.count("REPARTITION_BY") > 0
     want = all_alerts(trace_alerts(df, "k", "t", "id", "v", 1000, HOUR_MS), "k")
     assert sorted(map(tuple, all_alerts(trace, "k").collect())) == sorted(map(tuple, want.collect()))
     dealt.unpersist()
+
+
+def test_known_ends_of_slices_save_a_pass_over_the_readings(spark):
+    df = spark.range(3000).select((F.col("id") % 3).cast("string").alias("k"), (F.col("id") * 7000).alias("t"), "id",
+                                  (F.col("id") * 7 % 11).cast("double").alias("v")).withColumn(SLICE, bucket_of("t", HOUR_MS))
+    ends = df.groupBy("k", SLICE).agg(F.max_by("v", "t").alias("v")).collect()
+    ends = spark.createDataFrame([*map(tuple, ends)], f"k string, {SLICE} long, v double")
+    trace = trace_alerts(df, "k", "t", "id", "v", 15_000, HOUR_MS, rows=3000, ends=ends)
+    assert trace.found._jdf.queryExecution().optimizedPlan().toString().count("Range (0, 3000") == 1
+    want = all_alerts(trace_alerts(df, "k", "t", "id", "v", 15_000, HOUR_MS), "k")
+    assert 0 < want.count() and sorted(map(tuple, all_alerts(trace, "k").collect())) == sorted(map(tuple, want.collect()))

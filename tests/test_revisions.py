@@ -84,3 +84,25 @@ def test_reads_stay_flat_over_many_batches(spark, tmp_path, monkeypatch, totals)
         folders.append(len({f.rsplit("/", 2)[1] for f in got.inputFiles()}))
     assert max(folders) <= 5
     assert {r.name: (r.n, r.part) for r in table.current(spark).collect()} == want
+
+
+def test_alerts_read_landed_readings_twice_a_batch(spark, tmp_path, monkeypatch):
+    read, plain = spark.sparkContext.accumulator(0), revisions.LandedRows.read
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def read_counted(*args, **options):
+        rows = plain(*args, **options)
+        return rows.mapInArrow(counted, rows.schema)
+
+    monkeypatch.setattr(revisions.LandedRows, "read", read_counted)
+    rows = [("ab"[i % 2], i * 700, float(i * 7 % 5), i, i) for i in range(300)]
+    spark.createDataFrame(rows, SCHEMAS["readings"]).write.parquet(str(tmp_path / "landing"))
+    stream = read_folder_stream(spark, str(tmp_path / "landing"), SCHEMAS["readings"])
+    alerts = revisions.run_revised_alerts(stream, str(tmp_path / "alerts"), slice_ms=20_000)
+    want = rising_alerts(spark.createDataFrame(rows, SCHEMAS["readings"]))
+    assert rows_of(alerts, ["sensor_id", "alert_ms"]) == rows_of(want, ["sensor_id", "alert_ms"])
+    assert read.value <= 2 * len(rows)
