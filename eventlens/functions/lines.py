event_line_rescue_job: tell misread lines by their form before splitting them

Symptom: Finding the lines that the line job misreads took far more CPU than reading them.
Evidence: The filter compared both readings of every line. The optimizer copies each reading into every place that uses it, so the plan held 40 splits of the line, most of them in the filter. 2022 CPU seconds a GB.
Fix: The two readings agree exactly on lines made of a plain key, separators and a whole number. One pattern now leaves these out; only the others are split, and all of those with a meaning are results.
Effect: at 1 GB of input CPU 1070 -> 110 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 97 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6209 -> 232 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 310 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1066 -> 158 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 94 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -61,3 +61,11 @@ def meant_line(line: Column | str) -> Column:
     second = F.get(pieces, 1)
     time = F.when(second.rlike("\\A[0-9]+\\z"), second.try_cast("long"))
     return F.struct(F.when(time.isNotNull(), F.get(pieces, 0)).alias("key"), time.alias("ts_ms"))
+
+
+def is_plain(line: Column | str) -> Column:
+    """Whether a line is a key of ASCII letters, digits and underscores, separators and a whole
+    number that ends there. ``parse_line`` reads exactly these lines as they were meant: any
+    other line with a meaning has more in its key or something before it."""
+    ln = F.col(line) if isinstance(line, str) else line
+    return ln.rlike(f"\\A[A-Za-z0-9_]+[{SEPARATORS}]+[0-9]+([{SEPARATORS}]|\\z)")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.lines import meant_line
+from eventlens.functions.lines import is_plain, meant_line
 from eventlens.functions.time import HOUR_MS, floor_to, format_utc
 from eventlens.operators.event_time import mark_late, watermark_in_force
 from eventlens.operators.ordered import ROWS_PER_GLOBAL_BUCKET, order_buckets
@@ -119,7 +119,7 @@ def quarantine_bad_event_lines(spark: SparkSession, root: str, work_dir: str | N
 def rescued_event_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines that hold a key and a time, but that the line job calls bad or reads
     otherwise, as with hyphens or accents in keys: what was meant and what was read."""
-    lines = parsed_lines(spark, root).withColumn("meant", meant_line("line"))
-    differs = F.col("bad") | (F.col("meant.key") != F.col("key")) | (F.col("meant.ts_ms") != F.col("ts_ms"))
-    return lines.where(F.col("meant.ts_ms").isNotNull() & differs).select(
+    # Plain lines are read as they were meant, all others are not; comparing both readings would split each line many times.
+    lines = parsed_lines(spark, root).where(~is_plain("line")).withColumn("meant", meant_line("line"))
+    return lines.where(F.col("meant.ts_ms").isNotNull()).select(
         "line_no", "meant.key", "meant.ts_ms", F.col("key").alias("read_key"), F.col("ts_ms").alias("read_ts_ms"))

@@ -1,7 +1,11 @@
 """Jobs on tables small enough to answer by hand."""
 
 import datetime as dt
+import random
 
+from pyspark.sql import functions as F
+
+from eventlens.functions.lines import DELIMITER_PATTERN, meant_line, parse_line
 from eventlens.functions.time import HOUR_MS
 from eventlens.plans import counter, event_lines, sensor_reports, sensors, streams, text
 from eventlens.sources.tables import SCHEMAS
@@ -114,6 +118,22 @@ def test_rescued_lines(spark, tmp_path):
     assert answer(event_lines.rescued_event_lines(spark, root)) == [(0, "pump-7", 5, "pump", 7), (1, "a", 5, None, None)]
 
 
+def test_rescued_lines_are_those_whose_two_readings_differ(spark, tmp_path):
+    pick = random.Random(5)
+    # Made up for the test: lines of a few telling characters, some twice, one missing.
+    lines = ["".join(pick.choices("aZ_05,; \t\r\n-.é", k=pick.randrange(9))) for _ in range(4000)]
+    lines += [*lines[:50], None, "a,9223372036854775807", "a,9223372036854775808", "a-b,9223372036854775807", "a-b,9223372036854775808"]
+    root = tables(spark, tmp_path, event_lines=[(i // 2, line, i) for i, line in enumerate(lines)])
+    both = spark.read.parquet(f"{root}/event_lines.parquet").select("line_no", meant_line("line").alias("m"), parse_line("line").alias("p"))
+    differs = F.col("p.reason").isNotNull() | (F.col("m.key") != F.col("p.key")) | (F.col("m.ts_ms") != F.col("p.ts_ms"))
+    want = both.where(F.col("m.ts_ms").isNotNull() & differs).select("line_no", "m.*", "p.key", "p.ts_ms")
+    got = event_lines.rescued_event_lines(spark, root)
+    assert answer(got) == answer(want) and 50 < got.count() < 2000
+    # Which lines these are is known without splitting each of them as the line job does.
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert DELIMITER_PATTERN not in plan[plan.index("Filter"):]
+
+
 def test_word_pairs(spark, tmp_path):
     root = tables(spark, tmp_path, text_lines=[(i, "new york", i) for i in range(10)] + [(10, "a " * 11, 10), (11, " ", 11)])
     assert answer(text.word_pairs(spark, root)) == [("a", "a", 10, 10 * 31 / 121), ("new", "york", 10, 10 * 31 / 100)]
